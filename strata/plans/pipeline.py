@@ -1,0 +1,269 @@
+"""Incremental runs: landing -> raw -> bronze -> silver -> audit, and rebuilds.
+
+Each layer takes every upstream batch newer than its own high-water mark, so a
+run that stopped between layers is caught up by the next one. Marks come from
+the batch ledger (see ``strata.sinks.ledger``), and every batch is written with
+dynamic partition overwrite, so a rerun or a retried write changes nothing.
+Only marks, pending batch times and the audit report reach the driver.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from strata.plans import gold
+from strata.plans.layers import bronze_from_raw, silver_from_bronze
+from strata.plans.quality import Rule, audit, blocked, gate, report_only
+from strata.schemas import BATCH_COLUMN, BRONZE_TABLE, RAW_SCHEMA, REPORT_SCHEMA, SILVER_TABLE, TXN_SCHEMA
+from strata.session import use_utc
+from strata.sinks import ledger
+from strata.sinks.tables import (
+    Warehouse,
+    append,
+    ensure_table,
+    read_layer,
+    replace_table,
+    write_batches,
+)
+from strata.sources.landing import csv_uploads, list_csv_objects, raw_from_tables, read_csv_uploads
+
+UPSTREAM = {"bronze": "raw", "silver": "bronze"}
+TRANSFORM: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "bronze": bronze_from_raw,
+    "silver": silver_from_bronze,
+}
+
+
+def ensure_layers(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Create the namespaces and empty typed tables when absent."""
+    ensure_table(spark, warehouse.raw, RAW_SCHEMA)
+    ensure_table(spark, warehouse.bronze, TXN_SCHEMA)
+    ensure_table(spark, warehouse.silver, TXN_SCHEMA)
+    ensure_table(spark, warehouse.audit_history, REPORT_SCHEMA)
+
+
+def _batch_times(df: DataFrame, col: str, max_batches: int | None) -> list[dt.datetime]:
+    times = [r[0] for r in df.select(col).distinct().orderBy(col).collect()]
+    return times[:max_batches] if max_batches else times
+
+
+# ---------------------------------------------------------------- raw ingest
+
+
+def ingest_csv(
+    spark: SparkSession, landing_dir: str, warehouse: Warehouse, max_batches: int | None = None
+) -> list[dt.datetime]:
+    """Append the landing folder's pending CSV objects to raw; returns the batches loaded.
+
+    Pending means modified strictly after raw's mark (all objects on a first
+    run); objects with equal modified times form one batch. By default every
+    pending batch is loaded in one job; ``max_batches=1`` loads the oldest only.
+    """
+    use_utc(spark)
+    current = ledger.mark(spark, warehouse, "raw")
+    manifest = list_csv_objects(spark, landing_dir)
+    if current is not None:
+        manifest = manifest.where(F.col("modified_ts") > F.lit(current))
+    times = _batch_times(manifest, "modified_ts", max_batches)
+    if not times:
+        return []
+    chosen = manifest.where(F.col("modified_ts") <= F.lit(times[-1]))
+    write_batches(read_csv_uploads(spark, chosen), warehouse.raw)
+    ledger.record(spark, warehouse, "raw", times)
+    return times
+
+
+def ingest_tables(
+    spark: SparkSession,
+    files: DataFrame,
+    rows: DataFrame,
+    warehouse: Warehouse,
+    max_batches: int | None = None,
+) -> list[dt.datetime]:
+    """Append the tabular landing export's pending CSV uploads to raw.
+
+    The same rules as ``ingest_csv``: uploads strictly newer than raw's mark,
+    equal modified times as one batch, header-only uploads recorded as batches.
+    """
+    use_utc(spark)
+    current = ledger.mark(spark, warehouse, "raw")
+    pending = csv_uploads(files)
+    if current is not None:
+        pending = pending.where(F.col("modified_ts") > F.lit(current))
+    times = _batch_times(pending, "modified_ts", max_batches)
+    if not times:
+        return []
+    chosen = pending.where(F.col("modified_ts") <= F.lit(times[-1]))
+    write_batches(raw_from_tables(chosen, rows), warehouse.raw)
+    ledger.record(spark, warehouse, "raw", times)
+    return times
+
+
+# ---------------------------------------------------------------- bronze, silver
+
+
+def pending_batches(spark: SparkSession, warehouse: Warehouse, layer: str) -> list[dt.datetime]:
+    """Upstream batches finished after the layer's own mark, oldest first."""
+    own = ledger.mark(spark, warehouse, layer)
+    upstream = ledger.finished_batches(spark, warehouse, UPSTREAM[layer])
+    if own is not None:
+        upstream = upstream.where(F.col("batch_ts") > F.lit(own))
+    return [r[0] for r in upstream.orderBy("batch_ts").collect()]
+
+
+def build_layer(spark: SparkSession, warehouse: Warehouse, layer: str) -> list[dt.datetime]:
+    """Build ``layer`` ('bronze' or 'silver') for every pending upstream batch.
+
+    Reads only the pending batches (a partition filter on ``batch_ts``) and
+    replaces exactly those batches in the layer. Returns the batches built.
+    """
+    use_utc(spark)
+    batches = pending_batches(spark, warehouse, layer)
+    if not batches:
+        return []
+    source = read_layer(spark, warehouse, UPSTREAM[layer]).where(
+        F.col(BATCH_COLUMN).between(F.lit(batches[0]), F.lit(batches[-1]))
+    )
+    write_batches(TRANSFORM[layer](source), getattr(warehouse, layer))
+    ledger.record(spark, warehouse, layer, batches)
+    return batches
+
+
+def freshness(spark: SparkSession, warehouse: Warehouse) -> tuple[dt.datetime | None, dt.datetime | None, bool]:
+    """(raw mark, bronze mark, has_new_data): downstream must run when raw is newer."""
+    source = ledger.mark(spark, warehouse, "raw")
+    target = ledger.mark(spark, warehouse, "bronze")
+    if source is None:
+        return source, target, False
+    return source, target, target is None or source > target
+
+
+# ---------------------------------------------------------------- audit
+
+
+def audited_tables(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {
+        BRONZE_TABLE: read_layer(spark, warehouse, "bronze"),
+        SILVER_TABLE: read_layer(spark, warehouse, "silver"),
+    }
+
+
+def audit_and_save(
+    spark: SparkSession,
+    tables: dict[str, DataFrame | None],
+    rules: Sequence[Rule],
+    run_ts: dt.datetime,
+    history_path: str,
+    raise_on_block: bool = True,
+) -> DataFrame:
+    """Audit, append the report to the history, then gate. Returns the report
+    with each rule's ``critical`` flag.
+
+    The report has one row per rule, so it is small; it is materialised once so
+    that the saved rows and the returned rows are the same rows.
+    """
+    report, missing = audit(spark, tables, rules, run_ts, with_critical=True)
+    rows = report.collect()
+    report = spark.createDataFrame(rows, report.schema) if rows else report.limit(0)
+    if rows:
+        append(report_only(report), history_path)
+    if raise_on_block:
+        gate(report, missing)
+    return report
+
+
+@dataclass
+class RunResult:
+    raw_batches: list
+    bronze_batches: list
+    silver_batches: list
+    report: DataFrame
+    blocked: bool
+
+
+def incremental_run(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    ingest: Callable[[], list],
+    rules: Sequence[Rule],
+    run_ts: dt.datetime,
+    raise_on_block: bool = True,
+) -> RunResult:
+    """One scheduled run: ingest, bronze, silver, audit, save the report, gate.
+
+    ``ingest`` appends new uploads to raw (``ingest_csv`` or ``ingest_tables``
+    bound to their sources). Bronze and silver are skipped when nothing upstream
+    is newer than them. With ``raise_on_block`` false the verdict is returned as
+    data instead of raised.
+    """
+    use_utc(spark)
+    ensure_layers(spark, warehouse)
+    raw_batches = ingest()
+    bronze_batches = build_layer(spark, warehouse, "bronze")
+    silver_batches = build_layer(spark, warehouse, "silver")
+    tables = audited_tables(spark, warehouse)
+    report = audit_and_save(spark, tables, rules, run_ts, warehouse.audit_history, raise_on_block)
+    return RunResult(
+        raw_batches, bronze_batches, silver_batches, report, blocked(report, [])
+    )
+
+
+# ---------------------------------------------------------------- gold and rebuilds
+
+
+def gold_refresh(spark: SparkSession, silver: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace both gold tables from one silver snapshot; returns ``table_name, row_count``.
+
+    The snapshot is the silver table as read once here; both marts plan from
+    that same read. Independent of the audit verdict.
+    """
+    use_utc(spark)
+    region = gold.region_risk_average(silver)
+    top = gold.top_receiving_addresses_sales(silver)
+    replace_table(region, warehouse.gold("region_risk_average"))
+    replace_table(top, warehouse.gold("top_receiving_addresses_sales"))
+    written = [
+        ("region_risk_average", spark.read.parquet(warehouse.gold("region_risk_average")).count()),
+        (
+            "top_receiving_addresses_sales",
+            spark.read.parquet(warehouse.gold("top_receiving_addresses_sales")).count(),
+        ),
+    ]
+    return spark.createDataFrame(written, "table_name string, row_count long")
+
+
+def full_rebuild(
+    spark: SparkSession,
+    files: DataFrame,
+    rows: DataFrame,
+    warehouse: Warehouse,
+    rules: Sequence[Rule],
+    run_ts: dt.datetime,
+) -> DataFrame:
+    """Rebuild raw, bronze, silver and gold from the whole landing export.
+
+    Each layer replaces its previous content in full, reading the layer just
+    written, and the ledger is rewritten to match. The quality audit runs on the
+    rebuilt layers; its verdict is saved, not raised. Returns the silver table.
+    """
+    use_utc(spark)
+    replace_table(raw_from_tables(files, rows), warehouse.raw, BATCH_COLUMN)
+    raw = read_layer(spark, warehouse, "raw")
+    replace_table(bronze_from_raw(raw), warehouse.bronze, BATCH_COLUMN)
+    bronze = read_layer(spark, warehouse, "bronze")
+    replace_table(silver_from_bronze(bronze), warehouse.silver, BATCH_COLUMN)
+    silver = read_layer(spark, warehouse, "silver")
+    times = [r[0] for r in csv_uploads(files).select("modified_ts").distinct().collect()]
+    from strata.sinks.ledger import LEDGER_SCHEMA
+
+    now = dt.datetime.now(dt.timezone.utc)
+    entries = [(layer, t, now) for layer in ("raw", "bronze", "silver") for t in times]
+    replace_table(spark.createDataFrame(entries, LEDGER_SCHEMA), warehouse.ledger)
+    gold_refresh(spark, silver, warehouse)
+    audit_and_save(spark, audited_tables(spark, warehouse), rules, run_ts, warehouse.audit_history, False)
+    return silver
