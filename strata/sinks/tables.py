@@ -83,10 +83,18 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty typed table at ``path`` when absent; idempotent."""
+    """Create the table folder at ``path`` when absent; idempotent.
+
+    An empty table is an empty folder: readers always pass the declared
+    ``schema``, so no placeholder data file is written (one would clash with the
+    partition column of later batches).
+    """
     if table_exists(spark, path):
         return
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).mkdirs(p)
 
 
 def write_batches(df: DataFrame, path: str, partition: str = BATCH_COLUMN) -> None:
