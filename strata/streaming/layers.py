@@ -137,6 +137,21 @@ def batch_audit(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFram
     )
 
 
+BATCH_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("rule", T.StringType()),
+        T.StructField("total_rows", T.LongType()),
+        T.StructField("error_rows", T.LongType()),
+        T.StructField("error_pct", T.DoubleType()),
+        T.StructField("compliance_pct", T.DoubleType()),
+        T.StructField("status", T.StringType()),
+        T.StructField(BATCH_COLUMN, T.TimestampType()),
+    ]
+)
+
+
 def audit_batches(spark: SparkSession, warehouse: Warehouse, rules: Sequence[Rule], batches: Sequence[dt.datetime]) -> None:
     """Audit the given batches; rewrite their report rows and their blocked flags."""
     if not batches:
