@@ -310,3 +310,21 @@ QUALIFY row_number() OVER (PARTITION BY batch_ts, txn_ts, sender, receiver ORDER
 )
 
 LATEST_BATCH_SQL = with_layers("SELECT * FROM bronze WHERE batch_ts = (SELECT max(batch_ts) FROM bronze)")
+
+
+def quarantine_summary(bronze: DataFrame) -> DataFrame:
+    """Rejected bronze rows per batch and reason: the daily reject report."""
+    return quarantine_rejects(bronze).groupBy(BATCH_COLUMN, "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def quarantine_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quarantine_summary(build.bronze(spark, folder))
+
+
+QUARANTINE_SUMMARY_SQL = with_layers(
+    f""", ranked AS (SELECT *, {_DEDUP_RANK} AS rn FROM bronze),
+r AS (SELECT batch_ts, CASE WHEN rn > 1 THEN 'duplicate'
+    WHEN txn_ts IS NULL OR sender IS NULL OR receiver IS NULL OR amount IS NULL THEN 'missing_required'
+    WHEN amount < 0 THEN 'negative_amount' END AS reason FROM ranked)
+SELECT batch_ts, reason, count(*) AS rows FROM r WHERE reason IS NOT NULL GROUP BY ALL"""
+)

@@ -20,6 +20,7 @@ CASES = [
     ("region_value_profile", D.region_value_profile_job, D.REGION_VALUE_PROFILE_SQL),
     ("dedup_first_seen", D.dedup_first_seen_job, D.DEDUP_FIRST_SEEN_SQL),
     ("latest_batch", D.latest_batch_job, D.LATEST_BATCH_SQL),
+    ("quarantine_summary", D.quarantine_summary_job, D.QUARANTINE_SUMMARY_SQL),
 ]
 
 
