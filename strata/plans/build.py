@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans.layers import bronze_from_raw, silver_from_bronze
 from strata.session import use_utc
-from strata.sources.landing import raw_from_tables, raw_from_tables_with_lines, read_table
+from strata.sources.landing import (
+    clustered_by_transaction,
+    one_per_line,
+    raw_from_tables,
+    raw_from_tables_with_lines,
+    raw_lines,
+    read_table,
+)
 
 
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +44,13 @@ def raw_with_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze rows of every CSV upload in the export."""
-    return bronze_from_raw(raw(spark, folder))
+    """Bronze rows of every CSV upload in the export, clustered by transaction key.
+
+    The clustering exchange also serves a later per-batch deduplication, so
+    bronze -> silver over this plan shuffles the rows once.
+    """
+    lines = one_per_line(clustered_by_transaction(raw_lines(landing_files(spark, folder), landing_rows(spark, folder))))
+    return bronze_from_raw(lines)
 
 
 def silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,4 +59,5 @@ def silver(spark: SparkSession, folder: str) -> DataFrame:
     Skips the line-copy deduplication of raw: silver's per-batch key
     deduplication already keeps one of identical copies.
     """
-    return silver_from_bronze(bronze_from_raw(raw(spark, folder, distinct_lines=False)))
+    lines = clustered_by_transaction(raw_lines(landing_files(spark, folder), landing_rows(spark, folder)))
+    return silver_from_bronze(bronze_from_raw(lines))

@@ -37,13 +37,13 @@ def _valid() -> F.Column:
     return cond
 
 
-def stage_row_counts(raw: DataFrame) -> DataFrame:
+def stage_row_counts(bronze: DataFrame) -> DataFrame:
     """Rows per batch at 'raw', 'bronze', 'deduplicated' and 'silver', with rows removed.
 
-    One shuffle: the deduplication window; the counts of all four stages come
-    from one aggregation over its output.
+    Bronze has exactly the raw rows, so all four counts come from one
+    aggregation over the deduplication window's output.
     """
-    ranked = _ranked(bronze_from_raw(raw))
+    ranked = _ranked(bronze)
     counts = ranked.groupBy(BATCH_COLUMN).agg(
         F.count(F.lit(1)).alias("raw"),
         F.count_if(F.col(_RN) == 1).alias("deduplicated"),
@@ -180,7 +180,7 @@ def latest_batch(bronze: DataFrame) -> DataFrame:
 
 
 def stage_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stage_row_counts(build.raw(spark, folder))
+    return stage_row_counts(build.bronze(spark, folder))
 
 
 def quarantine_rejects_job(spark: SparkSession, folder: str) -> DataFrame:

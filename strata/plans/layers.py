@@ -18,10 +18,13 @@ from strata.operators.ranking import full_row_order, keep_first
 from strata.schemas import BATCH_COLUMN, REQUIRED, SILVER_TEXT, TXN_COLUMNS, TXN_KEY
 
 
-def bronze_columns() -> list:
-    """The bronze projection of a raw row, one typed column per bronze column."""
+def bronze_columns(parsed_time: bool = False) -> list:
+    """The bronze projection of a raw row, one typed column per bronze column.
+
+    ``parsed_time`` reuses a ``txn_ts`` column already parsed from ``timestamp``.
+    """
     return [
-        parse_epoch_seconds(F.col("timestamp")).alias("txn_ts"),
+        (F.col("txn_ts") if parsed_time else parse_epoch_seconds(F.col("timestamp"))).alias("txn_ts"),
         F.col("sending_address").alias("sender"),
         F.col("receiving_address").alias("receiver"),
         parse_decimal(F.col("amount")).alias("amount"),
@@ -46,7 +49,8 @@ def bronze_from_raw(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     '0' or blank once trimmed becomes NULL. ``keep`` carries extra raw columns
     (such as ``file_id``) through unchanged.
     """
-    return raw.select(*[F.col(k) for k in keep], *bronze_columns())
+    parsed = "txn_ts" in raw.columns
+    return raw.select(*[F.col(k) for k in keep], *bronze_columns(parsed))
 
 
 def silver_order(df: DataFrame) -> list:

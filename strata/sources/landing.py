@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,18 +76,13 @@ def latest_versions(files: DataFrame) -> DataFrame:
     )
 
 
-def raw_from_tables(files: DataFrame, rows: DataFrame, distinct_lines: bool = True) -> DataFrame:
-    """Raw rows of every CSV upload of the tabular landing export.
+def raw_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Raw rows of every CSV upload of the export, with ``file_id`` and ``line_no``.
 
     A field is bound only when the upload's header names its column (after
     trimming, lower-casing and spaces to '_'); an unbound or missing field is
     NULL, as are the null tokens. ``batch_ts`` is the upload's modified time.
 
-    Rows repeated under one ``(file_id, line_no)`` are copies of one line and are
-    kept once when ``distinct_lines`` is set. Callers that deduplicate on the
-    transaction key within a batch anyway (silver) may skip that shuffle: copies
-    are identical rows, so they collapse there.
-
     The upload side is one small row per upload. Spark broadcasts it when its
     measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise
     plans a shuffle join; adaptive execution re-checks that at run time.
@@ -100,28 +95,54 @@ def raw_from_tables(files: DataFrame, rows: DataFrame, distinct_lines: bool = Tr
     )
     lines = rows.select("file_id", "line_no", *LANDING_COLUMNS)
     joined = lines.join(uploads, "file_id")
-    if distinct_lines:
-        joined = joined.dropDuplicates(["file_id", "line_no"])
     fields = [
         F.when(F.col(f"__has_{c}"), null_if_token(F.col(c))).alias(c) for c in LANDING_COLUMNS
     ]
-    return joined.select(*fields, F.col(BATCH_COLUMN))
+    return joined.select("file_id", "line_no", *fields, F.col(BATCH_COLUMN))
+
+
+TXN_TS = "txn_ts"
+CLUSTER_KEY = [BATCH_COLUMN, TXN_TS, "sending_address", "receiving_address"]
+
+
+def clustered_by_transaction(lines: DataFrame) -> DataFrame:
+    """Hash-partition raw lines by (batch_ts, txn_ts, sender, receiver).
+
+    ``txn_ts`` (the parsed transaction time) is added as a column. This one
+    exchange serves both the removal of repeated line copies (copies are
+    identical, so they share the key) and silver's per-batch deduplication on
+    the same key, which Spark then plans without another shuffle. Including the
+    time in the key spreads a hot sender-receiver pair over many tasks.
+    """
+    from strata.functions.numbers import parse_epoch_seconds
+
+    keyed = lines.withColumn(TXN_TS, parse_epoch_seconds(F.col("timestamp")))
+    return keyed.repartition(*[F.col(c) for c in CLUSTER_KEY])
+
+
+def one_per_line(clustered: DataFrame) -> DataFrame:
+    """Keep one row per (file_id, line_no) of lines clustered by transaction."""
+    w = Window.partitionBy(*CLUSTER_KEY, "file_id", "line_no").orderBy("file_id")
+    return clustered.withColumn("__copy", F.row_number().over(w)).where(F.col("__copy") == 1).drop("__copy")
+
+
+def raw_from_tables(files: DataFrame, rows: DataFrame, distinct_lines: bool = True) -> DataFrame:
+    """Raw rows of every CSV upload of the tabular landing export.
+
+    Rows repeated under one ``(file_id, line_no)`` are copies of one line and are
+    kept once when ``distinct_lines`` is set. Callers that deduplicate on the
+    transaction key within a batch anyway (silver) may skip it: copies are
+    identical rows, so they collapse there.
+    """
+    lines = raw_lines(files, rows)
+    if distinct_lines:
+        lines = one_per_line(clustered_by_transaction(lines))
+    return lines.select(*LANDING_COLUMNS, F.col(BATCH_COLUMN))
 
 
 def raw_from_tables_with_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """``raw_from_tables`` keeping ``file_id`` and ``line_no`` for file-order work."""
-    keys = header_keys(F.col("header"))
-    uploads = csv_uploads(files).select(
-        "file_id",
-        F.col("modified_ts").alias(BATCH_COLUMN),
-        *[F.array_contains(keys, F.lit(c)).alias(f"__has_{c}") for c in LANDING_COLUMNS],
-    )
-    lines = rows.select("file_id", "line_no", *LANDING_COLUMNS)
-    joined = lines.join(uploads, "file_id").dropDuplicates(["file_id", "line_no"])
-    fields = [
-        F.when(F.col(f"__has_{c}"), null_if_token(F.col(c))).alias(c) for c in LANDING_COLUMNS
-    ]
-    return joined.select("file_id", "line_no", *fields, F.col(BATCH_COLUMN))
+    """Raw rows, one per line, keeping ``file_id``, ``line_no`` and the parsed ``txn_ts``."""
+    return one_per_line(clustered_by_transaction(raw_lines(files, rows)))
 
 
 # ---------------------------------------------------------------- CSV objects
