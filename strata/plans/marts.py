@@ -67,7 +67,7 @@ def sender_profile(silver: DataFrame) -> DataFrame:
 def hot_key_share(silver: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` receivers with most rows and their share of all silver rows."""
     counts = silver.groupBy("receiver").agg(F.count(F.lit(1)).alias("rows"))
-    total = silver.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("rows")).scalar()
     order = [F.col("rows").desc(), F.col("receiver").asc()]
     top = ranked_top_k(counts, order, k)
     return top.select("rank", "receiver", "rows", (F.col("rows") / total).cast("double").alias("share"))
@@ -131,7 +131,7 @@ def approx_heavy_receivers(silver: DataFrame, share: float = 0.01) -> DataFrame:
     the skew.
     """
     counts = silver.groupBy("receiver").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = silver.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("est_rows")).scalar()
     return counts.where(F.col("est_rows") >= F.lit(share) * total)
 
 

@@ -19,8 +19,10 @@ from strata.plans import build
 from strata.plans.gold import sales
 from strata.plans.layers_sql import with_layers
 
-# A region set larger than this is not broadcast when densifying the grid.
-MAX_BROADCAST_REGIONS = 100_000
+# Batch times are placed on a fixed integer axis: microseconds since
+# 0001-01-01T00:00:00Z, which keeps every valid timestamp in [0, 2^LEVELS).
+AXIS_ORIGIN_MICROS = -62135596800 * 1_000_000
+LEVELS = 59
 
 
 def region_risk_as_of_batch(silver: DataFrame) -> DataFrame:
@@ -29,9 +31,10 @@ def region_risk_as_of_batch(silver: DataFrame) -> DataFrame:
         F.sum("risk_score").alias("s"), F.count("risk_score").alias("c")
     )
     batches = silver.select(F.col("batch_ts").alias("as_of_batch_ts")).distinct()
+    # One row per region: the planner broadcasts it when its measured size is
+    # small (adaptive execution re-checks at run time) and otherwise plans a
+    # nested-loop join of two aggregates whose product is the output itself.
     first = per.groupBy("region").agg(F.min("batch_ts").alias("first_batch"))
-    if first.count() <= MAX_BROADCAST_REGIONS:
-        first = F.broadcast(first)
     grid = batches.join(first, F.col("as_of_batch_ts") >= F.col("first_batch")).select(
         "as_of_batch_ts", F.col("region").alias("g_region")
     )
@@ -85,53 +88,47 @@ def _shr(c: Column, k: Column) -> Column:
     return F.call_function("shiftright", c.cast("long"), k.cast("int"))
 
 
-def _canonical_blocks(a: Column, b: Column, levels: int) -> Column:
-    """Aligned blocks (level k, index j) exactly tiling [a, b), as an array of structs.
+def _one(k: Column) -> Column:
+    return _shl(F.lit(1), k)
+
+
+def _inside(k: Column, j: Column, a: Column, b: Column) -> Column:
+    """Block (k, j), covering [j * 2^k, (j + 1) * 2^k), lies inside [a, b)."""
+    lo = _shl(j, k)
+    return (lo >= a) & (lo + _one(k) <= b)
+
+
+def canonical_blocks(df: DataFrame, a: str, b: str, levels: int) -> DataFrame:
+    """One row per aligned block (columns ``k``, ``j``) of the exact tiling of [a, b).
 
     A block is canonical when it lies inside [a, b) and its parent does not; per
-    level only the blocks at the two ends of the interval can qualify.
+    level only the blocks at the two ends of the interval can qualify, so each
+    interval yields at most two blocks per level. Integer shifts only, so the
+    arithmetic is exact over the whole 64-bit axis.
     """
-
-    def inside(k, j):
-        lo = _shl(j, k)
-        return (lo >= a) & (lo + _shl(F.lit(1), k) <= b)
-
-    def candidates(k):
-        size = _shl(F.lit(1), k)
-        left = F.ceil(a / size).cast("long")
-        right = (F.floor(b / size) - 1).cast("long")
-        return F.array(F.struct(k.alias("k"), left.alias("j")), F.struct(k.alias("k"), right.alias("j")))
-
-    ks = F.sequence(F.lit(0), F.lit(levels))
-    blocks = F.flatten(F.transform(ks, candidates))
-    keep = F.filter(
-        blocks,
-        lambda x: inside(x["k"], x["j"])
-        & ((x["k"] == levels) | ~inside(x["k"] + 1, _shr(x["j"], F.lit(1)))),
-    )
-    return F.array_distinct(keep)
+    lo, hi = F.col(a), F.col(b)
+    per_level = df.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(levels))))
+    k = F.col("k")
+    left = _shr(lo + _one(k) - F.lit(1), k)
+    right = _shr(hi, k) - F.lit(1)
+    cand = per_level.withColumn("j", F.explode(F.array_distinct(F.array(left, right))))
+    j = F.col("j")
+    parent_inside = _inside(k + F.lit(1), _shr(j, F.lit(1)), lo, hi)
+    return cand.where(_inside(k, j, lo, hi) & ((k == F.lit(levels)) | ~parent_inside))
 
 
 def top_sales_as_of_batch(silver: DataFrame, k: int = 3) -> DataFrame:
     """For each silver batch b: gold 2 computed on silver rows with batch_ts <= b."""
-    bounds = silver.agg(F.min(F.unix_micros("batch_ts")), F.max(F.unix_micros("batch_ts"))).first()
-    if bounds[0] is None:
-        return silver.sparkSession.createDataFrame(
-            [], "as_of_batch_ts timestamp, rank int, address_receiver string, value decimal(38,9), date_hour_transaction timestamp"
-        )
-    origin, span = bounds[0], bounds[1] - bounds[0]
-    levels = max(1, (span + 1).bit_length())
+    levels = LEVELS
     top = 1 << levels
 
     def x(c):
-        return F.unix_micros(c) - F.lit(origin)
-
-    states = _receiver_states(silver)
-    a = x("start")
-    b = F.coalesce(x("end"), F.lit(top))
-    blocks = states.select(
-        "receiver", "txn_ts", "amount", F.explode(_canonical_blocks(a, b, levels)).alias("blk")
-    ).select("receiver", "txn_ts", "amount", F.col("blk.k").alias("k"), F.col("blk.j").alias("j"))
+        return F.unix_micros(c) - F.lit(AXIS_ORIGIN_MICROS)
+
+    states = _receiver_states(silver).select(
+        "receiver", "txn_ts", "amount", x("start").alias("a"), F.coalesce(x("end"), F.lit(top)).alias("b")
+    )
+    blocks = canonical_blocks(states, "a", "b", levels).select("receiver", "txn_ts", "amount", "k", "j")
     order = [F.col("amount").desc(), F.col("receiver").asc()]
     w = Window.partitionBy("k", "j").orderBy(*order)
     best = blocks.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k).drop("r")

@@ -28,3 +28,30 @@ def test_merge_batch_by_batch_equals_all_at_once_and_is_idempotent(spark):
     assert current.exceptAll(once).count() == 0 and once.exceptAll(current).count() == 0
     again = upsert.merge(current, silver.where(silver.batch_ts == batches[-1]))
     assert again.exceptAll(current).count() == 0 and current.exceptAll(again).count() == 0
+
+
+def _tiling(a, b, levels):
+    out = []
+    while a < b:
+        k = 0
+        while k < levels and a % (1 << (k + 1)) == 0 and a + (1 << (k + 1)) <= b:
+            k += 1
+        out.append((k, a >> k))
+        a += 1 << k
+    return sorted(out)
+
+
+def test_canonical_blocks_tile_intervals_exactly(spark):
+    import random
+
+    rng = random.Random(5)
+    top = 1 << replay.LEVELS
+    cases = [(0, top), (1, 2), (5, 6), (top - 3, top), (top // 3, top), (63_848_000_000_000_000, 63_848_000_000_000_123)]
+    cases += [tuple(sorted(rng.sample(range(top), 2))) for _ in range(30)]
+    cases += [(a, a + rng.randrange(1, 5000)) for a in rng.sample(range(top - 10_000), 20)]
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(cases)], "i long, a long, b long")
+    got = {}
+    for r in replay.canonical_blocks(df, "a", "b", replay.LEVELS).collect():
+        got.setdefault(r["i"], []).append((r["k"], r["j"]))
+    for i, (a, b) in enumerate(cases):
+        assert sorted(got.get(i, [])) == _tiling(a, b, replay.LEVELS), (a, b)
