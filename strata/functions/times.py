@@ -40,3 +40,24 @@ def coerce_timestamp(c: Column) -> Column:
     )
     from_text = t.try_cast("timestamp")
     return F.when(t.rlike(DECIMAL_SYNTAX), from_number).otherwise(from_text)
+
+
+def to_utc(df, cols):
+    """Make the named time columns UTC timestamps with microsecond precision.
+
+    Zone-less values (``timestamp_ntz`` or text without an offset) are taken as
+    UTC, which requires the session zone to be UTC; columns absent from ``df``
+    are skipped.
+    """
+    from pyspark.sql import types as T
+
+    present = {f.name: f.dataType for f in df.schema.fields}
+    out = {}
+    for c in cols:
+        if c not in present:
+            continue
+        dtype = present[c]
+        if isinstance(dtype, T.TimestampType):
+            continue
+        out[c] = F.col(c).try_cast("timestamp")
+    return df.withColumns(out) if out else df

@@ -93,6 +93,15 @@ def normalize(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def normalize_strings(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Trim Unicode whitespace and lower-case ``cols``, or every string column."""
+    from pyspark.sql import types as T
+
+    if cols is None:
+        cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: clean_lower(F.col(c)) for c in cols})
+
+
 def silver_from_bronze(bronze: DataFrame) -> DataFrame:
     """Deduplicate, then validate, then normalise bronze rows into silver rows."""
     return normalize(valid_rows(dedup_in_batch(bronze.select(*TXN_COLUMNS))))

@@ -34,6 +34,24 @@ class Rule:
     active: bool = True
 
 
+def not_null(table: str, column: str, critical: bool, description: str | None = None) -> Rule:
+    """Error when the value is NULL."""
+    return Rule(table, column, "not_null", f"{column} IS NULL", description, critical)
+
+
+def non_negative_and_not_null(table: str, column: str, critical: bool, description: str | None = None) -> Rule:
+    """Error when the value is NULL or below zero."""
+    return Rule(table, column, "non_negative_and_not_null", f"{column} IS NULL OR {column} < 0", description, critical)
+
+
+def valid_region(
+    table: str, column: str, critical: bool, description: str | None = None, invalid=("0", "", "nan")
+) -> Rule:
+    """Error when the value is NULL or one of the ``invalid`` texts (a deny-list)."""
+    listed = ", ".join("'" + v.replace("'", "''") + "'" for v in invalid)
+    return Rule(table, column, "valid_region", f"{column} IS NULL OR {column} IN ({listed})", description, critical)
+
+
 class AuditBlocked(RuntimeError):
     """Raised after the report is saved when a critical rule failed or a table was unreadable."""
 

@@ -17,16 +17,23 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The cluster names this folder; it must be visible to every executor. Raises
-    when it is unset, so that no job silently falls back to machine-local disk.
+    The cluster names this folder; it must be visible to every executor. On a
+    cluster an unset folder is an error, so that no job falls back to
+    machine-local disk. A local-mode session (one machine, as in tests) without
+    the setting gets a fresh folder of its own, recorded in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints and work tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for checkpoints and work tables"
+            )
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="strata-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
