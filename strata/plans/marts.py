@@ -163,6 +163,14 @@ def resent_transactions(silver: DataFrame) -> DataFrame:
     )
 
 
+def late_arrival_profile(silver: DataFrame) -> DataFrame:
+    """Per batch and whole day of delay (batch time minus transaction time, rounded
+    down; negative for transactions dated after their upload): silver rows."""
+    delay = F.unix_micros("batch_ts") - F.unix_micros("txn_ts")
+    days = int_div(delay - F.pmod(delay, F.lit(DAY_MICROS)), F.lit(DAY_MICROS)).cast("int")
+    return silver.groupBy("batch_ts", days.alias("delay_days")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 MARTS = {
     "daily_volume_by_type": daily_volume_by_type,
     "region_risk_by_batch": region_risk_by_batch,
@@ -177,6 +185,7 @@ MARTS = {
     "approx_heavy_receivers": approx_heavy_receivers,
     "late_arrivals": late_arrivals,
     "resent_transactions": resent_transactions,
+    "late_arrival_profile": late_arrival_profile,
 }
 
 
@@ -202,6 +211,7 @@ approx_amount_quantiles_by_type_job = _job(approx_amount_quantiles_by_type)
 approx_heavy_receivers_job = _job(approx_heavy_receivers)
 late_arrivals_job = _job(late_arrivals)
 resent_transactions_job = _job(resent_transactions)
+late_arrival_profile_job = _job(late_arrival_profile)
 
 
 # Reference SQL (DuckDB dialect) over the landing export, used by the tests.
@@ -270,6 +280,12 @@ RESENT_TRANSACTIONS_SQL = with_layers(
 FROM silver GROUP BY ALL HAVING count(DISTINCT batch_ts) >= 2"""
 )
 
+LATE_ARRIVAL_PROFILE_SQL = with_layers(
+    """SELECT batch_ts, CAST(floor((epoch_us(batch_ts) - epoch_us(txn_ts)) / 86400000000) AS INTEGER) AS delay_days,
+       count(*) AS rows
+FROM silver GROUP BY ALL"""
+)
+
 # Exact answers the approximate marts are checked against.
 EXACT_DISTINCT_SENDERS_BY_REGION_SQL = with_layers(
     "SELECT region, count(DISTINCT sender) AS senders FROM silver GROUP BY region"

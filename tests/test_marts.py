@@ -18,6 +18,7 @@ EXACT = [
     ("transfer_edges", marts.TRANSFER_EDGES_SQL),
     ("late_arrivals", marts.LATE_ARRIVALS_SQL),
     ("resent_transactions", marts.RESENT_TRANSACTIONS_SQL),
+    ("late_arrival_profile", marts.LATE_ARRIVAL_PROFILE_SQL),
 ]
 
 
