@@ -206,7 +206,7 @@ _D = "(SELECT DISTINCT * FROM audit_history)"
 
 AUDIT_HISTORY_DEDUP_SQL = "SELECT DISTINCT * FROM audit_history"
 
-QUALITY_TREND_SQL = f"""SELECT tenant, table_name, column_name, rule, CAST(date_trunc('month', run_ts) AS DATE) AS month,
+QUALITY_TREND_SQL = f"""SELECT tenant, table_name, column_name, rule, CAST(date_trunc('month', timezone('UTC', run_ts)) AS DATE) AS month,
   count(*) AS runs, count(*) FILTER (WHERE status = 'FAIL') AS failed_runs,
   avg(compliance_pct) AS mean_compliance, min(compliance_pct) AS min_compliance
 FROM {_D} GROUP BY ALL"""

@@ -5,8 +5,9 @@ These read raw and bronze rather than silver, to explain how silver came to be.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.numbers import parse_decimal, parse_double, parse_epoch_seconds
 from strata.functions.text import clean_lower, clean_region, is_csv_path
@@ -14,12 +15,11 @@ from strata.functions.times import coerce_timestamp as coerce_ts
 from strata.operators.marks import latest_batch as latest_batch_of
 from strata.operators.ranking import keep_first
 from strata.plans import build
-from strata.plans.layers import bronze_from_raw, normalize, silver_order
-from strata.plans.layers_sql import NUM_RE, TOKENS, WS, with_layers
-from strata.schemas import BATCH_COLUMN, LANDING_COLUMNS, NULL_TOKENS, REQUIRED, TXN_COLUMNS, TXN_KEY
+from strata.plans.layers import bronze_from_raw, silver_order
+from strata.plans.layers_sql import TOKENS, WS, with_layers
+from strata.schemas import BATCH_COLUMN, LANDING_COLUMNS, NULL_TOKENS, REQUIRED, TXN_COLUMNS, TXN_KEY, TXN_SCHEMA
 from strata.sinks.tables import write_batches
 from strata.session import use_utc, work_dir
-from pyspark.sql import Window
 
 _RN = "__rn"
 
@@ -188,9 +188,6 @@ def quarantine_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     path = work_dir(spark, "quarantine") + "/silver/quarantine"
     write_batches(quarantine_rejects(build.bronze(spark, folder)), path)
-    from strata.schemas import TXN_SCHEMA
-    from pyspark.sql import types as T
-
     schema = T.StructType(TXN_SCHEMA.fields[:-1] + [T.StructField("reason", T.StringType()), TXN_SCHEMA.fields[-1]])
     return spark.read.schema(schema).parquet(path).select(*TXN_COLUMNS, "reason")
 

@@ -217,7 +217,7 @@ late_arrival_profile_job = _job(late_arrival_profile)
 # Reference SQL (DuckDB dialect) over the landing export, used by the tests.
 
 DAILY_VOLUME_BY_TYPE_SQL = with_layers(
-    """SELECT CAST(txn_ts AS DATE) AS txn_date, txn_type, count(*) AS txn_count,
+    """SELECT CAST(timezone('UTC', txn_ts) AS DATE) AS txn_date, txn_type, count(*) AS txn_count,
        CAST(sum(amount) AS DECIMAL(38,9)) AS total_amount
 FROM silver GROUP BY ALL"""
 )

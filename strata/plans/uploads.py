@@ -17,7 +17,7 @@ from strata.functions.text import identifier, is_csv_path
 from strata.operators.marks import oldest_pending
 from strata.plans import build
 from strata.plans.layers import bronze_from_raw, silver_from_bronze
-from strata.plans.layers_sql import with_layers
+from strata.plans.layers_sql import WS, with_layers
 from strata.sources.landing import csv_uploads, header_kind, header_ok, latest_versions, raw_from_tables
 
 DEFAULT_MARK = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
@@ -227,15 +227,9 @@ SELECT * FROM p WHERE modified_ts = (SELECT min(modified_ts) FROM p)"""
 _LINES = "(SELECT file_id, count(DISTINCT line_no) AS n FROM landing_rows GROUP BY file_id)"
 _CANON = "['timestamp', 'sending_address', 'receiving_address', 'amount', 'transaction_type', 'location_region', 'ip_prefix', 'login_frequency', 'session_duration', 'purchase_pattern', 'age_group', 'risk_score', 'anomaly']"
 
-def _lit_ws() -> str:
-    from strata.plans.layers_sql import WS
-
-    return WS
-
-
 UPLOAD_INVENTORY_SQL = f"""SELECT f.file_id, f.path, lower(f.path) LIKE '%.csv' AS is_csv, coalesce(l.n, 0) AS line_count,
        row_number() OVER (PARTITION BY f.path ORDER BY f.modified_ts DESC, f.file_id DESC) = 1 AS is_latest,
-       list_sort(list_transform(f.header, lambda h: replace(lower(trim(h, {_lit_ws()})), ' ', '_'))) = list_sort({_CANON}) AS header_ok
+       list_sort(list_transform(f.header, lambda h: replace(lower(trim(h, {WS})), ' ', '_'))) = list_sort({_CANON}) AS header_ok
 FROM landing_files f LEFT JOIN {_LINES} l USING (file_id)"""
 
 UPLOAD_BATCHES_SQL = f"""SELECT f.modified_ts AS batch_ts, count(*) AS uploads, coalesce(sum(l.n), 0)::BIGINT AS lines,
@@ -245,7 +239,7 @@ FROM landing_files f LEFT JOIN {_LINES} l USING (file_id) WHERE {_CSV.replace('p
 OVERWRITTEN_PATHS_SQL = """SELECT path, count(*) AS versions, min(modified_ts) AS first_modified_ts, max(modified_ts) AS last_modified_ts
 FROM landing_files GROUP BY path HAVING count(*) >= 2"""
 
-_NORM = f"regexp_replace(replace(lower(trim(h, {_lit_ws()})), ' ', '_'), '[^\\w\\s]', '', 'g')"
+_NORM = f"regexp_replace(replace(lower(trim(h, {WS})), ' ', '_'), '[^\\w\\s]', '', 'g')"
 
 SCHEMA_DRIFT_REPORT_SQL = f"""SELECT file_id, path, CASE
   WHEN list_transform(header, lambda h: {_NORM}) = {_CANON} THEN 'renamed'

@@ -8,7 +8,6 @@ returns the stream's result table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.plans import build
 from strata.plans import pipeline as P

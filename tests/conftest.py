@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 SF = os.path.join(DATA_ROOT, "sf0.01")
 SMALL = os.path.join(DATA_ROOT, "sf0.001")
+ODD = os.path.join(DATA_ROOT, "odd")
 TABLES = ["landing_files", "landing_rows", "quality_rules", "audit_history"]
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from strata.plans import audit_history as A
 from strata.plans import uploads as U
-from tests.conftest import SF, compare
+from tests.conftest import ODD, SF, compare
 
 CASES = [
     ("landing_manifest", U.landing_manifest_job, U.LANDING_MANIFEST_SQL),
@@ -34,6 +34,11 @@ def test_matches_reference(spark, name, job, sql):
     compare(job(spark, SF), sql)
 
 
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_on_odd_tables(spark, name, job, sql):
+    compare(job(spark, ODD), sql, ODD)
+
+
 def test_file_modified_time_fails_on_missing_path(spark):
     with pytest.raises(U.MissingObjects, match="nowhere.csv"):
         U.file_modified_time_job(spark, SF, ["landing/nowhere.csv"])
@@ -43,6 +48,7 @@ def test_streaks_on_small_history(spark):
     import datetime as dt
 
     base = dt.datetime(2025, 1, 1)
+    # Made-up audit history for the test: one rule, eight runs 37 minutes apart.
     statuses = ["FAIL", "FAIL", "PASS", "FAIL", "FAIL", "FAIL", "PASS", "FAIL"]
     rows = [
         (base + dt.timedelta(minutes=37 * i), i, "t", "x", "c", "r", 10, 1, 10.0, 90.0, s, None)

@@ -6,27 +6,36 @@ from pyspark.sql import functions as F
 
 from strata.plans import build, gold
 from strata.plans.layers_sql import BRONZE_SQL, RAW_SQL, SILVER_SQL
-from tests.conftest import SF, compare
+import pytest
 
+from tests.conftest import ODD, SF, compare
 
-def test_raw_matches_reference(spark):
-    compare(build.raw(spark, SF), RAW_SQL)
+FOLDERS = pytest.mark.parametrize("folder", [SF, ODD], ids=["sf0.01", "odd"])
 
 
-def test_bronze_matches_reference(spark):
-    compare(build.bronze(spark, SF), BRONZE_SQL)
+@FOLDERS
+def test_raw_matches_reference(spark, folder):
+    compare(build.raw(spark, folder), RAW_SQL, folder)
 
 
-def test_silver_matches_reference(spark):
-    compare(build.silver(spark, SF), SILVER_SQL)
+@FOLDERS
+def test_bronze_matches_reference(spark, folder):
+    compare(build.bronze(spark, folder), BRONZE_SQL, folder)
 
 
-def test_region_risk_average(spark):
-    compare(gold.region_risk_average(build.silver(spark, SF)), gold.REGION_RISK_AVERAGE_SQL)
+@FOLDERS
+def test_silver_matches_reference(spark, folder):
+    compare(build.silver(spark, folder), SILVER_SQL, folder)
 
 
-def test_top_receiving_addresses_sales(spark):
-    compare(gold.top_receiving_addresses_sales(build.silver(spark, SF)), gold.TOP_RECEIVING_ADDRESSES_SALES_SQL)
+@FOLDERS
+def test_region_risk_average(spark, folder):
+    compare(gold.region_risk_average(build.silver(spark, folder)), gold.REGION_RISK_AVERAGE_SQL, folder)
+
+
+@FOLDERS
+def test_top_receiving_addresses_sales(spark, folder):
+    compare(gold.top_receiving_addresses_sales(build.silver(spark, folder)), gold.TOP_RECEIVING_ADDRESSES_SALES_SQL, folder)
 
 
 def test_bronze_keeps_every_raw_row_per_batch(spark):
@@ -52,6 +61,7 @@ def test_silver_dedup_runs_a_partial_limit_before_the_shuffle(spark):
 
 
 def test_silver_survivor_prefers_valid_amount(spark):
+    # Made-up rows for the test: one key with a missing, a negative and a valid amount.
     rows = [
         ("100", "s", "r", None, "2024-01-01"),
         ("100", "s", "r", "-1", "2024-01-01"),
