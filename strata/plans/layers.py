@@ -73,11 +73,17 @@ def dedup_in_batch(bronze: DataFrame) -> DataFrame:
 
 
 def valid_rows(df: DataFrame) -> DataFrame:
-    """Rows with every required column present and a non-negative amount."""
+    """Rows with every required column present and a non-negative amount.
+
+    The predicate is kept as one expression (under ``coalesce``) so that Catalyst
+    evaluates it after the deduplication window, on columns already computed.
+    Split into conjuncts, the key checks would be pushed below the window and
+    into the scan stage, where the whole timestamp parse runs a second time.
+    """
     cond = F.col("amount") >= 0
     for c in REQUIRED:
         cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
+    return df.where(F.coalesce(cond, F.lit(False)))
 
 
 def normalize(df: DataFrame) -> DataFrame:

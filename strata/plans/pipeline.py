@@ -259,11 +259,9 @@ def full_rebuild(
     replace_table(silver_from_bronze(bronze), warehouse.silver, BATCH_COLUMN)
     silver = read_layer(spark, warehouse, "silver")
     times = [r[0] for r in csv_uploads(files).select("modified_ts").distinct().collect()]
-    from strata.sinks.ledger import LEDGER_SCHEMA
-
     now = dt.datetime.now(dt.timezone.utc)
     entries = [(layer, t, now) for layer in ("raw", "bronze", "silver") for t in times]
-    replace_table(spark.createDataFrame(entries, LEDGER_SCHEMA), warehouse.ledger)
+    replace_table(spark.createDataFrame(entries, ledger.LEDGER_SCHEMA), warehouse.ledger)
     gold_refresh(spark, silver, warehouse)
     audit_and_save(spark, audited_tables(spark, warehouse), rules, run_ts, warehouse.audit_history, False)
     return silver
