@@ -33,10 +33,21 @@ def clean_lower(c: Column | str) -> Column:
     return F.lower(strip(c))
 
 
+_LITERALS: dict[tuple[str, ...], list[Column]] = {}
+
+
+def _literals(values: tuple[str, ...]) -> list[Column]:
+    """Literal columns for ``values``, built once: each literal is a JVM call."""
+    cached = _LITERALS.get(values)
+    if cached is None:
+        cached = _LITERALS[values] = [F.lit(v) for v in values]
+    return cached
+
+
 def null_if_token(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """NULL when the text is exactly one of ``tokens`` (no trimming, case-sensitive)."""
     c = _col(c)
-    return F.when(~c.isin(list(tokens)), c)
+    return F.when(~c.isin(*_literals(tuple(tokens))), c)
 
 
 def null_if_sentinel(c: Column | str, sentinels: Iterable[str] = ("0", "")) -> Column:

@@ -127,3 +127,53 @@ REPORT_COLUMNS = [f.name for f in REPORT_SCHEMA.fields]
 
 BRONZE_TABLE = "bronze.transactions"
 SILVER_TABLE = "silver.transactions"
+
+
+# Declared schemas of the tabular landing export and the rule and history
+# tables, so that reading them needs no schema inference.
+LANDING_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("modified_ts", T.TimestampType()),
+        T.StructField("header", T.ArrayType(T.StringType())),
+    ]
+)
+LANDING_ROWS_SCHEMA = T.StructType(
+    [T.StructField("file_id", T.LongType()), T.StructField("line_no", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in LANDING_COLUMNS]
+)
+QUALITY_RULES_SCHEMA = T.StructType(
+    [
+        T.StructField("rule_id", T.LongType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("rule", T.StringType()),
+        T.StructField("error_condition", T.StringType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("critical", T.BooleanType()),
+        T.StructField("active", T.BooleanType()),
+    ]
+)
+AUDIT_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("run_ts", T.TimestampType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("tenant", T.StringType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("rule", T.StringType()),
+        T.StructField("total_rows", T.LongType()),
+        T.StructField("error_rows", T.LongType()),
+        T.StructField("error_pct", T.DoubleType()),
+        T.StructField("compliance_pct", T.DoubleType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("description", T.StringType()),
+    ]
+)
+TABLE_SCHEMAS = {
+    "landing_files": LANDING_FILES_SCHEMA,
+    "landing_rows": LANDING_ROWS_SCHEMA,
+    "quality_rules": QUALITY_RULES_SCHEMA,
+    "audit_history": AUDIT_HISTORY_SCHEMA,
+}

@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.text import header_key, identifier, is_csv_path, null_if_token
-from strata.schemas import BATCH_COLUMN, LANDING_COLUMNS, RAW_SCHEMA
+from strata.schemas import BATCH_COLUMN, LANDING_COLUMNS, RAW_SCHEMA, TABLE_SCHEMAS
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A parquet table ``name`` stored in ``folder``."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """A parquet table ``name`` stored in ``folder``, with its declared schema when known."""
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{folder}/{name}.parquet")
 
 
 def header_keys(header: Column) -> Column:
