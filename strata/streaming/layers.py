@@ -235,7 +235,7 @@ def start_dedup(
 ) -> StreamingQuery:
     """Append first-seen silver rows to ``silver/transactions_unique``."""
     out = warehouse.path("silver", "transactions_unique")
-    rows = silver_row_stream(spark, warehouse, max_files_per_trigger=1)
+    rows = silver_row_stream(spark, warehouse, max_files_per_trigger=64)
     writer = (
         dedup_stream(rows, horizon)
         .writeStream.outputMode("append")
