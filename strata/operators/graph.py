@@ -72,8 +72,9 @@ def pagerank(
     ).checkpoint()
     ranks = nodes.select("id", "out", F.lit(1.0 / n).alias("rank")).checkpoint()
     e = edges.select("src", "dst").cache()
+    dangling_rank = F.sum(F.when(F.col("out") == 0, F.col("rank")).otherwise(F.lit(0.0)))
+    dangling = ranks.agg(dangling_rank).first()[0] or 0.0
     for _ in range(max_rounds):
-        dangling = ranks.where(F.col("out") == 0).agg(F.sum("rank")).first()[0] or 0.0
         share = ranks.where(F.col("out") > 0).select(F.col("id").alias("src"), (F.col("rank") / F.col("out")).alias("c"))
         incoming = e.join(share, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("c").alias("inc"))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -82,7 +83,9 @@ def pagerank(
             .select("id", "out", F.col("rank").alias("old"), (F.lit(base) + damping * F.coalesce("inc", F.lit(0.0))).alias("rank"))
             .checkpoint()
         )
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        # One pass gives both the convergence test and the next round's dangling mass.
+        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")), dangling_rank).first()
+        delta, dangling = stats[0], stats[1] or 0.0
         ranks = new.select("id", "out", "rank")
         if delta is not None and delta < tol:
             break
