@@ -325,3 +325,23 @@ r AS (SELECT batch_ts, CASE WHEN rn > 1 THEN 'duplicate'
     WHEN amount < 0 THEN 'negative_amount' END AS reason FROM ranked)
 SELECT batch_ts, reason, count(*) AS rows FROM r WHERE reason IS NOT NULL GROUP BY ALL"""
 )
+
+
+def quarantine_trend(bronze: DataFrame) -> DataFrame:
+    """Rejected bronze rows per UTC calendar month of the batch and reason."""
+    month = F.trunc(F.to_date(BATCH_COLUMN), "month").alias("month")
+    return quarantine_rejects(bronze).groupBy(month, "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def quarantine_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quarantine_trend(build.bronze(spark, folder))
+
+
+QUARANTINE_TREND_SQL = with_layers(
+    f""", ranked AS (SELECT *, {_DEDUP_RANK} AS rn FROM bronze),
+r AS (SELECT CAST(date_trunc('month', timezone('UTC', batch_ts)) AS DATE) AS month,
+    CASE WHEN rn > 1 THEN 'duplicate'
+    WHEN txn_ts IS NULL OR sender IS NULL OR receiver IS NULL OR amount IS NULL THEN 'missing_required'
+    WHEN amount < 0 THEN 'negative_amount' END AS reason FROM ranked)
+SELECT month, reason, count(*) AS rows FROM r WHERE reason IS NOT NULL GROUP BY ALL"""
+)

@@ -136,3 +136,13 @@ def full_rebuild(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT
 
 def stored_report(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return report_only(read_or_empty(spark, wh.audit_history, REPORT_SCHEMA))
+
+
+def batch_gate_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch of the export: whether the gate would block it, and which critical rules failed."""
+    from strata.plans.quality import batch_audit, batch_gate
+    from strata.schemas import BRONZE_TABLE, SILVER_TABLE
+
+    use_utc(spark)
+    tables = {BRONZE_TABLE: build.bronze(spark, folder), SILVER_TABLE: build.silver(spark, folder)}
+    return batch_gate(batch_audit(tables, rules(spark, folder)))

@@ -196,3 +196,65 @@ def gate(report: DataFrame, missing: Sequence[str]) -> None:
 def report_only(report: DataFrame) -> DataFrame:
     """The stored report columns, without the rule's critical flag."""
     return report.select(*REPORT_COLUMNS)
+
+
+def batch_gate(report: DataFrame) -> DataFrame:
+    """Per batch: whether a critical rule failed, and which (``table.column.rule``, sorted).
+
+    ``report`` holds one row per batch and rule with ``critical`` and ``status``.
+    """
+    failed = F.when(
+        F.col("critical") & (F.col("status") == "FAIL"),
+        F.concat_ws(".", "table_name", "column_name", "rule"),
+    )
+    return report.groupBy("batch_ts").agg(
+        F.array_sort(F.collect_set(failed)).alias("failed_critical_rules"),
+        F.count(F.lit(1)).alias("rules"),
+    ).select(
+        "batch_ts",
+        (F.size("failed_critical_rules") > 0).alias("blocked"),
+        "failed_critical_rules",
+        "rules",
+    )
+
+
+def batch_audit(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+    """Per batch_ts and rule: counts over that batch's rows, as in the table audit.
+
+    One scan per table: the rule counts of every batch come from one grouped
+    aggregate. A batch without rows in a table gives no rows for its rules.
+    """
+    parts = []
+    for name, df in tables.items():
+        table_rules = [r for r in rules if r.table_name == name]
+        if not table_rules:
+            continue
+        aggs = [F.count(F.lit(1)).alias("total_rows")] + [
+            F.count_if(F.expr(r.error_condition)).alias(f"e{i}") for i, r in enumerate(table_rules)
+        ]
+        per_rule = F.array(
+            *[
+                F.struct(
+                    F.lit(r.table_name).alias("table_name"),
+                    F.lit(r.column_name).alias("column_name"),
+                    F.lit(r.rule).alias("rule"),
+                    F.lit(r.critical).alias("critical"),
+                    F.col(f"e{i}").alias("error_rows"),
+                )
+                for i, r in enumerate(table_rules)
+            ]
+        )
+        parts.append(df.groupBy("batch_ts").agg(*aggs).select("batch_ts", "total_rows", F.inline(per_rule)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(
+        "batch_ts",
+        "table_name",
+        "column_name",
+        "rule",
+        "total_rows",
+        "error_rows",
+        *report_metrics(F.col("error_rows"), F.col("total_rows"), F.col("critical")),
+        "critical",
+    )

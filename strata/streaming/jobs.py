@@ -74,3 +74,4 @@ def stream_dedup_across_batches(spark: SparkSession, folder: str) -> DataFrame:
     wh = _with_silver(spark, folder, "stream_dedup")
     _run(S.start_dedup(spark, wh, wh.path("_checkpoints", "dedup")))
     return spark.read.parquet(wh.path("silver", "transactions_unique")).select(*TXN_COLUMNS)
+

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans.layers import bronze_from_raw, silver_from_bronze
-from strata.plans.quality import Rule, report_metrics
+from strata.plans.quality import Rule, batch_audit
 from strata.schemas import BATCH_COLUMN, BRONZE_TABLE, SILVER_TABLE, TXN_KEY, TXN_SCHEMA
 from strata.session import use_utc
 from strata.sinks import ledger
@@ -95,48 +95,6 @@ def start_region_risk(
     return _trigger(writer, available_now).start()
 
 
-def batch_audit(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """Per batch_ts and rule: counts over that batch's rows, as in the table audit.
-
-    One scan per table: the rule counts of every batch come from one grouped
-    aggregate. A batch without rows in a table gives no rows for its rules.
-    """
-    parts = []
-    for name, df in tables.items():
-        table_rules = [r for r in rules if r.table_name == name]
-        if not table_rules:
-            continue
-        aggs = [F.count(F.lit(1)).alias("total_rows")] + [
-            F.count_if(F.expr(r.error_condition)).alias(f"e{i}") for i, r in enumerate(table_rules)
-        ]
-        per_rule = F.array(
-            *[
-                F.struct(
-                    F.lit(r.table_name).alias("table_name"),
-                    F.lit(r.column_name).alias("column_name"),
-                    F.lit(r.rule).alias("rule"),
-                    F.lit(r.critical).alias("critical"),
-                    F.col(f"e{i}").alias("error_rows"),
-                )
-                for i, r in enumerate(table_rules)
-            ]
-        )
-        parts.append(df.groupBy(BATCH_COLUMN).agg(*aggs).select(BATCH_COLUMN, "total_rows", F.inline(per_rule)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        BATCH_COLUMN,
-        "table_name",
-        "column_name",
-        "rule",
-        "total_rows",
-        "error_rows",
-        *report_metrics(F.col("error_rows"), F.col("total_rows"), F.col("critical")),
-        "critical",
-    )
-
-
 BATCH_REPORT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),

@@ -21,6 +21,7 @@ CASES = [
     ("dedup_first_seen", D.dedup_first_seen_job, D.DEDUP_FIRST_SEEN_SQL),
     ("latest_batch", D.latest_batch_job, D.LATEST_BATCH_SQL),
     ("quarantine_summary", D.quarantine_summary_job, D.QUARANTINE_SUMMARY_SQL),
+    ("quarantine_trend", D.quarantine_trend_job, D.QUARANTINE_TREND_SQL),
 ]
 
 
@@ -66,3 +67,27 @@ def test_coerce_timestamp_job_one_row_per_line(spark):
     df = D.coerce_timestamp_job(spark, SF)
     n = build.landing_rows(spark, SF).select("file_id", "line_no").distinct().count()
     assert df.count() == n
+
+
+def test_batch_gate_history_matches_per_batch_audits(spark):
+    from strata.plans import jobs
+    from strata.plans.quality import audit, blocked, rules_from_table
+    from strata.sources.landing import read_table
+
+    rules = rules_from_table(read_table(spark, SF, "quality_rules"))
+    bronze, silver = build.bronze(spark, SF).cache(), build.silver(spark, SF).cache()
+    got = {r["batch_ts"]: (r["blocked"], r["failed_critical_rules"]) for r in jobs.batch_gate_history(spark, SF).collect()}
+    batches = [r[0] for r in bronze.select("batch_ts").distinct().collect()]
+    assert set(got) == set(batches)
+    for b in batches:
+        tables = {
+            "bronze.transactions": bronze.where(F.col("batch_ts") == b),
+            "silver.transactions": silver.where(F.col("batch_ts") == b),
+        }
+        report, missing = audit(spark, tables, rules, dt.datetime(2026, 1, 1), with_critical=True)
+        failed = sorted(
+            f"{r['table_name']}.{r['column_name']}.{r['rule']}"
+            for r in report.collect()
+            if r["critical"] and r["status"] == "FAIL"
+        )
+        assert got[b] == (blocked(report, missing), failed), b
