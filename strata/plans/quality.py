@@ -245,6 +245,8 @@ def batch_audit(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFram
             ]
         )
         parts.append(df.groupBy("batch_ts").agg(*aggs).select("batch_ts", "total_rows", F.inline(per_rule)))
+    if not parts:
+        raise ValueError("no rule applies to the given tables")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
