@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from strata.plans import pipeline as P
+from strata.plans import runs as P
 from strata.plans.quality import AuditBlocked, rules_from_table
 from strata.session import ensure_checkpoint_dir, use_utc
 from strata.sinks.tables import Warehouse, read_layer

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import build
-from strata.plans import pipeline as P
+from strata.plans import runs as P
 from strata.plans.quality import report_only, rules_from_table
 from strata.session import use_utc, work_dir
 from strata.sinks.tables import Warehouse, read_layer, read_or_empty

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import build
-from strata.plans import pipeline as P
+from strata.plans import runs as P
 from strata.plans.jobs import rules
 from strata.schemas import TXN_COLUMNS
 from strata.session import use_utc, work_dir

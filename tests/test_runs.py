@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import build, jobs
-from strata.plans import pipeline as P
+from strata.plans import runs as P
 from strata.plans.layers_sql import BRONZE_SQL, SILVER_SQL, with_layers
 from strata.plans.quality import AuditBlocked, Rule, audit, rules_from_table
 from strata.session import work_dir

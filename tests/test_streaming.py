@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from strata.plans import build, gold
-from strata.plans import pipeline as P
+from strata.plans import runs as P
 from strata.plans.layers_sql import SILVER_SQL
 from strata.plans.quality import rules_from_table
 from strata.schemas import TXN_COLUMNS
