@@ -8,7 +8,7 @@ sends one partial row per task through the shuffle, not its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numbers import int_div
@@ -171,6 +171,56 @@ def late_arrival_profile(silver: DataFrame) -> DataFrame:
     return silver.groupBy("batch_ts", days.alias("delay_days")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def receiver_concentration(silver: DataFrame, shares: tuple[float, ...] = (0.01, 0.001, 0.0001)) -> DataFrame:
+    """Share of silver rows and amount held by the top ``share`` of receivers.
+
+    Receivers are ranked by rows (descending, ties by receiver ascending); the
+    top ``k = max(1, ceil(share * receivers))`` are taken. No global sort of
+    receivers: a histogram of per-receiver row counts (one row per distinct
+    count) locates the cut, and only the receivers tied at the cut are ordered
+    by name, to take the first ones needed.
+    """
+    spark = silver.sparkSession
+    per = silver.groupBy("receiver").agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amt"))
+    totals = per.agg(
+        F.count(F.lit(1)).alias("receivers"), F.sum("rows").alias("n"), F.sum("amt").alias("total_amt")
+    )
+    hist = per.groupBy("rows").agg(F.count(F.lit(1)).alias("at"), F.sum("amt").alias("amt_at"))
+    w = Window.orderBy(F.col("rows").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    cum = hist.select(
+        "rows",
+        "at",
+        F.coalesce(F.sum("at").over(w), F.lit(0)).alias("at_before"),
+        F.coalesce(F.sum(F.col("rows") * F.col("at")).over(w), F.lit(0)).alias("rows_before"),
+        F.coalesce(F.sum("amt_at").over(w), F.lit(0)).alias("amt_before"),
+    )
+    wanted = spark.createDataFrame([(float(x),) for x in shares], "share double").crossJoin(totals)
+    wanted = wanted.withColumn("k", F.greatest(F.lit(1), F.ceil(F.col("share") * F.col("receivers"))).cast("long"))
+    cut = wanted.join(cum, (F.col("at_before") < F.col("k")) & (F.col("k") <= F.col("at_before") + F.col("at")))
+    cut = cut.select(
+        "share", "k", "n", "total_amt", "rows_before", "amt_before",
+        F.col("rows").alias("cut_rows"), (F.col("k") - F.col("at_before")).alias("m"),
+    )
+    tied = per.join(cut, per["rows"] == cut["cut_rows"])
+    wt = Window.partitionBy("share").orderBy("receiver")
+    tie_amt = (
+        tied.withColumn("pos", F.row_number().over(wt))
+        .where(F.col("pos") <= F.col("m"))
+        .groupBy("share")
+        .agg(F.sum("amt").alias("tie_amt"))
+    )
+    out = cut.join(tie_amt, "share")
+    top_rows = F.col("rows_before") + F.col("m") * F.col("cut_rows")
+    top_amt = F.col("amt_before") + F.col("tie_amt")
+    return out.select(
+        "share",
+        F.col("k").alias("receivers"),
+        top_rows.cast("long").alias("rows"),
+        (top_rows / F.col("n")).cast("double").alias("row_share"),
+        (top_amt.cast("double") / F.col("total_amt").cast("double")).alias("amount_share"),
+    )
+
+
 MARTS = {
     "daily_volume_by_type": daily_volume_by_type,
     "region_risk_by_batch": region_risk_by_batch,
@@ -186,6 +236,7 @@ MARTS = {
     "late_arrivals": late_arrivals,
     "resent_transactions": resent_transactions,
     "late_arrival_profile": late_arrival_profile,
+    "receiver_concentration": receiver_concentration,
 }
 
 
@@ -212,6 +263,7 @@ approx_heavy_receivers_job = _job(approx_heavy_receivers)
 late_arrivals_job = _job(late_arrivals)
 resent_transactions_job = _job(resent_transactions)
 late_arrival_profile_job = _job(late_arrival_profile)
+receiver_concentration_job = _job(receiver_concentration)
 
 
 # Reference SQL (DuckDB dialect) over the landing export, used by the tests.
@@ -286,6 +338,17 @@ LATE_ARRIVAL_PROFILE_SQL = with_layers(
 FROM silver GROUP BY ALL"""
 )
 
+RECEIVER_CONCENTRATION_SQL = with_layers(
+    """, per AS (SELECT receiver, count(*) AS rows, sum(amount) AS amt FROM silver GROUP BY receiver),
+ranked AS (SELECT *, row_number() OVER (ORDER BY rows DESC, receiver) AS pos FROM per),
+t AS (SELECT count(*) AS r, sum(rows) AS n, sum(amt) AS a FROM per),
+s AS (SELECT unnest([0.01, 0.001, 0.0001]) AS share),
+k AS (SELECT share, greatest(1, CAST(ceil(share * r) AS BIGINT)) AS k, n, a FROM s, t)
+SELECT k.share, k.k AS receivers, sum(rows)::BIGINT AS rows, sum(rows) / k.n AS row_share,
+       CAST(sum(amt) AS DOUBLE) / CAST(k.a AS DOUBLE) AS amount_share
+FROM k JOIN ranked ON ranked.pos <= k.k GROUP BY k.share, k.k, k.n, k.a"""
+)
+
 # Exact answers the approximate marts are checked against.
 EXACT_DISTINCT_SENDERS_BY_REGION_SQL = with_layers(
     "SELECT region, count(DISTINCT sender) AS senders FROM silver GROUP BY region"

@@ -19,6 +19,7 @@ EXACT = [
     ("late_arrivals", marts.LATE_ARRIVALS_SQL),
     ("resent_transactions", marts.RESENT_TRANSACTIONS_SQL),
     ("late_arrival_profile", marts.LATE_ARRIVAL_PROFILE_SQL),
+    ("receiver_concentration", marts.RECEIVER_CONCENTRATION_SQL),
 ]
 
 
