@@ -41,18 +41,38 @@ def region_risk_as_of_batch(silver: DataFrame) -> DataFrame:
     parts = per.select(F.col("batch_ts"), F.col("region").alias("p_region"), "s", "c")
     cond = (F.col("as_of_batch_ts") == F.col("batch_ts")) & F.col("g_region").eqNullSafe(F.col("p_region"))
     dense = grid.join(parts, cond, "left").select("as_of_batch_ts", F.col("g_region").alias("region"), "s", "c")
-    w = (
-        Window.partitionBy("region")
+    # Two-level prefix sum, so no task holds a region's whole history: running
+    # sums within each (region, day), plus each day's offset from a short window
+    # over the day totals of its region.
+    dense = dense.withColumn("day", F.date_trunc("day", "as_of_batch_ts"))
+    day_totals = dense.groupBy("region", "day").agg(F.sum("s").alias("ds"), F.sum("c").alias("dc"))
+    before = Window.partitionBy("region").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = day_totals.select(
+        F.col("region").alias("o_region"),
+        F.col("day").alias("o_day"),
+        F.coalesce(F.sum("ds").over(before), F.lit(0.0)).alias("s0"),
+        F.coalesce(F.sum("dc").over(before), F.lit(0)).alias("c0"),
+    )
+    within = (
+        Window.partitionBy("region", "day")
         .orderBy("as_of_batch_ts")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     run = dense.select(
         "as_of_batch_ts",
         "region",
-        F.sum("s").over(w).alias("s"),
-        F.sum(F.coalesce("c", F.lit(0))).over(w).alias("c"),
+        "day",
+        F.coalesce(F.sum("s").over(within), F.lit(0.0)).alias("s_in"),
+        F.coalesce(F.sum("c").over(within), F.lit(0)).alias("c_in"),
+    )
+    cond = F.col("region").eqNullSafe(F.col("o_region")) & (F.col("day") == F.col("o_day"))
+    total = run.join(offsets, cond).select(
+        "as_of_batch_ts",
+        "region",
+        (F.col("s_in") + F.col("s0")).alias("s"),
+        (F.col("c_in") + F.col("c0")).alias("c"),
     )
-    return run.select(
+    return total.select(
         "as_of_batch_ts", "region", F.when(F.col("c") > 0, F.col("s") / F.col("c")).alias("average_risk_score")
     )
 
