@@ -4,7 +4,7 @@ Each round is a join of edges with the current vertex values followed by a
 map-side combined aggregation, so a hub vertex (one address receiving a tenth
 of all rows) contributes one partial row per task; adaptive execution splits
 its skewed join partitions. Vertex values are cut from their lineage with a
-reliable ``checkpoint()`` into the session's shared checkpoint folder every
+checkpoint or a written table in the session's shared folder every
 round, so a lost executor recomputes at most one round.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import ensure_checkpoint_dir
+from strata.session import drop_work_table, ensure_checkpoint_dir, write_work_table
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -23,30 +23,48 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _pull_up(pairs: DataFrame) -> DataFrame:
+    """``high, low`` pairs of every vertex with the smallest member of its neighbourhood.
+
+    ``pairs`` are (hub, other) rows; each hub's smallest member ``m`` is found by a
+    map-side combined minimum, then every other member above ``m`` is tied to it.
+    """
+    least = pairs.groupBy("hub").agg(F.least(F.min("other"), F.col("hub")).alias("low"))
+    return pairs.join(least, "hub")
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component``: the smallest vertex id of each vertex's connected component.
 
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    smallest label among itself and its neighbours, then the label of its
-    label. Stops when no label changes.
+    Alternates two steps until the edge set stops changing. The first ties each
+    vertex's larger neighbours to its smallest neighbour, the second ties its
+    smaller neighbours to it; together they turn every component into a star
+    around its smallest vertex in a number of rounds that grows with the
+    logarithm of the component, also on long chains. There is no round limit.
+    Each round is a work table in the shared folder; the one before is deleted.
     """
     spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
-    adj = undirected(edges).cache()
-    labels = vertices.select(F.col("id"), F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offers = adj.join(labels, adj["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
-        best = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
-        hop = best.alias("a").join(best.alias("b"), F.col("a.label") == F.col("b.id"), "left")
-        jumped = hop.select(
-            F.col("a.id").alias("id"), F.least(F.col("a.label"), F.coalesce("b.label", "a.label")).alias("label")
-        ).checkpoint()
-        changed = jumped.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1)
-        labels = jumped
-        if not changed.collect():
+    one_way = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    links, path = write_work_table(one_way.where("high > low").distinct(), "components")
+    state = None
+    while True:
+        seen = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if seen == state or not seen[0]:
             break
-    adj.unpersist()
-    return labels.select("id", F.col("label").alias("component"))
+        state = seen
+        both = links.select(F.col("high").alias("hub"), F.col("low").alias("other")).unionByName(
+            links.select(F.col("low").alias("hub"), F.col("high").alias("other"))
+        )
+        up = _pull_up(both).where("other > hub").select(F.col("other").alias("high"), "low").distinct()
+        down = _pull_up(up.select(F.col("high").alias("hub"), F.col("low").alias("other")))
+        tied = down.select(F.explode(F.array("hub", "other")).alias("high"), "low").where("high > low").distinct()
+        last = path
+        links, path = write_work_table(tied, "components")
+        drop_work_table(spark, last)
+    return (
+        vertices.select("id").distinct().join(links, F.col("id") == F.col("high"), "left")
+        .select("id", F.coalesce("low", "id").alias("component"))
+    )
 
 
 def pagerank(
@@ -65,7 +83,7 @@ def pagerank(
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
     v = vertices.select("id").distinct().cache()
-    n = v.count()
+    n = max(v.count(), 1)
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     nodes = v.join(out.withColumnRenamed("src", "id"), "id", "left").select(
         "id", F.coalesce("out", F.lit(0)).alias("out")
@@ -87,8 +105,10 @@ def pagerank(
         stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")), dangling_rank).first()
         delta, dangling = stats[0], stats[1] or 0.0
         ranks = new.select("id", "out", "rank")
-        if delta is not None and delta < tol:
+        if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta:.2g} after {max_rounds} rounds")
     e.unpersist()
     v.unpersist()
     return ranks.select("id", "rank")

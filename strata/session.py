@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -48,3 +48,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's tables, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/strata-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def write_work_table(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` written once to the shared work folder and read back, with its path.
+
+    Cuts the lineage: later stages reread files that every executor sees, so a
+    lost executor costs its own tasks only.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def drop_work_table(spark: SparkSession, path: str) -> None:
+    """Delete a table that :func:`write_work_table` made in this run."""
+    root = f"{checkpoint_root(spark)}/strata-work/"
+    if not path.startswith(root):
+        raise ValueError(f"{path} is not a work table of this session")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

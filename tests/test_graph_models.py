@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import deque
 
 import numpy as np
@@ -97,3 +98,19 @@ def test_clusters_assign_every_sender(spark):
     out = models.behaviour_clusters(silver, k=4)
     assert out.count() == silver.select("sender").distinct().count()
     assert out.select("segment").distinct().count() == 4
+
+
+def test_components_of_a_long_randomly_numbered_path(spark):
+    ids = list(range(1000))
+    random.Random(1).shuffle(ids)
+    vertices = spark.createDataFrame([(i,) for i in ids], "id long")
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    got = connected_components(vertices, edges).collect()
+    assert len(got) == 1000 and {r["component"] for r in got} == {0}
+
+
+def test_pagerank_reports_that_it_has_not_converged(spark):
+    vertices = spark.createDataFrame([(i,) for i in range(4)], "id long")
+    edges = spark.createDataFrame([(0, 1), (1, 2), (2, 0), (2, 3)], "src long, dst long")
+    with pytest.raises(RuntimeError, match="still change"):
+        pagerank(vertices, edges, max_rounds=2)
