@@ -17,6 +17,11 @@ CHUNK_BYTES = 1 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+#: Each byte with A-Z lowered.
+LOWERED = np.arange(256, dtype=np.uint8)
+LOWERED[65:91] += 32
+#: ASCII other than letters and digits.
+NO_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
