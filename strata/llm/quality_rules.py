@@ -110,7 +110,10 @@ def judged(docs: DataFrame, share: float = HOST_SHARE, least: int = HOST_DOCUMEN
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, without their furniture lines."""
-    return judged(docs).where("_f.kept").select(*docs.columns)
+    # Beside a row number the verdict is a column to filter on; else the optimizer
+    # would copy all its expressions into the filter, several times each.
+    verdicts = judged(docs).withColumn("_row", F.monotonically_increasing_id())
+    return verdicts.where("_f.kept and _row >= 0").select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
