@@ -98,8 +98,10 @@ def known_phrases(found: DataFrame) -> DataFrame:
     index = found.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("total"), (F.min("phrase") != F.max("phrase")).alias("mixed")
     )
-    known = found.join(index.where("total > 1").select("anchor", "mixed"), "anchor")
-    known, path = write_work_table(known, "known-phrases")
+    # As a table of its own the index leaves the join free to split a very common anchor over tasks.
+    index, index_path = write_work_table(index.where("total > 1").select("anchor", "mixed"), "anchors")
+    known, path = write_work_table(found.join(index, "anchor"), "known-phrases")
+    drop_work_table(found.sparkSession, index_path)
     mixed = known.where("mixed")
     counts = mixed.groupBy("anchor", "phrase").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("one"))
     single = F.when(F.col("copies") == 1, 1).when(F.col("doc_id").eqNullSafe(F.col("one")), 2)
