@@ -72,10 +72,10 @@ def identifier(c: Column | str) -> Column:
     """Normalise a header entry into a column identifier.
 
     Surrounding whitespace removed, lower-cased, each space turned into '_',
-    then every character that is neither a word character nor whitespace
+    then every character that is neither a letter, a digit, '_' nor whitespace
     deleted. Accented letters and inner tabs survive.
     """
-    return F.regexp_replace(header_key(c), r"(?U)[^\w\s]", "")
+    return F.regexp_replace(header_key(c), r"(?U)[^\p{L}\p{Nd}_\s]", "")
 
 
 def is_csv_path(path: Column | str) -> Column:

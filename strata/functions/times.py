@@ -30,7 +30,7 @@ def coerce_timestamp(c: Column) -> Column:
     outside years 1-9999 give NULL.
     """
     t = strip(null_if_token(c))
-    n = F.when(t.rlike(DECIMAL_SYNTAX), t.try_cast(_EPOCH_DECIMAL))
+    n = F.when(t.rlike(DECIMAL_SYNTAX), F.regexp_replace(t, r"(\.\d{9})\d+$", "$1").try_cast(_EPOCH_DECIMAL))
     micros = F.when(
         n > F.lit(NANOS_THRESHOLD),
         F.floor(n / F.lit(1000)),
@@ -38,7 +38,8 @@ def coerce_timestamp(c: Column) -> Column:
     from_number = F.when(
         micros.between(_MIN_MICROS, _MAX_MICROS), F.timestamp_micros(micros.cast("long"))
     )
-    from_text = t.try_cast("timestamp")
+    dated = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}([T ]|$)"), t.try_cast("timestamp"))
+    from_text = F.when(F.unix_micros(dated).between(_MIN_MICROS, _MAX_MICROS), dated)
     return F.when(t.rlike(DECIMAL_SYNTAX), from_number).otherwise(from_text)
 
 

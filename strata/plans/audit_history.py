@@ -131,11 +131,8 @@ def rule_flags(rules: DataFrame) -> DataFrame:
 
 
 def gate_history(history: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per run: rules reported, critical rules failed and whether the gate blocked.
-
-    The rules table is configuration (a few rows), so it is broadcast.
-    """
-    r = distinct_reports(history).join(F.broadcast(rule_flags(rules)), RULE_KEY, "left")
+    """Per run: rules reported, critical rules failed and whether the gate blocked."""
+    r = distinct_reports(history).join(rule_flags(rules), RULE_KEY, "left")
     crit_fail = F.coalesce(F.col("critical"), F.lit(False)) & (F.col("status") == "FAIL")
     agg = r.groupBy("run_id").agg(
         F.min("tenant").alias("tenant"),
@@ -153,7 +150,7 @@ def audit_status_recheck(history: DataFrame, rules: DataFrame) -> DataFrame:
     Error percentages are compared in whole hundredths, so a stored value one
     hundredth off (a different rounding of a tie) is not flagged.
     """
-    r = distinct_reports(history).join(F.broadcast(rule_flags(rules)), RULE_KEY, "inner")
+    r = distinct_reports(history).join(rule_flags(rules), RULE_KEY, "inner")
     t, e = F.col("total_rows"), F.col("error_rows")
     expected = F.when(t > 0, rule_status(e, t, F.col("critical")))
     expected_hundredths = int_div(e * F.lit(20000) + t, t * F.lit(2))

@@ -62,3 +62,17 @@ def test_rule_constructors(spark):
     report, _ = audit(spark, {"t": df}, rules, RUN)
     errors = {r["rule"]: r["error_rows"] for r in report.collect()}
     assert errors == {"not_null": 1, "non_negative_and_not_null": 2, "valid_region": 3}
+
+
+def test_coerce_timestamp_refuses_what_is_no_date(spark):
+    from strata.functions.times import coerce_timestamp
+
+    given = ["+12024-01-01T00:00:00", "0000-01-01", "10:30", "1700000000.9999999996", "2024-01-02T03:04:05Z"]
+    rows = spark.createDataFrame([(t,) for t in given], "t string").select(F.unix_micros(coerce_timestamp("t"))).collect()
+    assert [r[0] for r in rows] == [None, None, None, 1700000000999999, 1704164645000000]
+
+
+def test_identifier_deletes_joining_punctuation(spark):
+    from strata.functions.text import identifier
+
+    assert spark.createDataFrame([("a‿b É_1",)], "h string").select(identifier("h")).first()[0] == "ab_é_1"
