@@ -10,9 +10,11 @@ Only marks, pending batch times and the audit report reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +30,13 @@ from strata.sinks.tables import (
     ensure_table,
     read_layer,
     replace_table,
+    table_exists,
     write_batches,
 )
 from strata.sources.landing import csv_uploads, list_csv_objects, raw_from_tables, read_csv_uploads
 
+logger = logging.getLogger(__name__)
+
 UPSTREAM = {"bronze": "raw", "silver": "bronze"}
 TRANSFORM: dict[str, Callable[[DataFrame], DataFrame]] = {
     "bronze": bronze_from_raw,
@@ -146,11 +151,11 @@ def freshness(spark: SparkSession, warehouse: Warehouse) -> tuple[dt.datetime |
 # ---------------------------------------------------------------- audit
 
 
-def audited_tables(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {
-        BRONZE_TABLE: read_layer(spark, warehouse, "bronze"),
-        SILVER_TABLE: read_layer(spark, warehouse, "silver"),
-    }
+def audited_tables(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame | None]:
+    """Bronze and silver by table name; None for one that does not exist."""
+    paths = {"bronze": warehouse.bronze, "silver": warehouse.silver}
+    found = {layer: read_layer(spark, warehouse, layer) if table_exists(spark, p) else None for layer, p in paths.items()}
+    return {BRONZE_TABLE: found["bronze"], SILVER_TABLE: found["silver"]}
 
 
 def audit_and_save(
@@ -160,21 +165,31 @@ def audit_and_save(
     run_ts: dt.datetime,
     history_path: str,
     raise_on_block: bool = True,
-) -> DataFrame:
-    """Audit, append the report to the history, then gate. Returns the report
-    with each rule's ``critical`` flag.
-
-    The report has one row per rule, so it is small; it is materialised once so
-    that the saved rows and the returned rows are the same rows.
+) -> tuple[DataFrame, list[str]]:
+    """Audit, append the report to the history, then gate.
+
+    Returns the report with each rule's ``critical`` flag, and the tables that
+    could not be audited. Each table is audited by itself: one that is missing or
+    fails, as under a rule for an unknown column, leaves the others' rows as they
+    are. The report has one row per rule, so it is small; it is materialised once
+    so that the saved rows and the returned rows are the same rows.
     """
-    report, missing = audit(spark, tables, rules, run_ts, with_critical=True)
-    rows = report.collect()
-    report = spark.createDataFrame(rows, report.schema) if rows else report.limit(0)
+    report, _ = audit(spark, {}, [], run_ts, with_critical=True)
+    rows, failed = [], []
+    for name in dict.fromkeys(r.table_name for r in rules):
+        try:
+            part, missing = audit(spark, tables, [r for r in rules if r.table_name == name], run_ts, with_critical=True)
+            rows += part.collect()
+            failed += missing
+        except PySparkException as error:
+            logger.warning("could not audit %s: %s", name, error)
+            failed.append(name)
+    report = spark.createDataFrame(rows, report.schema)
     if rows:
         append(report_only(report), history_path)
     if raise_on_block:
-        gate(report, missing)
-    return report
+        gate(report, failed)
+    return report, failed
 
 
 @dataclass
@@ -207,10 +222,8 @@ def incremental_run(
     bronze_batches = build_layer(spark, warehouse, "bronze")
     silver_batches = build_layer(spark, warehouse, "silver")
     tables = audited_tables(spark, warehouse)
-    report = audit_and_save(spark, tables, rules, run_ts, warehouse.audit_history, raise_on_block)
-    return RunResult(
-        raw_batches, bronze_batches, silver_batches, report, blocked(report, [])
-    )
+    report, failed = audit_and_save(spark, tables, rules, run_ts, warehouse.audit_history, raise_on_block)
+    return RunResult(raw_batches, bronze_batches, silver_batches, report, blocked(report, failed))
 
 
 # ---------------------------------------------------------------- gold and rebuilds

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from strata.schemas import BATCH_COLUMN, RAW_SCHEMA, REPORT_SCHEMA, TXN_SCHEMA
 
@@ -71,15 +70,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path`` read with its declared schema; empty when absent.
 
-    The schema is always given: a timestamp partition value with fractional
+    A table that is there but can't be read is an error, never an empty table. The schema is always given: a timestamp partition value with fractional
     seconds would otherwise be inferred back as a string.
     """
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.plans import build
 from strata.plans import runs as P
 from strata.plans.jobs import rules
-from strata.schemas import TXN_COLUMNS
+from strata.schemas import TXN_COLUMNS, TXN_SCHEMA
 from strata.session import use_utc, work_dir
-from strata.sinks.tables import Warehouse, read_layer
+from strata.sinks.tables import Warehouse, read_layer, read_or_empty
 from strata.streaming import layers as S
 
 
@@ -46,10 +46,10 @@ def _with_silver(spark: SparkSession, folder: str, name: str) -> Warehouse:
 
 
 def stream_region_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Region risk averages kept complete by a streaming aggregation over silver rows."""
+    """Region risk averages kept complete while silver batches stream in."""
     wh = _with_silver(spark, folder, "stream_region_risk")
     _run(S.start_region_risk(spark, wh, wh.path("_checkpoints", "region_risk")))
-    return spark.read.parquet(wh.gold("region_risk_average_live"))
+    return spark.read.schema("region string, average_risk_score double").parquet(wh.gold("region_risk_average_live"))
 
 
 def stream_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,15 +63,15 @@ def stream_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly event-time volume over streamed silver rows, with a 31-day watermark."""
+    """Hourly event-time volume over streamed silver batches; rows over 31 days late are counted apart too."""
     wh = _with_silver(spark, folder, "stream_hourly_volume")
     _run(S.start_hourly_volume(spark, wh, wh.path("_checkpoints", "hourly")))
-    return spark.read.schema(S.HOURLY_SCHEMA).parquet(wh.gold("hourly_volume"))
+    return S.hourly_volume(spark, wh)
 
 
 def stream_dedup_across_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows whose key was not already seen within 31 days of event time."""
+    """Silver rows whose transaction key no earlier batch holds."""
     wh = _with_silver(spark, folder, "stream_dedup")
     _run(S.start_dedup(spark, wh, wh.path("_checkpoints", "dedup")))
-    return spark.read.parquet(wh.path("silver", "transactions_unique")).select(*TXN_COLUMNS)
+    return read_or_empty(spark, wh.path("silver", "transactions_unique"), TXN_SCHEMA).select(*TXN_COLUMNS)
 

@@ -3,28 +3,32 @@
 Bronze and silver are driven by the batch ledger as a change feed: every ledger
 append is a new file naming finished raw batches, so each raw batch arrives
 whole and in order, and a micro-batch rebuilds exactly those batches with
-dynamic overwrite (a replay rewrites the same partitions). The silver-row
-streams read silver's parquet files as a file stream.
+dynamic overwrite (a replay rewrites the same partitions). The streams over
+silver work alike: what a batch adds is stored under its ``batch_ts``, and totals
+are taken from these parts, so no batch is counted twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.plans.layers import bronze_from_raw, silver_from_bronze
+from strata.plans.layers import bronze_from_raw, dedup_in_batch, silver_from_bronze
 from strata.plans.quality import Rule, batch_audit
-from strata.schemas import BATCH_COLUMN, BRONZE_TABLE, SILVER_TABLE, TXN_KEY, TXN_SCHEMA
+from strata.schemas import BATCH_COLUMN, BRONZE_TABLE, SILVER_TABLE, TXN_KEY
 from strata.session import use_utc
 from strata.sinks import ledger
 from strata.sinks.ledger import LEDGER_SCHEMA
 from strata.sinks.tables import Warehouse, read_layer, read_or_empty, replace_table, write_batches
 
+#: Uploads mostly bring transactions of the last month; older ones are late.
+LATE_AFTER = dt.timedelta(days=31)
+
 
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -68,31 +72,55 @@ def start_bronze_silver(
     return _trigger(writer, available_now).start()
 
 
-def silver_row_stream(spark: SparkSession, warehouse: Warehouse, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Silver rows as their files appear (``batch_ts`` from the partition folders)."""
-    reader = spark.readStream.schema(TXN_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(warehouse.silver)
+def start_on_silver(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    handle: Callable[[SparkSession, Sequence[dt.datetime]], None],
+    checkpoint: str,
+    available_now: bool,
+) -> StreamingQuery:
+    """Call ``handle`` with the batches that silver finishes, oldest first."""
+    stream = finished_batch_stream(spark, warehouse, "silver")
+    writer = stream.writeStream.foreachBatch(
+        lambda df, _e: handle(df.sparkSession, _batches(df))
+    ).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
 
 
-def region_risk_stream(silver_rows: DataFrame) -> DataFrame:
-    """Running mean risk per region (NULL region included) over streamed silver rows."""
-    return silver_rows.groupBy("region").agg(F.avg("risk_score").alias("average_risk_score"))
+REGION_PART_SCHEMA = T.StructType(
+    [
+        T.StructField("region", T.StringType()),
+        T.StructField("risk_sum", T.DoubleType()),
+        T.StructField("risk_rows", T.LongType()),
+        T.StructField(BATCH_COLUMN, T.TimestampType()),
+    ]
+)
+
+
+def update_region_risk(spark: SparkSession, warehouse: Warehouse, batches: Sequence[dt.datetime]) -> None:
+    """Store each batch's risk sums per region, then replace the result table batch by batch."""
+    if not batches:
+        return
+    use_utc(spark)
+    rows = read_layer(spark, warehouse, "silver").where(F.col(BATCH_COLUMN).isin(list(batches)))
+    parts = rows.groupBy(BATCH_COLUMN, "region").agg(
+        F.sum("risk_score").alias("risk_sum"), F.count("risk_score").alias("risk_rows")
+    )
+    path = warehouse.path("gold", "region_risk_by_batch")
+    write_batches(parts, path)
+    for i in range(len(batches)):
+        known = read_or_empty(spark, path, REGION_PART_SCHEMA)
+        if later := list(batches[i + 1 :]):
+            known = known.where(~F.col(BATCH_COLUMN).isin(later))
+        mean = F.try_divide(F.sum("risk_sum"), F.sum("risk_rows")).alias("average_risk_score")
+        replace_table(known.groupBy("region").agg(mean), warehouse.gold("region_risk_average_live"))
 
 
 def start_region_risk(
     spark: SparkSession, warehouse: Warehouse, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the result table ``gold/region_risk_average_live`` complete after every micro-batch."""
-    out = warehouse.gold("region_risk_average_live")
-    agg = region_risk_stream(silver_row_stream(spark, warehouse))
-    writer = (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, _e: replace_table(df, out))
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, available_now).start()
+    """Keep the result table ``gold/region_risk_average_live`` complete after every batch."""
+    return start_on_silver(spark, warehouse, lambda s, b: update_region_risk(s, warehouse, b), checkpoint, available_now)
 
 
 BATCH_REPORT_SCHEMA = T.StructType(
@@ -133,72 +161,91 @@ def start_quality_audit(
     spark: SparkSession, warehouse: Warehouse, rules: Sequence[Rule], checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Audit each batch when silver finishes it."""
-    stream = finished_batch_stream(spark, warehouse, "silver")
-    writer = stream.writeStream.foreachBatch(
-        lambda df, _e: audit_batches(df.sparkSession, warehouse, rules, _batches(df))
-    ).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return start_on_silver(spark, warehouse, lambda s, b: audit_batches(s, warehouse, rules, b), checkpoint, available_now)
 
 
-def hourly_volume_stream(silver_rows: DataFrame, delay: str = "31 days") -> DataFrame:
-    """Rows and amount per event-time hour; rows later than ``delay`` behind the newest seen are dropped."""
-    return (
-        silver_rows.withWatermark("txn_ts", delay)
-        .groupBy(F.window("txn_ts", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast("decimal(38,9)").alias("total_amount"))
-        .select(F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"), "txn_count", "total_amount")
-    )
-
-
-HOURLY_SCHEMA = T.StructType(
+HOUR_PART_SCHEMA = T.StructType(
     [
         T.StructField("hour_start", T.TimestampType()),
-        T.StructField("hour_end", T.TimestampType()),
         T.StructField("txn_count", T.LongType()),
+        T.StructField("late_count", T.LongType()),
         T.StructField("total_amount", T.DecimalType(38, 9)),
+        T.StructField(BATCH_COLUMN, T.TimestampType()),
     ]
 )
 
 
-def _merge_hours(spark: SparkSession, updates: DataFrame, path: str) -> None:
-    current = read_or_empty(spark, path, HOURLY_SCHEMA)
-    kept = current.join(updates.select("hour_start"), "hour_start", "left_anti")
-    merged = kept.unionByName(updates)
-    staged = path + ".next"
-    replace_table(merged, staged)
-    replace_table(spark.read.parquet(staged), path)
+def update_hourly_volume(
+    spark: SparkSession, warehouse: Warehouse, batches: Sequence[dt.datetime], delay: dt.timedelta = LATE_AFTER
+) -> None:
+    """Store each batch's rows and amount per event-time hour; a replayed batch replaces its own.
+
+    A row is late when its time lies more than ``delay`` before its batch's. Late
+    rows count in their hour like any other, and in ``late_count`` besides.
+    """
+    if not batches:
+        return
+    use_utc(spark)
+    rows = read_layer(spark, warehouse, "silver").where(F.col(BATCH_COLUMN).isin(list(batches)))
+    parts = rows.groupBy(BATCH_COLUMN, F.date_trunc("hour", "txn_ts").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.count_if(F.col("txn_ts") < F.col(BATCH_COLUMN) - F.lit(delay)).alias("late_count"),
+        F.sum("amount").cast("decimal(38,9)").alias("total_amount"),
+    )
+    write_batches(parts, warehouse.path("gold", "hourly_volume_by_batch"))
+
+
+def hourly_volume(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Rows, late rows and amount per hour over all batches the stream has taken."""
+    parts = read_or_empty(spark, warehouse.path("gold", "hourly_volume_by_batch"), HOUR_PART_SCHEMA)
+    return (
+        parts.groupBy("hour_start")
+        .agg(
+            F.sum("txn_count").alias("txn_count"),
+            F.sum("total_amount").cast("decimal(38,9)").alias("total_amount"),
+            F.sum("late_count").alias("late_count"),
+        )
+        .select("hour_start", (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"), "txn_count", "total_amount", "late_count")
+    )
 
 
 def start_hourly_volume(
-    spark: SparkSession, warehouse: Warehouse, checkpoint: str, delay: str = "31 days", available_now: bool = True
+    spark: SparkSession, warehouse: Warehouse, checkpoint: str, delay: dt.timedelta = LATE_AFTER, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain ``gold/hourly_volume``: updated hours are merged in after every micro-batch."""
-    out = warehouse.gold("hourly_volume")
-    agg = hourly_volume_stream(silver_row_stream(spark, warehouse), delay)
-    writer = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(lambda df, _e: _merge_hours(df.sparkSession, df, out))
-        .option("checkpointLocation", checkpoint)
+    """Keep the hourly counts that :func:`hourly_volume` adds up."""
+    return start_on_silver(
+        spark, warehouse, lambda s, b: update_hourly_volume(s, warehouse, b, delay), checkpoint, available_now
     )
-    return _trigger(writer, available_now).start()
 
 
-def dedup_stream(silver_rows: DataFrame, horizon: str = "31 days") -> DataFrame:
-    """Silver rows whose transaction key was not seen within ``horizon`` of event time."""
-    return silver_rows.withWatermark("txn_ts", horizon).dropDuplicatesWithinWatermark(TXN_KEY)
+def write_first_seen(spark: SparkSession, warehouse: Warehouse, batches: Sequence[dt.datetime]) -> None:
+    """Store the rows of ``batches`` whose transaction key no earlier batch holds.
+
+    Copies of a transaction share its event time, so earlier batches are searched
+    only within the event times of the new rows, a range that the files' statistics
+    narrow down; a very late row widens it. Silver alone decides, so the result does
+    not depend on how batches are grouped, and a replayed batch gives the same rows.
+    """
+    if not batches:
+        return
+    use_utc(spark)
+    silver = read_layer(spark, warehouse, "silver")
+    new = silver.where(F.col(BATCH_COLUMN).isin(list(batches)))
+    first, last = new.agg(F.unix_micros(F.min("txn_ts")), F.unix_micros(F.max("txn_ts"))).first()
+    if first is None:
+        return
+    near = F.col("txn_ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+    old = silver.where(near & (F.col(BATCH_COLUMN) < F.lit(max(batches)))).select(*TXN_KEY, BATCH_COLUMN)
+    seen = F.col(f"old.{BATCH_COLUMN}") < F.col(f"new.{BATCH_COLUMN}")
+    for c in TXN_KEY:
+        seen = seen & (F.col(f"old.{c}") == F.col(f"new.{c}"))
+    # Addresses that differed in case only are equal by now, so a batch can hold a key twice.
+    unique = dedup_in_batch(new).alias("new").join(old.alias("old"), seen, "left_anti")
+    write_batches(unique, warehouse.path("silver", "transactions_unique"))
 
 
 def start_dedup(
-    spark: SparkSession, warehouse: Warehouse, checkpoint: str, horizon: str = "31 days", available_now: bool = True
+    spark: SparkSession, warehouse: Warehouse, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append first-seen silver rows to ``silver/transactions_unique``."""
-    out = warehouse.path("silver", "transactions_unique")
-    rows = silver_row_stream(spark, warehouse, max_files_per_trigger=64)
-    writer = (
-        dedup_stream(rows, horizon)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, available_now).start()
+    """Append each batch's first-seen silver rows to ``silver/transactions_unique``."""
+    return start_on_silver(spark, warehouse, lambda s, b: write_first_seen(s, warehouse, b), checkpoint, available_now)

@@ -15,7 +15,7 @@ from strata.session import work_dir
 from strata.sinks import ledger
 from strata.sinks.tables import Warehouse, read_layer, read_report
 from strata.sources.landing import read_table
-from tests.conftest import SF, compare, duck, rows_of
+from tests.conftest import SF, SMALL, compare, duck, rows_of
 
 RUN = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -153,3 +153,19 @@ def test_gold_refresh_reports_sizes(spark):
     out = {r["table_name"]: r["row_count"] for r in jobs.gold_refresh(spark, SF).collect()}
     regions = duck(SF).sql(with_layers("SELECT count(DISTINCT coalesce(region, '<null>')) FROM silver")).fetchall()[0][0]
     assert out == {"region_risk_average": regions, "top_receiving_addresses_sales": 3}
+
+
+def test_a_table_that_fails_its_audit_leaves_the_others_saved(spark):
+    wh = _wh(spark, "bad_tables")
+    good = Rule("bronze.transactions", "amount", "not_null", "amount IS NULL AND false", None, True)
+    bad = Rule("silver.transactions", "nowhere", "not_null", "nowhere IS NULL", None, False)
+    jobs.silver_load_into(spark, SMALL, wh)
+    tables = P.audited_tables(spark, wh)
+    for silver in (tables["silver.transactions"], None):
+        with pytest.raises(AuditBlocked, match="silver.transactions"):
+            P.audit_and_save(spark, tables | {"silver.transactions": silver}, [bad, good], RUN, wh.audit_history)
+    assert [r["table_name"] for r in read_report(spark, wh).collect()] == ["bronze.transactions"] * 2
+
+
+def test_a_table_never_made_counts_as_missing(spark):
+    assert P.audited_tables(spark, _wh(spark, "no_tables")) == {"bronze.transactions": None, "silver.transactions": None}

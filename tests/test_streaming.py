@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from strata.plans import build, gold
 from strata.plans import runs as P
 from strata.plans.layers_sql import SILVER_SQL
 from strata.plans.quality import rules_from_table
-from strata.schemas import TXN_COLUMNS
+from strata.schemas import TXN_COLUMNS, TXN_SCHEMA
 from strata.session import work_dir
 from strata.sinks.tables import Warehouse, read_layer
 from strata.sources.landing import read_table
 from strata.streaming import jobs as J
 from strata.streaming import layers as S
-from tests.conftest import SF, compare
+from tests.conftest import SF, SMALL, compare, rows_of
 
 
 def _run(q):
@@ -65,3 +67,38 @@ def test_dedup_across_batches_keeps_one_per_key(spark):
     out = J.stream_dedup_across_batches(spark, SF)
     silver = build.silver(spark, SF)
     assert out.count() == silver.select("txn_ts", "sender", "receiver").distinct().count()
+
+
+def test_replayed_batches_change_no_stream_result(spark):
+    wh = J._with_silver(spark, SMALL, "replay")
+    silver = read_layer(spark, wh, "silver")
+    batches = sorted(r[0] for r in silver.select("batch_ts").distinct().collect())
+    path = wh.path("silver", "transactions_unique")
+
+    def results():
+        unique = spark.read.schema(TXN_SCHEMA).parquet(path).select("batch_ts", "txn_ts", "sender", "receiver")
+        return rows_of(S.hourly_volume(spark, wh).orderBy("hour_start").collect()), sorted(rows_of(unique.collect()))
+
+    def run(group):
+        S.update_hourly_volume(spark, wh, group)
+        S.write_first_seen(spark, wh, group)
+        S.update_region_risk(spark, wh, group)
+
+    run(batches)
+    whole = results()
+    assert sum(r[2] for r in whole[0]) == silver.count()
+    assert len(whole[1]) == silver.select("txn_ts", "sender", "receiver").distinct().count()
+    run(batches[:1])
+    run(batches[-2:])
+    assert results() == whole
+    live = spark.read.parquet(wh.gold("region_risk_average_live"))
+    compare(live.select("region", "average_risk_score"), gold.REGION_RISK_AVERAGE_SQL, SMALL)
+
+
+def test_late_rows_stay_in_their_hour(spark):
+    wh = J._with_silver(spark, SMALL, "late")
+    batches = [r[0] for r in read_layer(spark, wh, "silver").select("batch_ts").distinct().collect()]
+    S.update_hourly_volume(spark, wh, batches, dt.timedelta(0))
+    total = S.hourly_volume(spark, wh).agg(F.sum("txn_count"), F.sum("late_count")).first()
+    silver = read_layer(spark, wh, "silver")
+    assert tuple(total) == (silver.count(), silver.where("txn_ts < batch_ts").count())
