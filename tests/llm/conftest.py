@@ -26,8 +26,8 @@ def texts():
 @pytest.fixture(scope="session")
 def docs(spark, texts):
     """The texts with columns whose names are easily taken for an operator's own."""
-    rows = [(i, t, f"s{i % 2}" if i % 5 else None, i, "x", 1.0) for i, t in enumerate(texts)]
-    return spark.createDataFrame(rows, "doc_id long, text string, source string, start long, anchor string, score double").repartition(3)
+    rows = [(i, t, f"s{i % 2}" if i % 5 else None, i, "x", 1.0, "k", [i]) for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, "doc_id long, text string, source string, start long, anchor string, score double, key string, items array<int>").repartition(3)
 
 
 @pytest.fixture(scope="session")

@@ -74,7 +74,8 @@ def test_ball_hashing_finds_every_link(spark, distance):
     assert group == near
 
 
-def test_benchmark_overlap(spark, docs, texts):
+@pytest.mark.parametrize("most_broadcast", [decontamination.MAX_BROADCAST_WINDOWS, 0], ids=["broadcast", "shuffled"])
+def test_benchmark_overlap(spark, docs, texts, most_broadcast):
     # Made-up benchmark items: long, short, empty, null, repeated, and one without an id.
     long_one = " ".join(plain_words(texts[20])[:30])
     items = [(1, long_one.upper()), (2, "w1 w2"), (3, ""), (4, None), (5, long_one), (5, long_one), (None, "one"), (6, texts[-1][900:1400])]
@@ -83,7 +84,7 @@ def test_benchmark_overlap(spark, docs, texts):
         w = plain_words(text)
         for i in range(max(1, len(w) - 12) if w else 0):
             grams.setdefault(tuple(w[i : i + 13]), set()).update({str(item)} if item is not None else set())
-    got = by_id(decontamination.marked(docs, spark.createDataFrame(items, "item_id long, text string")))
+    got = by_id(decontamination.marked(docs, spark.createDataFrame(items, "item_id long, text string"), most_broadcast=most_broadcast))
     for i, text in enumerate(texts):
         w, hit, found = plain_words(text), set(), set()
         for n in {len(g) for g in grams}:
