@@ -64,24 +64,26 @@ def silver_load(spark: SparkSession, folder: str) -> DataFrame:
 def region_risk_average(spark: SparkSession, folder: str) -> DataFrame:
     """Gold 1 written as a table and read back."""
     from strata.plans import gold
-    from strata.sinks.tables import replace_table
+    from strata.sinks.snapshots import read_snapshot, replace_snapshot
 
     use_utc(spark)
     wh = warehouse_for(spark, "region_risk_average")
-    replace_table(gold.region_risk_average(build.silver(spark, folder)), wh.gold("region_risk_average"))
-    return spark.read.parquet(wh.gold("region_risk_average"))
+    average = gold.region_risk_average(build.silver(spark, folder))
+    replace_snapshot(average, wh.gold("region_risk_average"))
+    return read_snapshot(spark, wh.gold("region_risk_average"), average.schema)
 
 
 def top_receiving_addresses_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Gold 2 written as a table and read back."""
     from strata.plans import gold
-    from strata.sinks.tables import replace_table
+    from strata.sinks.snapshots import read_snapshot, replace_snapshot
 
     use_utc(spark)
     wh = warehouse_for(spark, "top_receiving_addresses_sales")
     path = wh.gold("top_receiving_addresses_sales")
-    replace_table(gold.top_receiving_addresses_sales(build.silver(spark, folder)), path)
-    return spark.read.parquet(path)
+    top = gold.top_receiving_addresses_sales(build.silver(spark, folder))
+    replace_snapshot(top, path)
+    return read_snapshot(spark, path, top.schema)
 
 
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:

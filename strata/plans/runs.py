@@ -24,6 +24,7 @@ from strata.plans.quality import Rule, audit, blocked, gate, report_only
 from strata.schemas import BATCH_COLUMN, BRONZE_TABLE, RAW_SCHEMA, REPORT_SCHEMA, SILVER_TABLE, TXN_SCHEMA
 from strata.session import use_utc
 from strata.sinks import ledger
+from strata.sinks.snapshots import read_snapshot, replace_snapshot
 from strata.sinks.tables import (
     Warehouse,
     append,
@@ -236,17 +237,13 @@ def gold_refresh(spark: SparkSession, silver: DataFrame, warehouse: Warehouse) -
     that same read. Independent of the audit verdict.
     """
     use_utc(spark)
-    region = gold.region_risk_average(silver)
-    top = gold.top_receiving_addresses_sales(silver)
-    replace_table(region, warehouse.gold("region_risk_average"))
-    replace_table(top, warehouse.gold("top_receiving_addresses_sales"))
-    written = [
-        ("region_risk_average", spark.read.parquet(warehouse.gold("region_risk_average")).count()),
-        (
-            "top_receiving_addresses_sales",
-            spark.read.parquet(warehouse.gold("top_receiving_addresses_sales")).count(),
-        ),
-    ]
+    tables = {
+        "region_risk_average": gold.region_risk_average(silver),
+        "top_receiving_addresses_sales": gold.top_receiving_addresses_sales(silver),
+    }
+    for name, table in tables.items():
+        replace_snapshot(table, warehouse.gold(name))
+    written = [(name, read_snapshot(spark, warehouse.gold(name), table.schema).count()) for name, table in tables.items()]
     return spark.createDataFrame(written, "table_name string, row_count long")
 
 

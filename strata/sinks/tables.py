@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.schemas import BATCH_COLUMN, RAW_SCHEMA, REPORT_SCHEMA, TXN_SCHEMA
@@ -94,9 +95,14 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
 
 
 def write_batches(df: DataFrame, path: str, partition: str = BATCH_COLUMN) -> None:
-    """Write ``df`` into the table at ``path``, replacing only the batches it contains."""
+    """Write ``df`` into the table at ``path``, replacing only the batches it contains.
+
+    Rows are first gathered by batch, large batches split over tasks, so the number
+    of files grows with the data and not with tasks times batches.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", F.col(partition))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)

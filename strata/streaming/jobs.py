@@ -14,6 +14,7 @@ from strata.plans import runs as P
 from strata.plans.jobs import rules
 from strata.schemas import TXN_COLUMNS, TXN_SCHEMA
 from strata.session import use_utc, work_dir
+from strata.sinks.snapshots import read_snapshot
 from strata.sinks.tables import Warehouse, read_layer, read_or_empty
 from strata.streaming import layers as S
 
@@ -49,7 +50,7 @@ def stream_region_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Region risk averages kept complete while silver batches stream in."""
     wh = _with_silver(spark, folder, "stream_region_risk")
     _run(S.start_region_risk(spark, wh, wh.path("_checkpoints", "region_risk")))
-    return spark.read.schema("region string, average_risk_score double").parquet(wh.gold("region_risk_average_live"))
+    return read_snapshot(spark, wh.gold("region_risk_average_live"), "region string, average_risk_score double")
 
 
 def stream_quality_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,8 @@ from strata.schemas import BATCH_COLUMN, BRONZE_TABLE, SILVER_TABLE, TXN_KEY
 from strata.session import use_utc
 from strata.sinks import ledger
 from strata.sinks.ledger import LEDGER_SCHEMA
-from strata.sinks.tables import Warehouse, read_layer, read_or_empty, replace_table, write_batches
+from strata.sinks.snapshots import replace_snapshot
+from strata.sinks.tables import Warehouse, read_layer, read_or_empty, write_batches
 
 #: Uploads mostly bring transactions of the last month; older ones are late.
 LATE_AFTER = dt.timedelta(days=31)
@@ -113,7 +114,7 @@ def update_region_risk(spark: SparkSession, warehouse: Warehouse, batches: Seque
         if later := list(batches[i + 1 :]):
             known = known.where(~F.col(BATCH_COLUMN).isin(later))
         mean = F.try_divide(F.sum("risk_sum"), F.sum("risk_rows")).alias("average_risk_score")
-        replace_table(known.groupBy("region").agg(mean), warehouse.gold("region_risk_average_live"))
+        replace_snapshot(known.groupBy("region").agg(mean), warehouse.gold("region_risk_average_live"))
 
 
 def start_region_risk(

@@ -12,6 +12,7 @@ from strata.plans.layers_sql import SILVER_SQL
 from strata.plans.quality import rules_from_table
 from strata.schemas import TXN_COLUMNS, TXN_SCHEMA
 from strata.session import work_dir
+from strata.sinks.snapshots import read_snapshot
 from strata.sinks.tables import Warehouse, read_layer
 from strata.sources.landing import read_table
 from strata.streaming import jobs as J
@@ -91,7 +92,7 @@ def test_replayed_batches_change_no_stream_result(spark):
     run(batches[:1])
     run(batches[-2:])
     assert results() == whole
-    live = spark.read.parquet(wh.gold("region_risk_average_live"))
+    live = read_snapshot(spark, wh.gold("region_risk_average_live"), "region string, average_risk_score double")
     compare(live.select("region", "average_risk_score"), gold.REGION_RISK_AVERAGE_SQL, SMALL)
 
 
