@@ -17,8 +17,7 @@ SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PCT = 50
-#: A line is furniture when over this share of a host's distinct documents hold it, and at least so many.
-HOST_SHARE = 0.1
+#: A line is furniture when so many distinct documents of one host hold it, however many the host has.
 HOST_DOCUMENTS = 20
 #: Documents must keep this share of their words when furniture lines go.
 MIN_LEFT_PCT = 30
@@ -68,24 +67,32 @@ def with_features(docs: DataFrame) -> DataFrame:
     )
 
 
-def furniture(docs: DataFrame, share: float = HOST_SHARE, least: int = HOST_DOCUMENTS) -> DataFrame:
-    """``_host, _furniture``: keys of the lines above the limit for each host that has any.
+def host_lines(docs: DataFrame) -> DataFrame:
+    """``_host, _doc, line``: keys of the lines in each document, whose own key is a hash of its text."""
+    texts = docs.where("text is not null").select(F.col("source").alias("_host"), F.xxhash64("text").alias("_doc"), "text")
+    lines = texts.select("_host", "_doc", F.explode(F.array_distinct(line_keys(F.col("text")))).alias("line"))
+    return lines.where(F.col("line") != F.xxhash64(F.lit("")))
+
+
+def furniture(docs: DataFrame, least: int = HOST_DOCUMENTS) -> DataFrame:
+    """``_host, line``: keys of the lines that at least ``least`` distinct documents of a host hold.
 
     Exact copies of a document count once, or each widely copied document would
-    turn into furniture. A host's list holds at most ``1 / share`` times the mean
-    number of lines in its documents, however many documents it has.
+    turn into furniture.
     """
-    texts = docs.where("text is not null").select(F.col("source").alias("_host"), F.xxhash64("text").alias("doc"), "text")
-    sizes = texts.groupBy("_host").agg(F.count_distinct("doc").alias("documents"))
-    lines = texts.select("_host", "doc", F.explode(F.array_distinct(line_keys(F.col("text")))).alias("line"))
-    lines = lines.where(F.col("line") != F.xxhash64(F.lit("")))
-    held = lines.groupBy("_host", "line").agg(F.count_distinct("doc").alias("n")).where(F.col("n") >= least)
-    over = held.alias("h").join(sizes.alias("s"), F.col("h._host").eqNullSafe(F.col("s._host")))
-    over = over.where(F.col("n") > share * F.col("documents")).select("h._host", "line")
-    return over.groupBy("_host").agg(F.collect_set("line").alias("_furniture"))
+    held = host_lines(docs).groupBy("_host", "line").agg(F.count_distinct("_doc").alias("n"))
+    return held.where(F.col("n") >= least).select("_host", "line")
+
+
+def furniture_held(docs: DataFrame, least: int = HOST_DOCUMENTS) -> DataFrame:
+    """``_host, _doc, _furniture``: the furniture lines of each document that has any, so no list outgrows its document."""
+    found, _ = write_work_table(furniture(docs, least), "furniture")
+    a, b = host_lines(docs).alias("a"), found.alias("b")
+    held = a.join(b, F.col("a._host").eqNullSafe(F.col("b._host")) & (F.col("a.line") == F.col("b.line")))
+    return held.groupBy("a._host", "a._doc").agg(F.collect_set("a.line").alias("_furniture"))
 
 
-def judged(docs: DataFrame, share: float = HOST_SHARE, least: int = HOST_DOCUMENTS) -> DataFrame:
+def judged(docs: DataFrame, least: int = HOST_DOCUMENTS) -> DataFrame:
     """``docs`` with furniture lines removed from ``text`` and a struct ``_f`` added.
 
     ``_f`` holds the counts of :func:`with_features` for the text as it was,
@@ -94,14 +101,17 @@ def judged(docs: DataFrame, share: float = HOST_SHARE, least: int = HOST_DOCUMEN
     have no words and are not kept. A null source is a host of its own. Needs
     ``text`` and ``source``; other columns pass through, and so do repeated rows.
     """
-    found, _ = write_work_table(furniture(docs, share, least), "furniture")
-    host = F.col("source").eqNullSafe(F.col("_host"))
-    keyed = F.arrays_zip(F.split("text", "\n").alias("line"), line_keys(F.col("text")).alias("key"))
-    lines = F.transform(F.filter(keyed, lambda x: ~F.array_contains("_furniture", x["key"])), lambda x: x["line"])
-    holds = F.arrays_overlap("_furniture", line_keys(F.col("text")))
-    counted = with_features(docs).join(found, host, "left").withColumn("_cut", F.coalesce(holds, F.lit(False)))
-    counted = counted.withColumn("text", F.when(F.col("_cut"), F.array_join(lines, "\n")).otherwise(F.col("text")))
-    left = F.when(F.col("_cut"), F.size(words_of(F.col("text")))).otherwise(F.col("_f.n_words"))
+    # Keys and word counts of the lines are taken before the join, so that it moves texts only where they are asked for.
+    sizes = F.transform(F.split("text", "\n"), lambda line: F.size(words_of(line)))
+    counted = with_features(docs).withColumns({"_key": F.xxhash64("text"), "_keys": line_keys(F.col("text")), "_sizes": sizes})
+    same = F.col("source").eqNullSafe(F.col("_host")) & (F.col("_key") == F.col("_doc"))
+    counted = counted.join(furniture_held(docs, least), same, "left")
+    stays = lambda x: ~F.array_contains("_furniture", x["_keys"])
+    lines = F.transform(F.filter(F.arrays_zip(F.split("text", "\n").alias("line"), "_keys"), stays), lambda x: x["line"])
+    left = F.aggregate(F.filter(F.arrays_zip("_sizes", "_keys"), stays), F.lit(0), lambda n, x: n + x["_sizes"])
+    cut = F.col("_furniture").isNotNull()
+    counted = counted.withColumn("text", F.when(cut, F.array_join(lines, "\n")).otherwise(F.col("text")))
+    left = F.when(cut, left).otherwise(F.col("_f.n_words"))
     failed = (F.col("_f.n_words") < MIN_WORDS) | (100 * F.col("_f.n_repeat_words") > MAX_REPEATED_PCT * F.col("_f.n_words"))
     counted = counted.withColumn("_f", F.col("_f").withField("n_left", left.cast("long")).withField("base_failed", failed))
     depleted = 100 * F.col("_f.n_left") < MIN_LEFT_PCT * F.col("_f.n_words")

@@ -124,6 +124,16 @@ def test_lines_on_most_pages_of_a_host_are_removed(spark):
     assert 99 not in left and len(left) == 31
 
 
+def test_furniture_limit_does_not_grow_with_the_host(spark):
+    body = lambda i: " ".join(f"v{i}x{j}" for j in range(60))
+    rows = [(i, f"{body(i)}\nRead more\n\nread  more" if i < 20 else f"{body(i)}\nrare" if i < 39 else body(i), None) for i in range(400)]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, source string")
+    got = quality_rules.judged(docs).collect()
+    assert len(got) == 401 and {r["_f"]["n_left"] for r in got if r["doc_id"] < 20} == {60}
+    left = by_id(quality_rules.good_documents(docs))
+    assert all(left[i]["text"] == (f"{body(i)}\n" if i < 20 else rows[i][1]) for i in range(400))
+
+
 def test_shards_are_even_and_gapless(docs, texts):
     rows = sharding.sharded(docs, shards=3).collect()
     sizes = [sum(r["_size"] for r in rows if r["_shard"] == s) for s in range(3)]
