@@ -108,10 +108,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """``docs`` with one document left of each group: the one with the smallest id."""
-    found = near_duplicates(docs, shingle, max_distance)
-    extra = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti")
+    """``docs`` with one row left of each group: the one with the smallest id, or the first of equals.
+
+    Ids may repeat or be null; a row without an id stays only where its whole group has none.
+    """
+    # Row numbers are stored, as a second reading of the same rows could number them otherwise.
+    numbered, _ = write_work_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    found = near_duplicates(numbered.select(place.alias("doc_id"), "text"), shingle, max_distance)
+    extra = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id._row")
+    return numbered.join(extra, "_row", "left_anti").select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

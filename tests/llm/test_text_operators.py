@@ -58,6 +58,15 @@ def test_simhash_groups(docs, texts):
     assert simhash.one_per_group(docs).count() == len(set(group))
 
 
+def test_one_copy_stays_when_ids_repeat_or_are_null(spark):
+    text = lambda k: " ".join(f"{k}{j}" for j in range(80))
+    rows = [(1, text("a")), (1, text("a")), (None, text("b")), (None, text("b")), (None, text("c")), (7, text("c")), (1, text("d"))]
+    left = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    expected = sorted([(1, text("a")), (None, text("b")), (7, text("c")), (1, text("d"))], key=str)
+    assert sorted(map(tuple, left.collect()), key=str) == expected
+    assert sorted(map(tuple, substring_dedup.without_repeats(left).collect()), key=str) == expected
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 def test_ball_hashing_finds_every_link(spark, distance):
     prints = [0, 1, 3, 7, 1 << 63, (1 << 62) + 1, 0b111000, 0b110001]
