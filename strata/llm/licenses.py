@@ -1,11 +1,11 @@
 """License notices in documents, by exact set-similarity join with templates.
 
-A text block matches a template when it holds at least ``CONTAINMENT`` of the
-template's distinct words. Words are put in order of their frequency in the whole
-corpus, rarest first. A matching block must then hold one of the first few words
-of the template (prefix filter), have enough words (length filter), and enough
-words left after the first shared one (positional filter); only blocks that pass
-are compared in full, so no match is lost. Named phrases are looked for besides.
+A stretch of text matches a template when it holds at least ``CONTAINMENT`` of the
+template's distinct words. Stretches are all runs of ``STRETCH_WORDS`` words, across
+line breaks, as notices are often wrapped. Words are put in order of their frequency
+in the whole corpus, rarest first. A matching stretch must then hold one of the first
+few words of the template (prefix filter); only stretches around those are counted in
+full, so no match is lost. Named phrases are looked for besides.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ TEMPLATES = [
     ("all-rights-reserved", "all rights reserved"),
 ]
 CONTAINMENT = 0.9
-#: Lines are blocks; longer ones are cut so, at two offsets, so that a notice of half the length is whole in one.
-BLOCK_WORDS = 64
+#: Room for a notice with words put in, or with comment marks at each line.
+STRETCH_WORDS = 64
 
 
 @dataclass
@@ -54,14 +54,6 @@ class Template:
     def prefix(self) -> list[int]:
         return self.words[: len(self.words) - self.needed + 1]
 
-    def containment(self, block: set[int], n_words: int) -> float:
-        """The share of the template in ``block``, or 0 as soon as it can't be enough."""
-        first = next((i for i, w in enumerate(self.words) if w in block), len(self.words))
-        if n_words < self.needed or len(self.words) - first < self.needed:
-            return 0.0
-        shared = len(block.intersection(self.words))
-        return shared / len(self.words) if shared >= self.needed else 0.0
-
 
 def vocabulary() -> tuple[list[str], np.ndarray, np.ndarray]:
     """The words of all templates and phrases, their sorted hashes, and the word number of each hash."""
@@ -118,22 +110,25 @@ def phrase_places(number: np.ndarray, text: np.ndarray) -> Iterator[tuple[str, n
 
 
 def matches(words: Words, number: np.ndarray, text: np.ndarray, templates: list[Template]) -> Iterator[tuple[int, str, float]]:
-    """``text number, label, containment`` of every block that matches a template."""
-    breaks = np.cumsum(words.data == 10)[words.starts] if len(words.starts) else np.zeros(0, np.int64)
-    new = np.ones(len(number), bool)
-    new[1:] = (np.diff(breaks) != 0) | (np.diff(text) != 0)
-    begins = np.flatnonzero(new)
-    place = np.arange(len(number)) - np.repeat(begins, np.diff(np.append(begins, len(number))))
-    for shift in (0, BLOCK_WORDS // 2):
-        cut = new | ((place + shift) % BLOCK_WORDS == 0)
-        edges = np.append(np.flatnonzero(cut), len(number))
-        block = np.cumsum(cut) - 1
-        for template in templates:
-            for i in np.unique(block[np.isin(number, template.prefix)]):
-                at, to = edges[i], edges[i + 1]
-                share = template.containment(set(number[at:to].tolist()), to - at)
-                if share:
-                    yield int(text[at]), template.label, share
+    """``text number, label, containment`` of every text with a stretch that matches a template, by its best stretch."""
+    known = np.flatnonzero(number >= 0)
+    for template in templates:
+        rare = known[np.isin(number[known], template.prefix)]
+        if not len(rare):
+            continue
+        hits = known[np.isin(number[known], template.words)]
+        near = np.searchsorted(rare, hits + STRETCH_WORDS) > np.searchsorted(rare, hits - STRETCH_WORDS, "right")
+        hits = hits[near]
+        # A word is in the stretch that ends at a hit if it was last seen after the stretch began.
+        begin = np.maximum(hits - STRETCH_WORDS + 1, words.first[text[hits]])
+        held = np.zeros(len(hits), np.int64)
+        for word in template.words:
+            held += np.maximum.accumulate(np.where(number[hits] == word, hits, -1)) >= begin
+        enough = held >= template.needed
+        found, at = np.unique(text[hits[enough]], return_index=True)
+        if len(found):
+            for i, n in zip(found.tolist(), np.maximum.reduceat(held[enough], at).tolist()):
+                yield i, template.label, n / len(template.words)
 
 
 def notices(docs: DataFrame) -> DataFrame:

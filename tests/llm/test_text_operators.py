@@ -169,6 +169,19 @@ def test_license_phrases_and_templates(spark):
     assert got[4][4:6] == ("", "mit")
 
 
+def test_wrapped_license_notices(spark):
+    bsd = """/*
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ */"""
+    mit = """# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files"""
+    far = "redistribution and use in source and binary forms " + "word\n" * 64 + "with or without modification are permitted"
+    rows = [(0, bsd), (1, "word " * 50 + mit), (2, far), (3, "all rights"), (4, "reserved")]
+    got = {r["doc_id"]: r["labels"] for r in licenses.notices(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
+    assert got == {0: "bsd", 1: "mit", 2: "", 3: "", 4: ""}
+
+
 def test_empty_tables(spark, no_docs):
     nothing = spark.createDataFrame([], "item_id long, text string")
     for result in (
