@@ -26,15 +26,19 @@ def vocabulary(path: str | None = None) -> bytes:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(ranks: bytes) -> Callable[[str | None], np.ndarray]:
-    """A function from a text to its ids. The end-of-text mark, where a text spells it out, is its one id."""
+def encoder(ranks: bytes, marks: bool = True) -> Callable[[str | None], np.ndarray]:
+    """A function from a text to its ids.
+
+    The end-of-text mark, where a text spells it out, is its one id; without
+    ``marks`` it is ordinary text, so that the id can separate documents.
+    """
     known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     encoding = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=known, special_tokens={END_OF_TEXT: len(known)})
 
     def encode(text: str | None) -> np.ndarray:
         if not text:
             return np.zeros(0, "<u4")
-        if END_OF_TEXT in text:
+        if marks and END_OF_TEXT in text:
             return np.array(encoding.encode(text, allowed_special="all"), "<u4")
         return np.array(encoding.encode_ordinary(text), "<u4")
 
