@@ -35,6 +35,8 @@ ASIDE_NAMES = set(
     "header menu nav navbar navigation newsletter notice notices popup promo promoted related replies respond search share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Of these names, parts that may well be longer than the article.
+TALK_NAMES = set("comment comments disqus replies respond".split())
 #: A smaller container wins over a larger one when it holds this share of its text.
 MOST = 0.8
 HOST = r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
@@ -48,18 +50,30 @@ def label(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(set(classes))])
 
 
-def is_aside(tag: str, attributes: str) -> bool:
-    if tag in ASIDE_TAGS:
-        return True
-    if tag in ("html", "body") or "=" not in attributes:
-        return False
-    return any(ASIDE_NAMES & set(re.split(r"[^a-z]+", value.lower())) for value in NAMES.findall(attributes))
+def aside_names(tag: str, attributes: str) -> set[str]:
+    """The words in an element's names that speak against it."""
+    if tag in ("html", "body", "main") or "=" not in attributes:
+        return set()
+    return ASIDE_NAMES & {w for value in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
+
+
+def running(text: str, linked: int) -> int:
+    """Characters of running text, which lists of links have none of."""
+    return max(0, len(text) - 2 * linked)
 
 
 def blocks(html: str) -> list[Block]:
-    """Text blocks in page order: the paths of the containers around each, its text, and characters in links."""
+    """Text blocks in page order: the paths of the containers around each, its text, and characters in links.
+
+    Elements named like an aside are left out, unless they are wrappers: those hold the
+    page's first article or main element, or most of its running text. Comments
+    are often longer than the article, so they must hold all of it.
+    """
     result: list[Block] = []
-    open_tags: list[tuple[str, bool, str]] = []  # tag, aside, path if a container
+    open_tags: list[tuple[str, bool, str, int]] = []  # tag, aside, path if a container, number if named like an aside
+    named: list[set[str]] = [set()]  # the names of each such element, from 1
+    inside: list[list[int]] = []  # for each block, the numbers of those around it
+    wrappers: set[int] | None = None
     parts: list[str] = []
     linked = 0
 
@@ -67,14 +81,15 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            result.append((tuple(path for _, _, path in open_tags if path), text, linked))
+            result.append((tuple(path for _, _, path, _ in open_tags if path), text, linked))
+            inside.append([number for *_, number in open_tags if number])
         parts.clear()
         linked = 0
 
     def close(tag: str, beyond: set[str]) -> None:
         for depth in range(len(open_tags) - 1, -1, -1):
             if open_tags[depth][0] == tag:
-                if tag in BLOCKS:
+                if tag in BLOCKS or any(number for *_, number in open_tags[depth:]):
                     finish()
                 del open_tags[depth:]
                 return
@@ -85,10 +100,10 @@ def blocks(html: str) -> list[Block]:
     while at <= len(html):
         found = MARKUP.search(html, at)
         text = html[at : found.start()] if found else html[at:]
-        if text and not any(aside for _, aside, _ in open_tags):
+        if text and not any(aside for _, aside, _, _ in open_tags):
             text = unescape(text)
             parts.append(text)
-            linked += len(text) * any(tag == "a" for tag, _, _ in open_tags)
+            linked += len(text) * any(tag == "a" for tag, *_ in open_tags)
         if not found:
             break
         at = found.end()
@@ -112,11 +127,23 @@ def blocks(html: str) -> list[Block]:
                 end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
                 at = end.end() if end else len(html)
                 continue
-            above = next((path for _, _, path in reversed(open_tags) if path), "")
+            above = next((path for _, _, path, _ in reversed(open_tags) if path), "")
             path = f"{above}>{label(tag, found[3])}" if tag in CONTAINERS else ""
-            open_tags.append((tag, is_aside(tag, found[3]), path))
+            names = aside_names(tag, found[3])
+            if names:
+                # Inline elements end no block, so one named like an aside is set apart here.
+                finish()
+                named.append(names)
+            open_tags.append((tag, tag in ASIDE_TAGS, path, len(named) - 1 if names else 0))
+            if wrappers is None and tag in ("article", "main") and not names & TALK_NAMES and not any(aside for _, aside, _, _ in open_tags):
+                wrappers = {number for *_, number in open_tags}
     finish()
-    return result
+    held: dict[int, int] = defaultdict(int)
+    for (_, text, linked), numbers in zip(result, inside):
+        for number in (0, *numbers):
+            held[number] += running(text, linked)
+    kept = {n for n, size in held.items() if size == held[0] or 2 * size > held[0] and not named[n] & TALK_NAMES} | (wrappers or set())
+    return [block for block, numbers in zip(result, inside) if kept.issuperset(numbers)]
 
 
 def best_container(found: list[Block]) -> str | None:

@@ -67,6 +67,13 @@ def test_main_text_of_pages(spark):
     assert html_text.extracted(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+@pytest.mark.parametrize("wrapper, tag", [("content-sidebar-wrap", "div"), ("site has-sidebar", "main"), ("has-comments", "article")])
+def test_wrappers_named_like_an_aside_stay(wrapper, tag):
+    article = f"<{tag}><p>The article itself.</p></{tag}>"
+    page = f'<div class="{wrapper}">{article}<div class="sidebar">Aside</div></div><div class=related><{tag}>More</{tag}></div>'
+    assert html_text.main_text(page, None) == "The article itself."
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up words stand in for insults.
     rng = random.Random(2)
