@@ -1,8 +1,8 @@
 """The main text of web pages, by the container that a host's pages agree on.
 
-Each page names the container that holds most of its running text, as a path of
-tags and classes without numbers. The pages of a host vote, and the text is then
-taken from the winning path; a page without it keeps its own choice.
+Each page names the innermost container that holds all its running text, as a path
+of tags and classes without numbers. The pages of a host vote, and the text is then
+taken from the winning path; a page where that would lose text keeps its own choice.
 """
 
 from __future__ import annotations
@@ -37,8 +37,6 @@ ASIDE_NAMES = set(
 )
 #: Of these names, parts that may well be longer than the article.
 TALK_NAMES = set("comment comments disqus replies respond".split())
-#: A smaller container wins over a larger one when it holds this share of its text.
-MOST = 0.8
 HOST = r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 Block = tuple[tuple[str, ...], str, int]
 
@@ -146,24 +144,30 @@ def blocks(html: str) -> list[Block]:
     return [block for block, numbers in zip(result, inside) if kept.issuperset(numbers)]
 
 
-def best_container(found: list[Block]) -> str | None:
-    """The path of the innermost container with most of the page's text outside links."""
+def whole_containers(found: list[Block]) -> list[str]:
+    """The paths of containers that hold all of the page's text but links, innermost last."""
     held: dict[str, int] = defaultdict(int)
     for paths, text, linked in found:
         for path in dict.fromkeys(paths):
-            held[path] += max(0, len(text) - 2 * linked)
-    most = max(held.values(), default=0)
-    return max((p for p, n in held.items() if n >= MOST * most), key=lambda p: (p.count(">"), held[p], p), default=None)
+            held[path] += running(text, linked)
+    everything = sum(running(text, linked) for _, text, linked in found)
+    return sorted((p for p, n in held.items() if n == everything), key=lambda p: (p.count(">"), p))
+
+
+def best_container(found: list[Block]) -> str | None:
+    """The path of the innermost container outside which there are only links."""
+    return next(reversed(whole_containers(found)), None)
 
 
 def main_text(html: str | None, path: str | None) -> str:
-    """The blocks under the containers at ``path``, or under the page's own best one, joined by an empty line."""
+    """The blocks under the containers at ``path``, joined by an empty line.
+
+    Where that path would lose text of this page, its own best one is taken.
+    """
     found = blocks(html or "")
-    own = [text for paths, text, _ in found if path in paths]
-    if not own:
-        best = best_container(found)
-        own = [text for paths, text, _ in found if best is None or best in paths]
-    return "\n\n".join(own)
+    whole = whole_containers(found)
+    best = path if path in whole else next(reversed(whole), None)
+    return "\n\n".join(text for paths, text, _ in found if best is None or best in paths)
 
 
 def host_paths(pages: DataFrame) -> DataFrame:

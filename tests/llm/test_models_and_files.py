@@ -67,6 +67,15 @@ def test_main_text_of_pages(spark):
     assert html_text.extracted(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_text_beside_the_body_container_stays():
+    body = "<div class=body><p>" + "Long body. " * 50 + "</p></div>"
+    page = f"<body><ul><li><a href=/>Home page</a></ul><article><h1>Title</h1><p>Lead</p>{body}<section>Last</section></article></body>"
+    path = html_text.best_container(html_text.blocks(page))
+    expected = ["Title", "Lead", ("Long body. " * 50).strip(), "Last"]
+    assert path == ">body>article" and html_text.main_text(page, path).split("\n\n") == expected
+    assert html_text.main_text(page, f"{path}>div.body").split("\n\n") == expected
+
+
 @pytest.mark.parametrize("wrapper, tag", [("content-sidebar-wrap", "div"), ("site has-sidebar", "main"), ("has-comments", "article")])
 def test_wrappers_named_like_an_aside_stay(wrapper, tag):
     article = f"<{tag}><p>The article itself.</p></{tag}>"
