@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strata.functions.numbers import int_div
 from strata.operators.ranking import keep_first
 from strata.plans.quality import rule_status
-from strata.sinks.tables import replace_table
+from strata.sinks.versions import stage
 from strata.session import use_utc, work_dir
 from strata.sources.landing import read_table
 
@@ -173,8 +173,9 @@ def _history(spark, folder):
 def audit_history_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the compacted audit history and return it."""
     path = work_dir(spark, "audit_history") + "/quality/data_quality_report"
-    replace_table(distinct_reports(_history(spark, folder)), path)
-    return spark.read.parquet(path)
+    compacted = stage(distinct_reports(_history(spark, folder)), path, by_batch=False)
+    compacted.replace_all()
+    return compacted.rows()
 
 
 def quality_trend_job(spark: SparkSession, folder: str) -> DataFrame:

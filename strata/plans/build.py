@@ -11,14 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans.layers import bronze_from_raw, silver_from_bronze
 from strata.session import use_utc
-from strata.sources.landing import (
-    clustered_by_transaction,
-    one_per_line,
-    raw_from_tables,
-    raw_from_tables_with_lines,
-    raw_lines,
-    read_table,
-)
+from strata.sources.landing import clustered_by_transaction, raw_from_tables, raw_lines, read_table
 
 
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,33 +24,21 @@ def landing_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landing_rows")
 
 
-def raw(spark: SparkSession, folder: str, distinct_lines: bool = True) -> DataFrame:
+def raw(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows of every CSV upload in the export."""
-    return raw_from_tables(
-        landing_files(spark, folder), landing_rows(spark, folder), distinct_lines=distinct_lines
-    )
+    return raw_from_tables(landing_files(spark, folder), landing_rows(spark, folder))
 
 
 def raw_with_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows with their ``file_id`` and ``line_no``."""
-    return raw_from_tables_with_lines(landing_files(spark, folder), landing_rows(spark, folder))
+    return raw_lines(landing_files(spark, folder), landing_rows(spark, folder))
 
 
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze rows of every CSV upload in the export, clustered by transaction key.
-
-    The clustering exchange also serves a later per-batch deduplication, so
-    bronze -> silver over this plan shuffles the rows once.
-    """
-    lines = one_per_line(clustered_by_transaction(raw_lines(landing_files(spark, folder), landing_rows(spark, folder))))
-    return bronze_from_raw(lines)
+    """Bronze rows of every CSV upload in the export."""
+    return bronze_from_raw(raw(spark, folder))
 
 
 def silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows of every CSV upload in the export.
-
-    Skips the line-copy deduplication of raw: silver's per-batch key
-    deduplication already keeps one of identical copies.
-    """
-    lines = clustered_by_transaction(raw_lines(landing_files(spark, folder), landing_rows(spark, folder)))
-    return silver_from_bronze(bronze_from_raw(lines))
+    """Silver rows of every CSV upload in the export; the rows are shuffled once."""
+    return silver_from_bronze(bronze_from_raw(clustered_by_transaction(raw_with_lines(spark, folder))))

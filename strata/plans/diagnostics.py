@@ -7,18 +7,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.functions.numbers import parse_decimal, parse_double, parse_epoch_seconds
 from strata.functions.text import clean_lower, clean_region, is_csv_path
 from strata.functions.times import coerce_timestamp as coerce_ts
-from strata.operators.marks import latest_batch as latest_batch_of
 from strata.operators.ranking import keep_first
-from strata.plans import build
+from strata.plans import build, jobs
 from strata.plans.layers import bronze_from_raw, silver_order
 from strata.plans.layers_sql import TOKENS, WS, with_layers
-from strata.schemas import BATCH_COLUMN, LANDING_COLUMNS, NULL_TOKENS, REQUIRED, TXN_COLUMNS, TXN_KEY, TXN_SCHEMA
+from strata.schemas import BATCH_COLUMN, LANDING_COLUMNS, NULL_TOKENS, REQUIRED, TXN_COLUMNS, TXN_KEY
 from strata.sinks.tables import write_batches
+from strata.sinks.versions import read_latest_batch, read_table
 from strata.session import use_utc, work_dir
 
 _RN = "__rn"
@@ -89,7 +88,7 @@ def quarantine_rejects(bronze: DataFrame) -> DataFrame:
 def null_token_census(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Occurrences of each null-token spelling (or 'MISSING' for SQL NULL) per landing column."""
     csv = files.where(is_csv_path("path")).select("file_id")
-    lines = rows.join(csv, "file_id", "left_semi").dropDuplicates(["file_id", "line_no"])
+    lines = rows.join(csv, "file_id", "left_semi")
     fields = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in LANDING_COLUMNS])
     cells = lines.select(F.inline(fields))
     hits = cells.where(F.col("v").isNull() | F.col("v").isin(NULL_TOKENS))
@@ -167,13 +166,7 @@ def dedup_first_seen(raw_lines: DataFrame) -> DataFrame:
 
 def coerce_timestamp(rows: DataFrame) -> DataFrame:
     """Each landing line's timestamp field coerced to a UTC timestamp."""
-    lines = rows.select("file_id", "line_no", "timestamp").dropDuplicates(["file_id", "line_no"])
-    return lines.select("file_id", "line_no", coerce_ts(F.col("timestamp")).alias("coerced_ts"))
-
-
-def latest_batch(bronze: DataFrame) -> DataFrame:
-    """Bronze rows of the newest batch; repeated rows stay repeated."""
-    return latest_batch_of(bronze)
+    return rows.select("file_id", "line_no", coerce_ts(F.col("timestamp")).alias("coerced_ts"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -188,8 +181,7 @@ def quarantine_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     path = work_dir(spark, "quarantine") + "/silver/quarantine"
     write_batches(quarantine_rejects(build.bronze(spark, folder)), path)
-    schema = T.StructType(TXN_SCHEMA.fields[:-1] + [T.StructField("reason", T.StringType()), TXN_SCHEMA.fields[-1]])
-    return spark.read.schema(schema).parquet(path).select(*TXN_COLUMNS, "reason")
+    return read_table(spark, path)
 
 
 def null_token_census_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +213,10 @@ def coerce_timestamp_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_batch_job(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_batch(build.bronze(spark, folder))
+    """Bronze loaded from every upload, then only its newest batch read; repeated rows stay repeated."""
+    warehouse = jobs.warehouse_for(spark, "latest_batch")
+    jobs.load_layers(spark, build.landing_files(spark, folder), build.landing_rows(spark, folder), warehouse, ["bronze"])
+    return read_latest_batch(spark, warehouse.bronze)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -9,13 +9,14 @@ tables into a fresh warehouse under the session's shared checkpoint folder
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import build
 from strata.plans import runs as P
-from strata.plans.quality import report_only, rules_from_table
+from strata.plans.quality import rules_from_table
 from strata.session import use_utc, work_dir
 from strata.sinks.tables import Warehouse, read_layer, read_or_empty
 from strata.schemas import REPORT_SCHEMA
@@ -38,27 +39,27 @@ def _landing(spark: SparkSession, folder: str):
     return build.landing_files(spark, folder), build.landing_rows(spark, folder)
 
 
+def load_layers(
+    spark: SparkSession, files: DataFrame, rows: DataFrame, warehouse: Warehouse, layers: Sequence[str] = ("bronze", "silver")
+) -> None:
+    """Every pending upload into raw and then into ``layers``."""
+    use_utc(spark)
+    P.ensure_layers(spark, warehouse)
+    P.ingest_tables(spark, files, rows, warehouse)
+    for layer in layers:
+        P.build_layer(spark, warehouse, layer)
+
+
 def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
     """Raw from the landing export, then bronze for every raw batch; returns bronze."""
-    use_utc(spark)
     wh = warehouse_for(spark, "bronze_load")
-    P.ensure_layers(spark, wh)
-    files, rows = _landing(spark, folder)
-    P.ingest_tables(spark, files, rows, wh)
-    P.build_layer(spark, wh, "bronze")
+    load_layers(spark, *_landing(spark, folder), wh, ["bronze"])
     return read_layer(spark, wh, "bronze")
 
 
 def silver_load(spark: SparkSession, folder: str) -> DataFrame:
     """Raw, bronze and silver for every upload of the export; returns silver."""
-    use_utc(spark)
-    wh = warehouse_for(spark, "silver_load")
-    P.ensure_layers(spark, wh)
-    files, rows = _landing(spark, folder)
-    P.ingest_tables(spark, files, rows, wh)
-    P.build_layer(spark, wh, "bronze")
-    P.build_layer(spark, wh, "silver")
-    return read_layer(spark, wh, "silver")
+    return silver_load_into(spark, folder, warehouse_for(spark, "silver_load"))
 
 
 def region_risk_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,11 +96,7 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_load_into(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
-    P.ensure_layers(spark, wh)
-    files, rows = _landing(spark, folder)
-    P.ingest_tables(spark, files, rows, wh)
-    P.build_layer(spark, wh, "bronze")
-    P.build_layer(spark, wh, "silver")
+    load_layers(spark, *_landing(spark, folder), wh)
     return read_layer(spark, wh, "silver")
 
 
@@ -136,10 +133,6 @@ def full_rebuild(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT
     return read_layer(spark, wh, "silver")
 
 
-def stored_report(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return report_only(read_or_empty(spark, wh.audit_history, REPORT_SCHEMA))
-
-
 def batch_gate_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch of the export: whether the gate would block it, and which critical rules failed."""
     from strata.plans.quality import batch_audit, batch_gate

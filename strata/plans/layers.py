@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.numbers import parse_decimal, parse_double, parse_epoch_seconds
 from strata.functions.text import clean_lower, clean_region, null_if_sentinel
@@ -61,7 +62,7 @@ def silver_order(df: DataFrame) -> list:
     order and a valid copy always beats an invalid one.
     """
     return full_row_order(
-        df.select(*TXN_COLUMNS),
+        df,
         [F.col("amount").desc_nulls_last()],
         exclude=[BATCH_COLUMN, *TXN_KEY, "amount"],
     )
@@ -87,10 +88,11 @@ def valid_rows(df: DataFrame) -> DataFrame:
 
 
 def normalize(df: DataFrame) -> DataFrame:
-    """Trim and lower-case the text columns; region loses its sentinels."""
+    """Trim and lower-case the text columns, added ones too; region loses its sentinels."""
+    added = {f.name for f in df.schema if f.name not in TXN_COLUMNS and isinstance(f.dataType, T.StringType)}
     cols = []
-    for c in TXN_COLUMNS:
-        if c in SILVER_TEXT:
+    for c in df.columns:
+        if c in SILVER_TEXT or c in added:
             cols.append(clean_lower(F.col(c)).alias(c))
         elif c == "region":
             cols.append(clean_region(F.col(c)).alias(c))
@@ -101,8 +103,6 @@ def normalize(df: DataFrame) -> DataFrame:
 
 def normalize_strings(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Trim Unicode whitespace and lower-case ``cols``, or every string column."""
-    from pyspark.sql import types as T
-
     if cols is None:
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     return df.withColumns({c: clean_lower(F.col(c)) for c in cols})
@@ -110,4 +110,4 @@ def normalize_strings(df: DataFrame, cols: list[str] | None = None) -> DataFrame
 
 def silver_from_bronze(bronze: DataFrame) -> DataFrame:
     """Deduplicate, then validate, then normalise bronze rows into silver rows."""
-    return normalize(valid_rows(dedup_in_batch(bronze.select(*TXN_COLUMNS))))
+    return normalize(valid_rows(dedup_in_batch(bronze)))

@@ -2,8 +2,8 @@
 
 Each layer takes every upstream batch newer than its own high-water mark, so a
 run that stopped between layers is caught up by the next one. Marks come from
-the batch ledger (see ``strata.sinks.ledger``), and every batch is written with
-dynamic partition overwrite, so a rerun or a retried write changes nothing.
+the batch ledger (see ``strata.sinks.ledger``), and a write replaces the batches
+it is for, so a rerun or a retried write changes nothing.
 Only marks, pending batch times and the audit report reach the driver.
 """
 
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.plans import gold
 from strata.plans.layers import bronze_from_raw, silver_from_bronze
@@ -24,38 +25,46 @@ from strata.plans.quality import Rule, audit, blocked, gate, report_only
 from strata.schemas import BATCH_COLUMN, BRONZE_TABLE, RAW_SCHEMA, REPORT_SCHEMA, SILVER_TABLE, TXN_SCHEMA
 from strata.session import use_utc
 from strata.sinks import ledger
-from strata.sinks.snapshots import read_snapshot, replace_snapshot
+from strata.sinks.snapshots import latest_version, read_snapshot, replace_snapshot
 from strata.sinks.tables import (
+    LAYER_SCHEMAS,
     Warehouse,
     append,
-    ensure_table,
     read_layer,
-    replace_table,
     table_exists,
     write_batches,
 )
-from strata.sources.landing import csv_uploads, list_csv_objects, raw_from_tables, read_csv_uploads
+from strata.sinks.versions import create_table, stage, widen_table
+from strata.sources.landing import csv_uploads, raw_from_tables
+from strata.sources.objects import list_csv_objects, read_csv_uploads
 
 logger = logging.getLogger(__name__)
 
 UPSTREAM = {"bronze": "raw", "silver": "bronze"}
-TRANSFORM: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "bronze": bronze_from_raw,
-    "silver": silver_from_bronze,
-}
 
 
-def ensure_layers(spark: SparkSession, warehouse: Warehouse) -> None:
-    """Create the namespaces and empty typed tables when absent."""
-    ensure_table(spark, warehouse.raw, RAW_SCHEMA)
-    ensure_table(spark, warehouse.bronze, TXN_SCHEMA)
-    ensure_table(spark, warehouse.silver, TXN_SCHEMA)
-    ensure_table(spark, warehouse.audit_history, REPORT_SCHEMA)
+def layer_rows(layer: str, source: DataFrame) -> DataFrame:
+    """Rows of 'bronze' or 'silver' from the layer before it, with the columns that a deployment added."""
+    if layer == "silver":
+        return silver_from_bronze(source)
+    return bronze_from_raw(source, keep=tuple(c for c in source.columns if c not in RAW_SCHEMA.names))
 
 
-def _batch_times(df: DataFrame, col: str, max_batches: int | None) -> list[dt.datetime]:
-    times = [r[0] for r in df.select(col).distinct().orderBy(col).collect()]
-    return times[:max_batches] if max_batches else times
+def add_columns(spark: SparkSession, warehouse: Warehouse, names: Sequence[str]) -> None:
+    """Take in text columns that the uploads have gained; NULL in the batches loaded so far, which stay as they are.
+
+    ``names`` are header names, trimmed, in lower case and with '_' for spaces.
+    """
+    for layer in LAYER_SCHEMAS:
+        widen_table(spark, getattr(warehouse, layer), [T.StructField(n, T.StringType()) for n in names])
+
+
+def ensure_layers(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Create the namespaces and empty typed tables when absent."""
+    create_table(spark, warehouse.raw, RAW_SCHEMA)
+    create_table(spark, warehouse.bronze, TXN_SCHEMA)
+    create_table(spark, warehouse.silver, TXN_SCHEMA)
+    create_table(spark, warehouse.audit_history, REPORT_SCHEMA)
 
 
 # ---------------------------------------------------------------- raw ingest
@@ -75,11 +84,12 @@ def ingest_csv(
     manifest = list_csv_objects(spark, landing_dir)
     if current is not None:
         manifest = manifest.where(F.col("modified_ts") > F.lit(current))
-    times = _batch_times(manifest, "modified_ts", max_batches)
+    times = ledger.times(manifest, "modified_ts")[:max_batches]
     if not times:
         return []
     chosen = manifest.where(F.col("modified_ts") <= F.lit(times[-1]))
-    write_batches(read_csv_uploads(spark, chosen), warehouse.raw)
+    columns = [c for c in read_layer(spark, warehouse, "raw").columns if c != BATCH_COLUMN]
+    write_batches(read_csv_uploads(spark, landing_dir, chosen, columns), warehouse.raw, times)
     ledger.record(spark, warehouse, "raw", times)
     return times
 
@@ -101,11 +111,11 @@ def ingest_tables(
     pending = csv_uploads(files)
     if current is not None:
         pending = pending.where(F.col("modified_ts") > F.lit(current))
-    times = _batch_times(pending, "modified_ts", max_batches)
+    times = ledger.times(pending, "modified_ts")[:max_batches]
     if not times:
         return []
     chosen = pending.where(F.col("modified_ts") <= F.lit(times[-1]))
-    write_batches(raw_from_tables(chosen, rows), warehouse.raw)
+    write_batches(raw_from_tables(chosen, rows), warehouse.raw, times)
     ledger.record(spark, warehouse, "raw", times)
     return times
 
@@ -119,7 +129,7 @@ def pending_batches(spark: SparkSession, warehouse: Warehouse, layer: str) -> li
     upstream = ledger.finished_batches(spark, warehouse, UPSTREAM[layer])
     if own is not None:
         upstream = upstream.where(F.col("batch_ts") > F.lit(own))
-    return [r[0] for r in upstream.orderBy("batch_ts").collect()]
+    return ledger.times(upstream)
 
 
 def build_layer(spark: SparkSession, warehouse: Warehouse, layer: str) -> list[dt.datetime]:
@@ -135,7 +145,7 @@ def build_layer(spark: SparkSession, warehouse: Warehouse, layer: str) -> list[d
     source = read_layer(spark, warehouse, UPSTREAM[layer]).where(
         F.col(BATCH_COLUMN).between(F.lit(batches[0]), F.lit(batches[-1]))
     )
-    write_batches(TRANSFORM[layer](source), getattr(warehouse, layer))
+    write_batches(layer_rows(layer, source), getattr(warehouse, layer), batches)
     ledger.record(spark, warehouse, layer, batches)
     return batches
 
@@ -230,6 +240,18 @@ def incremental_run(
 # ---------------------------------------------------------------- gold and rebuilds
 
 
+GOLD = {"region_risk_average": gold.region_risk_average, "top_receiving_addresses_sales": gold.top_receiving_addresses_sales}
+
+
+def set_up(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Create every table that is missing, gold included, empty and with its types; others stay as they are."""
+    ensure_layers(spark, warehouse)
+    empty = read_layer(spark, warehouse, "silver").limit(0)
+    for name, table in GOLD.items():
+        if latest_version(spark, warehouse.gold(name)) is None:
+            replace_snapshot(table(empty), warehouse.gold(name))
+
+
 def gold_refresh(spark: SparkSession, silver: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace both gold tables from one silver snapshot; returns ``table_name, row_count``.
 
@@ -237,10 +259,7 @@ def gold_refresh(spark: SparkSession, silver: DataFrame, warehouse: Warehouse) -
     that same read. Independent of the audit verdict.
     """
     use_utc(spark)
-    tables = {
-        "region_risk_average": gold.region_risk_average(silver),
-        "top_receiving_addresses_sales": gold.top_receiving_addresses_sales(silver),
-    }
+    tables = {name: table(silver) for name, table in GOLD.items()}
     for name, table in tables.items():
         replace_snapshot(table, warehouse.gold(name))
     written = [(name, read_snapshot(spark, warehouse.gold(name), table.schema).count()) for name, table in tables.items()]
@@ -257,21 +276,22 @@ def full_rebuild(
 ) -> DataFrame:
     """Rebuild raw, bronze, silver and gold from the whole landing export.
 
-    Each layer replaces its previous content in full, reading the layer just
-    written, and the ledger is rewritten to match. The quality audit runs on the
-    rebuilt layers; its verdict is saved, not raised. Returns the silver table.
+    Each layer is built from the one just written, and all three replace what was
+    there once the last is complete; a failure before that changes nothing. Then
+    the ledger, gold and the quality report follow; the report's verdict is saved,
+    not raised. Returns the silver table.
     """
     use_utc(spark)
-    replace_table(raw_from_tables(files, rows), warehouse.raw, BATCH_COLUMN)
-    raw = read_layer(spark, warehouse, "raw")
-    replace_table(bronze_from_raw(raw), warehouse.bronze, BATCH_COLUMN)
-    bronze = read_layer(spark, warehouse, "bronze")
-    replace_table(silver_from_bronze(bronze), warehouse.silver, BATCH_COLUMN)
-    silver = read_layer(spark, warehouse, "silver")
-    times = [r[0] for r in csv_uploads(files).select("modified_ts").distinct().collect()]
-    now = dt.datetime.now(dt.timezone.utc)
-    entries = [(layer, t, now) for layer in ("raw", "bronze", "silver") for t in times]
-    replace_table(spark.createDataFrame(entries, ledger.LEDGER_SCHEMA), warehouse.ledger)
-    gold_refresh(spark, silver, warehouse)
+    ensure_layers(spark, warehouse)
+    raw = stage(raw_from_tables(files, rows), warehouse.raw)
+    bronze = stage(bronze_from_raw(raw.rows()), warehouse.bronze)
+    silver = stage(silver_from_bronze(bronze.rows()), warehouse.silver)
+    for layer in (raw, bronze, silver):
+        layer.replace_all()
+    known = {layer: set(ledger.times(ledger.finished_batches(spark, warehouse, layer))) for layer in ("raw", "bronze", "silver")}
+    times = ledger.times(csv_uploads(files), "modified_ts")
+    for layer, done in known.items():
+        ledger.record(spark, warehouse, layer, [t for t in times if t not in done])
+    gold_refresh(spark, silver.rows(), warehouse)
     audit_and_save(spark, audited_tables(spark, warehouse), rules, run_ts, warehouse.audit_history, False)
-    return silver
+    return silver.rows()

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import identifier, is_csv_path
 from strata.operators.marks import oldest_pending
-from strata.plans import build
-from strata.plans.layers import bronze_from_raw, silver_from_bronze
+from strata.plans import build, jobs
 from strata.plans.layers_sql import WS, with_layers
+from strata.sinks.tables import LAYER_SCHEMAS, Warehouse
+from strata.sinks.versions import current
 from strata.sources.landing import csv_uploads, header_kind, header_ok, latest_versions, raw_from_tables
 
 DEFAULT_MARK = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
@@ -40,9 +41,9 @@ def file_modified_time(files: DataFrame, paths: DataFrame) -> DataFrame:
     """
     latest = files.groupBy("path").agg(F.max("modified_ts").alias("modified_ts"))
     requested = paths.select("path").distinct()
-    missing = [r["path"] for r in requested.join(latest, "path", "left_anti").limit(20).collect()]
-    if missing:
-        raise MissingObjects("no upload for landing object(s): " + ", ".join(sorted(missing)))
+    missing = requested.join(latest, "path", "left_anti").orderBy("path").toLocalIterator()
+    if named := ", ".join(r["path"] for r in missing):
+        raise MissingObjects(f"no upload for landing object(s): {named}")
     return requested.join(latest, "path")
 
 
@@ -60,8 +61,8 @@ def next_batch(files: DataFrame, mark: dt.datetime | None = DEFAULT_MARK) -> Dat
 
 
 def line_counts(rows: DataFrame) -> DataFrame:
-    """Distinct data lines per upload (copies of a line count once)."""
-    return rows.groupBy("file_id").agg(F.countDistinct("line_no").alias("line_count"))
+    """Data lines per upload."""
+    return rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("line_count"))
 
 
 def upload_inventory(files: DataFrame, rows: DataFrame) -> DataFrame:
@@ -122,24 +123,17 @@ def normalize_column_names(files: DataFrame) -> DataFrame:
     )
 
 
-def high_water_mark(files: DataFrame, rows: DataFrame, cut: dt.datetime = DEFAULT_MARK) -> DataFrame:
-    """Marks of raw, bronze and silver built from the CSV uploads modified at or before ``cut``."""
-    upto = files.where(F.col("modified_ts") <= F.lit(cut))
-    raw = raw_from_tables(upto, rows, distinct_lines=False)
-    raw_mark = raw.agg(F.max("batch_ts").alias("mark"))
-    silver = silver_from_bronze(bronze_from_raw(raw))
-    silver_mark = silver.agg(F.max("batch_ts").alias("mark"))
-    return (
-        raw_mark.select(F.lit("raw").alias("layer"), "mark")
-        .unionByName(raw_mark.select(F.lit("bronze").alias("layer"), "mark"))
-        .unionByName(silver_mark.select(F.lit("silver").alias("layer"), "mark"))
-    )
+def high_water_mark(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The newest batch time of each layer, NULL for an empty one; told from the tables' versions, not their rows."""
+    tables = {layer: current(spark, getattr(warehouse, layer)) for layer in LAYER_SCHEMAS}
+    marks = [(layer, table.mark if table else None) for layer, table in tables.items()]
+    return spark.createDataFrame(marks, "layer string, mark timestamp")
 
 
 def freshness_gate(files: DataFrame, rows: DataFrame, cut: dt.datetime = DEFAULT_MARK) -> DataFrame:
     """Is raw (all uploads) newer than bronze (uploads at or before ``cut``)?"""
-    source = raw_from_tables(files, rows, distinct_lines=False).agg(F.max("batch_ts").alias("source_mark"))
-    target = raw_from_tables(files.where(F.col("modified_ts") <= F.lit(cut)), rows, distinct_lines=False).agg(
+    source = raw_from_tables(files, rows).agg(F.max("batch_ts").alias("source_mark"))
+    target = raw_from_tables(files.where(F.col("modified_ts") <= F.lit(cut)), rows).agg(
         F.max("batch_ts").alias("target_mark")
     )
     s, t = F.col("source_mark"), F.col("target_mark")
@@ -200,8 +194,11 @@ def normalize_column_names_job(spark: SparkSession, folder: str) -> DataFrame:
     return normalize_column_names(_files(spark, folder))
 
 
-def high_water_mark_job(spark: SparkSession, folder: str) -> DataFrame:
-    return high_water_mark(_files(spark, folder), _rows(spark, folder))
+def high_water_mark_job(spark: SparkSession, folder: str, cut: dt.datetime = DEFAULT_MARK) -> DataFrame:
+    """Marks of the layers loaded from the uploads modified at or before ``cut``."""
+    warehouse = jobs.warehouse_for(spark, "high_water_mark")
+    jobs.load_layers(spark, _files(spark, folder).where(F.col("modified_ts") <= F.lit(cut)), _rows(spark, folder), warehouse)
+    return high_water_mark(spark, warehouse)
 
 
 def freshness_gate_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.sinks.tables import Warehouse, append, read_or_empty
+from strata.sinks.tables import Warehouse, read_or_empty
+from strata.sinks.versions import as_time
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -37,10 +38,15 @@ def finished_batches(spark: SparkSession, warehouse: Warehouse, layer: str) -> D
     return read_ledger(spark, warehouse).where(F.col("layer") == layer).select("batch_ts").distinct()
 
 
+def times(df: DataFrame, col: str = "batch_ts") -> list[dt.datetime]:
+    """The distinct times in ``col``, oldest first and in UTC, whatever the driver's own zone."""
+    return [as_time(r[0]) for r in df.select(F.unix_micros(col).alias("t")).distinct().orderBy("t").collect()]
+
+
 def mark(spark: SparkSession, warehouse: Warehouse, layer: str) -> dt.datetime | None:
     """The layer's high-water mark: its newest finished batch, None when it has none."""
-    row = read_ledger(spark, warehouse).where(F.col("layer") == layer).agg(F.max("batch_ts")).first()
-    return row[0] if row else None
+    newest = read_ledger(spark, warehouse).where(F.col("layer") == layer).agg(F.max(F.unix_micros("batch_ts"))).first()[0]
+    return None if newest is None else as_time(newest)
 
 
 def record(
@@ -51,4 +57,5 @@ def record(
         return
     now = dt.datetime.now(dt.timezone.utc)
     rows = [(layer, b, now) for b in batches]
-    append(spark.createDataFrame(rows, LEDGER_SCHEMA), warehouse.ledger)
+    # A plain folder of files, as streams follow it file by file.
+    spark.createDataFrame(rows, LEDGER_SCHEMA).write.mode("append").parquet(warehouse.ledger)

@@ -1,19 +1,21 @@
-"""Parquet layer tables under a warehouse root.
+"""The tables of one deployment under a warehouse root.
 
-A layer table is partitioned by ``batch_ts``. Writes use dynamic partition
-overwrite, so writing a batch again replaces exactly that batch and a retried
-write never duplicates rows. Gold tables are snapshots replaced in full.
+Layer tables keep their schema and are changed by versions (see
+``strata.sinks.versions``): writing a batch again replaces exactly that batch, and
+a retried write never duplicates rows. Gold tables are snapshots replaced in full.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.schemas import BATCH_COLUMN, RAW_SCHEMA, REPORT_SCHEMA, TXN_SCHEMA
+from strata.schemas import RAW_SCHEMA, REPORT_SCHEMA, TXN_SCHEMA
+from strata.sinks import versions
 
 
 @dataclass(frozen=True)
@@ -62,64 +64,34 @@ LAYER_SCHEMAS = {"raw": RAW_SCHEMA, "bronze": TXN_SCHEMA, "silver": TXN_SCHEMA}
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a table folder exists (it may hold no rows)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs, place = versions.file_system(spark, path)
+    return fs.exists(place)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path`` read with its declared schema; empty when absent.
+    """The table at ``path``; empty, with ``schema``, when absent.
 
-    A table that is there but can't be read is an error, never an empty table. The schema is always given: a timestamp partition value with fractional
-    seconds would otherwise be inferred back as a string.
+    A table that is there but can't be read is an error, never an empty table.
+    Plain Parquet folders, which keep no schema of their own, are read with ``schema``.
     """
+    if versions.current(spark, path):
+        return versions.read_table(spark, path)
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create the table folder at ``path`` when absent; idempotent.
+def write_batches(df: DataFrame, path: str, batches: Iterable[dt.datetime] = ()) -> None:
+    """Write ``df`` into the table at ``path``, replacing the batches it contains and all of ``batches``.
 
-    An empty table is an empty folder: readers always pass the declared
-    ``schema``, so no placeholder data file is written (one would clash with the
-    partition column of later batches).
+    The table is made on first use, with the columns of ``df``.
     """
-    if table_exists(spark, path):
-        return
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).mkdirs(p)
-
-
-def write_batches(df: DataFrame, path: str, partition: str = BATCH_COLUMN) -> None:
-    """Write ``df`` into the table at ``path``, replacing only the batches it contains.
-
-    Rows are first gathered by batch, large batches split over tasks, so the number
-    of files grows with the data and not with tasks times batches.
-    """
-    (
-        df.hint("rebalance", F.col(partition))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
-
-
-def replace_table(df: DataFrame, path: str, partition: str | None = None) -> None:
-    """Replace the whole table at ``path`` with ``df``."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition:
-        w = w.partitionBy(partition)
-    w.parquet(path)
+    versions.stage(df, path).add(versions.as_micros(b) for b in batches)
 
 
 def append(df: DataFrame, path: str) -> None:
-    """Append rows to the table at ``path``, creating it on first use."""
-    df.write.mode("append").parquet(path)
+    """Append rows to the table at ``path``, which has no batches; it is made on first use."""
+    versions.stage(df, path, by_batch=False).add()
 
 
 def read_layer(spark: SparkSession, warehouse: Warehouse, layer: str) -> DataFrame:

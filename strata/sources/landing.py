@@ -3,10 +3,10 @@
 Two forms of the same store are read here:
 
 * **objects** - CSV files under a landing folder, at any depth, each with the
-  file system's modified time (``read_csv_uploads``);
+  file system's modified time (``strata.sources.objects``);
 * **tables** - the store's tabular export, one row per upload
   (``file_id, path, modified_ts, header``) and one row per data line
-  (``file_id, line_no`` and the 13 fields as raw text), read by
+  (``file_id, line_no``, unique, and the 13 fields as raw text), read by
   ``raw_from_tables``.
 
 Both give the same raw rows: the 13 canonical text columns, bound to the
@@ -16,14 +16,12 @@ modified time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from strata.functions.numbers import parse_epoch_seconds
 from strata.functions.text import header_key, identifier, is_csv_path, null_if_token
-from strata.schemas import BATCH_COLUMN, LANDING_COLUMNS, RAW_SCHEMA, TABLE_SCHEMAS
+from strata.schemas import BATCH_COLUMN, LANDING_COLUMNS, TABLE_SCHEMAS
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,157 +101,16 @@ def raw_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
     return joined.select("file_id", "line_no", *fields, F.col(BATCH_COLUMN))
 
 
-TXN_TS = "txn_ts"
-CLUSTER_KEY = [BATCH_COLUMN, TXN_TS, "sending_address", "receiving_address"]
-
-
 def clustered_by_transaction(lines: DataFrame) -> DataFrame:
-    """Hash-partition raw lines by (batch_ts, txn_ts, sender, receiver).
+    """Raw lines with ``txn_ts``, the parsed time, gathered by batch, time, sender and receiver.
 
-    ``txn_ts`` (the parsed transaction time) is added as a column. This one
-    exchange serves both the removal of repeated line copies (copies are
-    identical, so they share the key) and silver's per-batch deduplication on
-    the same key, which Spark then plans without another shuffle. Including the
-    time in the key spreads a hot sender-receiver pair over many tasks.
+    Silver's deduplication works on this key, and Spark plans it without another
+    exchange. The time in the key spreads a busy sender-receiver pair over many tasks.
     """
-    from strata.functions.numbers import parse_epoch_seconds
-
-    keyed = lines.withColumn(TXN_TS, parse_epoch_seconds(F.col("timestamp")))
-    return keyed.repartition(*[F.col(c) for c in CLUSTER_KEY])
-
+    keyed = lines.withColumn("txn_ts", parse_epoch_seconds(F.col("timestamp")))
+    return keyed.repartition(BATCH_COLUMN, "txn_ts", "sending_address", "receiving_address")
 
-def one_per_line(clustered: DataFrame) -> DataFrame:
-    """Keep one row per (file_id, line_no) of lines clustered by transaction."""
-    w = Window.partitionBy(*CLUSTER_KEY, "file_id", "line_no").orderBy("file_id")
-    return clustered.withColumn("__copy", F.row_number().over(w)).where(F.col("__copy") == 1).drop("__copy")
-
-
-def raw_from_tables(files: DataFrame, rows: DataFrame, distinct_lines: bool = True) -> DataFrame:
-    """Raw rows of every CSV upload of the tabular landing export.
-
-    Rows repeated under one ``(file_id, line_no)`` are copies of one line and are
-    kept once when ``distinct_lines`` is set. Callers that deduplicate on the
-    transaction key within a batch anyway (silver) may skip it: copies are
-    identical rows, so they collapse there.
-    """
-    lines = raw_lines(files, rows)
-    if distinct_lines:
-        lines = one_per_line(clustered_by_transaction(lines))
-    return lines.select(*LANDING_COLUMNS, F.col(BATCH_COLUMN))
 
-
-def raw_from_tables_with_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Raw rows, one per line, keeping ``file_id``, ``line_no`` and the parsed ``txn_ts``."""
-    return one_per_line(clustered_by_transaction(raw_lines(files, rows)))
-
-
-# ---------------------------------------------------------------- CSV objects
-
-
-def list_csv_objects(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The CSV objects under ``landing_dir`` at any depth: ``path, modified_ts``.
-
-    Lists with the binaryFile source but selects no content column, so Spark
-    reads only file status, never the bytes. The name filter is a glob, so
-    '.CSV' counts and '.txt' does not. Zero-byte files and names starting with
-    '_' or '.' are skipped by Spark's listing.
-    """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.[cC][sS][vV]")
-        .load(landing_dir)
-    )
-    return listing.select(
-        F.col("path"), F.col("modificationTime").alias("modified_ts")
-    )
-
-
-_SNIFF_SCHEMA = T.StructType(
-    [T.StructField("path", T.StringType()), T.StructField("header", T.ArrayType(T.StringType()))]
-)
-
-
-def _first_lines(batches):
-    """Read the header line of each path (a small per-file helper on executors)."""
-    import csv
-    import io
-    from urllib.parse import unquote, urlparse
-
-    import pandas as pd
-    import pyarrow.fs as pafs
-
-    for pdf in batches:
-        heads = []
-        for p in pdf["path"]:
-            uri = urlparse(p)
-            if uri.scheme in ("", "file"):
-                fs, local = pafs.LocalFileSystem(), unquote(uri.path)
-            else:
-                fs, local = pafs.FileSystem.from_uri(p)
-            with fs.open_input_stream(local) as f:
-                chunk = b""
-                while b"\n" not in chunk:
-                    piece = f.read(65536)
-                    if not piece:
-                        break
-                    chunk += piece
-            line = chunk.split(b"\n", 1)[0].decode("utf-8-sig").rstrip("\r")
-            heads.append(next(csv.reader(io.StringIO(line)), []))
-        yield pd.DataFrame({"path": pdf["path"], "header": heads})
-
-
-def sniff_headers(manifest: DataFrame) -> DataFrame:
-    """``path, header`` for each listed object, read from its first line.
-
-    Runs on executors, one small read per file, so the driver never opens the
-    files. Needed because a declared schema binds CSV columns by position, and
-    uploads may list their columns in another order.
-    """
-    return manifest.select("path").mapInPandas(_first_lines, _SNIFF_SCHEMA)
-
-
-def read_csv_uploads(spark: SparkSession, manifest: DataFrame) -> DataFrame:
-    """Raw rows of the CSV objects in ``manifest`` (``path, modified_ts``).
-
-    Each object is parsed with a declared all-text schema; its columns are bound
-    to canonical names through its own header, never by position. Objects are
-    grouped by header layout, each layout read in one pass and the results
-    unioned by name. ``batch_ts`` is the object's modified time as the file
-    system reports it.
-    """
-    headers = sniff_headers(manifest)
-    layouts = (
-        headers.select("path", header_keys(F.col("header")).alias("keys"))
-        .groupBy("keys")
-        .agg(F.collect_list("path").alias("paths"))
-        .collect()
-    )
-    parts: list[DataFrame] = []
-    for layout in layouts:
-        keys: Sequence[str] = layout["keys"]
-        positional = T.StructType(
-            [T.StructField(f"_c{i}", T.StringType(), True) for i in range(len(keys))]
-        )
-        df = (
-            spark.read.schema(positional)
-            .option("header", "true")
-            .option("enforceSchema", "true")
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .csv(list(layout["paths"]))
-        )
-        position = {k: i for i, k in reversed(list(enumerate(keys)))}
-        fields = [
-            (null_if_token(F.col(f"_c{position[c]}")) if c in position else F.lit(None).cast("string")).alias(c)
-            for c in LANDING_COLUMNS
-        ]
-        parts.append(
-            df.select(*fields, F.col("_metadata.file_modification_time").alias(BATCH_COLUMN))
-        )
-    if not parts:
-        return spark.createDataFrame([], RAW_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def raw_from_tables(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Raw rows of every CSV upload of the tabular landing export."""
+    return raw_lines(files, rows).select(*LANDING_COLUMNS, F.col(BATCH_COLUMN))

@@ -1,72 +1,90 @@
 """Continuous ingest of a landing folder into raw, restartable from a checkpoint.
 
-The stream source lists CSV objects (any depth, '.csv' in any case) with the
-binaryFile format, selecting only path and modified time, so the source never
-reads file bytes; each micro-batch's files are then parsed by the batch CSV
-reader (header bound by name, null tokens, ``batch_ts`` = modified time).
-
-Exactly-once: a micro-batch rewrites whole ``batch_ts`` partitions with dynamic
-overwrite. Uploads sharing a modified time may arrive in different micro-batches,
-so a file log remembers every file taken, and a micro-batch rereads the earlier
-files of the batch times it touches. Replaying a micro-batch after a failure
-writes the same partitions again.
+Spark's file stream passes over names that start with '_' or '.', so the stream
+has a source of its own. It reports the modified times at which objects appeared;
+each micro-batch then loads all objects of those times, read as in a batch run, and
+replaces these batches in raw. So a replay after a failure changes nothing, and an
+object that arrives late for its batch brings the whole batch again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.schemas import BATCH_COLUMN
 from strata.session import use_utc
 from strata.sinks import ledger
-from strata.sinks.tables import Warehouse, append, read_or_empty, write_batches
-from strata.sources.landing import read_csv_uploads
-
-BINARY_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("modificationTime", T.TimestampType()),
-        T.StructField("length", T.LongType()),
-        T.StructField("content", T.BinaryType()),
-    ]
-)
-FILE_LOG_SCHEMA = T.StructType(
-    [T.StructField("path", T.StringType()), T.StructField("modified_ts", T.TimestampType())]
-)
-
-
-def csv_object_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of ``path, modified_ts`` for CSV objects appearing under ``landing_dir``."""
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.[cC][sS][vV]")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(landing_dir).select("path", F.col("modificationTime").alias("modified_ts"))
-
-
-def file_log_path(warehouse: Warehouse) -> str:
-    return warehouse.path("meta", "raw_stream_files")
-
-
-def ingest_micro_batch(spark: SparkSession, files: DataFrame, warehouse: Warehouse) -> None:
-    """Parse one micro-batch of new files and rewrite the raw batches they belong to."""
-    use_utc(spark)
-    new = [(r["path"], r["modified_ts"]) for r in files.distinct().collect()]
-    if not new:
+from strata.sinks.tables import Warehouse, read_layer, write_batches
+from strata.sources.objects import entries, list_csv_objects, modified_ms, read_csv_uploads, store
+
+
+class UploadTimes(InputPartition):
+    def __init__(self, times: list[int]):
+        self.times = times
+
+
+class UploadTimesReader(DataSourceStreamReader):
+    """Progress is the newest modified time and how many objects have it."""
+
+    def __init__(self, landing_dir: str):
+        self.landing_dir = landing_dir
+
+    def _objects(self) -> Counter[int]:
+        fs, top = store(self.landing_dir)
+        return Counter(modified_ms(info) for info in entries(fs, [top]))
+
+    def initialOffset(self) -> dict:
+        return {"newest": -1, "objects": 0}
+
+    def latestOffset(self) -> dict:
+        newest, objects = max(self._objects().items(), default=(-1, 0))
+        return {"newest": newest, "objects": objects}
+
+    def partitions(self, start: dict, end: dict) -> list[UploadTimes]:
+        first = start["newest"] + (start["newest"] != end["newest"] or start["objects"] == end["objects"])
+        return [UploadTimes(sorted(t for t in self._objects() if first <= t <= end["newest"]))]
+
+    def read(self, partition: UploadTimes) -> Iterator[tuple[int]]:
+        return ((t,) for t in partition.times)
+
+
+class LandingUploads(DataSource):
+    """The stream source ``landing-uploads``: modified times in milliseconds of new objects under ``path``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "landing-uploads"
+
+    def schema(self) -> str:
+        return "modified_ms long"
+
+    def streamReader(self, schema) -> UploadTimesReader:
+        return UploadTimesReader(self.options["path"])
+
+
+def upload_times(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A stream of ``batch_ts``, the modified times of CSV objects as they appear under ``landing_dir``."""
+    spark.dataSource.register(LandingUploads)
+    times = spark.readStream.format("landing-uploads").load(landing_dir)
+    return times.select(F.timestamp_millis("modified_ms").alias("batch_ts"))
+
+
+def ingest_batches(spark: SparkSession, landing_dir: str, warehouse: Warehouse, batches: list[dt.datetime]) -> None:
+    """Load all objects modified at the given times, in place of what raw has of these batches."""
+    if not batches:
         return
-    times = sorted({t for _, t in new})
-    log = read_or_empty(spark, file_log_path(warehouse), FILE_LOG_SCHEMA)
-    earlier = log.where(F.col("modified_ts").isin(times))
-    manifest = spark.createDataFrame(new, FILE_LOG_SCHEMA).unionByName(earlier).distinct()
-    write_batches(read_csv_uploads(spark, manifest), warehouse.raw)
-    append(spark.createDataFrame(new, FILE_LOG_SCHEMA), file_log_path(warehouse))
-    ledger.record(spark, warehouse, "raw", times)
+    use_utc(spark)
+    objects = list_csv_objects(spark, landing_dir).where(F.col("modified_ts").isin(batches))
+    columns = [c for c in read_layer(spark, warehouse, "raw").columns if c != BATCH_COLUMN]
+    write_batches(read_csv_uploads(spark, landing_dir, objects, columns), warehouse.raw, batches)
+    ledger.record(spark, warehouse, "raw", batches)
 
 
 def start_ingest(
@@ -75,14 +93,12 @@ def start_ingest(
     warehouse: Warehouse,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
     """Start the ingest stream; ``available_now`` runs until caught up, then stops."""
     use_utc(spark)
-    stream = csv_object_stream(spark, landing_dir, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, _epoch: ingest_micro_batch(df.sparkSession, df, warehouse)
+    writer = upload_times(spark, landing_dir).writeStream.foreachBatch(
+        lambda df, _epoch: ingest_batches(df.sparkSession, landing_dir, warehouse, ledger.times(df))
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

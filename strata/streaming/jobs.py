@@ -57,7 +57,7 @@ def stream_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per-batch audit rows appended as silver finishes each batch."""
     wh = _with_silver(spark, folder, "stream_quality_audit")
     _run(S.start_quality_audit(spark, wh, rules(spark, folder), wh.path("_checkpoints", "audit")))
-    report = spark.read.schema(S.BATCH_REPORT_SCHEMA).parquet(wh.path("quality", "batch_report"))
+    report = read_or_empty(spark, wh.path("quality", "batch_report"), S.BATCH_REPORT_SCHEMA)
     return report.select(
         "batch_ts", "table_name", "column_name", "rule", "total_rows", "error_rows", "error_pct", "compliance_pct", "status"
     )

@@ -2,8 +2,8 @@
 
 Bronze and silver are driven by the batch ledger as a change feed: every ledger
 append is a new file naming finished raw batches, so each raw batch arrives
-whole and in order, and a micro-batch rebuilds exactly those batches with
-dynamic overwrite (a replay rewrites the same partitions). The streams over
+whole and in order, and a micro-batch rebuilds exactly those batches, so a replay
+replaces what it wrote before. The streams over
 silver work alike: what a batch adds is stored under its ``batch_ts``, and totals
 are taken from these parts, so no batch is counted twice.
 """
@@ -45,20 +45,16 @@ def finished_batch_stream(spark: SparkSession, warehouse: Warehouse, layer: str)
     )
 
 
-def _batches(df: DataFrame) -> list[dt.datetime]:
-    return sorted({r[0] for r in df.distinct().collect()})
-
-
 def build_bronze_silver(spark: SparkSession, warehouse: Warehouse, batches: Sequence[dt.datetime]) -> None:
     """Type, deduplicate, validate and normalise the given raw batches into bronze and silver."""
     if not batches:
         return
     use_utc(spark)
     raw = read_layer(spark, warehouse, "raw").where(F.col(BATCH_COLUMN).isin(list(batches)))
-    write_batches(bronze_from_raw(raw), warehouse.bronze)
+    write_batches(bronze_from_raw(raw), warehouse.bronze, batches)
     ledger.record(spark, warehouse, "bronze", list(batches))
     bronze = read_layer(spark, warehouse, "bronze").where(F.col(BATCH_COLUMN).isin(list(batches)))
-    write_batches(silver_from_bronze(bronze), warehouse.silver)
+    write_batches(silver_from_bronze(bronze), warehouse.silver, batches)
     ledger.record(spark, warehouse, "silver", list(batches))
 
 
@@ -68,7 +64,7 @@ def start_bronze_silver(
     """Append bronze and silver for each raw batch as it is finished."""
     stream = finished_batch_stream(spark, warehouse, "raw")
     writer = stream.writeStream.foreachBatch(
-        lambda df, _e: build_bronze_silver(df.sparkSession, warehouse, _batches(df))
+        lambda df, _e: build_bronze_silver(df.sparkSession, warehouse, ledger.times(df))
     ).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
@@ -83,7 +79,7 @@ def start_on_silver(
     """Call ``handle`` with the batches that silver finishes, oldest first."""
     stream = finished_batch_stream(spark, warehouse, "silver")
     writer = stream.writeStream.foreachBatch(
-        lambda df, _e: handle(df.sparkSession, _batches(df))
+        lambda df, _e: handle(df.sparkSession, ledger.times(df))
     ).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 

@@ -13,7 +13,7 @@ from strata.plans.quality import rules_from_table
 from strata.schemas import TXN_COLUMNS, TXN_SCHEMA
 from strata.session import work_dir
 from strata.sinks.snapshots import read_snapshot
-from strata.sinks.tables import Warehouse, read_layer
+from strata.sinks.tables import Warehouse, read_layer, read_or_empty
 from strata.sources.landing import read_table
 from strata.streaming import jobs as J
 from strata.streaming import layers as S
@@ -77,7 +77,7 @@ def test_replayed_batches_change_no_stream_result(spark):
     path = wh.path("silver", "transactions_unique")
 
     def results():
-        unique = spark.read.schema(TXN_SCHEMA).parquet(path).select("batch_ts", "txn_ts", "sender", "receiver")
+        unique = read_or_empty(spark, path, TXN_SCHEMA).select("batch_ts", "txn_ts", "sender", "receiver")
         return rows_of(S.hourly_volume(spark, wh).orderBy("hour_start").collect()), sorted(rows_of(unique.collect()))
 
     def run(group):
