@@ -99,3 +99,17 @@ def test_toxicity_on_held_out_rows(spark):
     held = [(scores[i] >= 0.5) == bool(t) for i, _, t in rows if zlib.crc32(str(i).encode()) % 5 == 0]
     assert np.mean(held) > 0.95 and len(scores) == 902 and max(scores[1000], scores[1001]) < 0.5
     assert toxicity.scored(docs, toxicity.fit(docs, labels.limit(0))).count() == 902
+
+
+def test_toxicity_sample_comes_from_ids(spark, monkeypatch):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(7, 0), (8, 1), (9, None), (None, 1)], "doc_id long, toxic long")
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 20)
+    picked = toxicity.picked_ids(labels).collect()
+    fold = {i: zlib.crc32(str(i).encode()) % 5 for i in range(200)}
+    assert all((r["use"] == "calibrate") == (fold[r["doc_id"]] == 1) and fold[r["doc_id"]] for r in picked)
+    assert {r["doc_id"] for r in picked if r["use"] == "calibrate"} == {i for i, f in fold.items() if f == 1}
+    assert sum(r["use"] == "train" for r in picked) == 40
+    assert all(r["toxic"] == (r["doc_id"] % 2 or r["doc_id"] == 8) for r in picked)
+    # Repeated rows and rows without an id neither fail nor outvote others.
+    docs = spark.createDataFrame([(i % 200, f"word{i % 2} w{i}") for i in range(600)] + [(None, "x")], "doc_id long, text string")
+    assert toxicity.scored(docs, toxicity.fit(docs, labels)).count() == 601
