@@ -34,9 +34,8 @@ from strata.session import drop_work_table, write_work_table
 WINDOW = 35
 GRAM = 8
 GRAM_SALT, PHRASE_SALT, WINDOW_SALT = 1, 2, 3
-#: Tells rows apart that share an id but not a text.
-TEXT_KEY = "pmod(hash(text), 65536) AS text_key"
-KEYS = ["doc_id", "text_key"]
+#: Each row's number in the stored documents. Ids may repeat or be missing.
+ROW = "_row"
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -72,24 +71,23 @@ def parse(hashes: np.ndarray, first: np.ndarray, window: int, gram: int) -> tupl
     return text, start[begin] - first[text], last - begin + 1, anchor[begin].view(np.int64), phrase.view(np.int64)
 
 
-def phrases(docs: DataFrame, window: int, gram: int) -> DataFrame:
+def phrases(small: DataFrame, window: int, gram: int) -> DataFrame:
+    """``_row, start, n, anchor, phrase`` of the stored documents."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for at, to, data, offsets in text_chunks(b.column(2)):
+            for at, to, data, offsets in text_chunks(unpacked(b.column(1))):
                 words = find_words(data, offsets)
                 text, start, n, anchor, phrase = parse(words.hashes(), words.first, window, gram)
-                rows = pa.array(text + at)
-                columns = [b.column(0).take(rows), b.column(1).take(rows), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))]
+                columns = [b.column(0).take(pa.array(text + at)), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(anchor), pa.array(phrase)], names)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    names = [*KEYS, "start", "n", "anchor", "phrase"]
-    schema = f"doc_id {kind}, text_key int, start int, n int, anchor long, phrase long"
-    return docs.select("doc_id", F.expr(TEXT_KEY), "text").mapInArrow(run, schema)
+    names = [ROW, "start", "n", "anchor", "phrase"]
+    return small.select(ROW, "text").mapInArrow(run, f"{ROW} long, start int, n int, anchor long, phrase long")
 
 
 def known_phrases(found: DataFrame) -> DataFrame:
-    """Phrases whose anchor stands elsewhere too, as ``doc_id, text_key, start, n, copied, weight``.
+    """Phrases whose anchor stands elsewhere too, as ``_row, start, n, copied, weight``.
 
     ``copied``: the whole phrase stands elsewhere. ``weight`` is set where single
     windows must be compared: 1 for a phrase found once, 2 for one occurrence of a
@@ -103,19 +101,22 @@ def known_phrases(found: DataFrame) -> DataFrame:
     known, path = write_work_table(found.join(index, "anchor"), "known-phrases")
     drop_work_table(found.sparkSession, index_path)
     mixed = known.where("mixed")
-    counts = mixed.groupBy("anchor", "phrase").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("one"))
-    single = F.when(F.col("copies") == 1, 1).when(F.col("doc_id").eqNullSafe(F.col("one")), 2)
+    # The same holds for the counts of very common phrases.
+    counts = mixed.groupBy("anchor", "phrase").agg(F.count(F.lit(1)).alias("copies"), F.min(ROW).alias("one"))
+    counts, counts_path = write_work_table(counts, "phrase-counts")
+    single = F.when(F.col("copies") == 1, 1).when(F.col(ROW) == F.col("one"), 2)
     told = mixed.join(counts, ["anchor", "phrase"]).select(
-        *KEYS, "start", "n", (F.col("copies") > 1).alias("copied"), single.alias("weight")
+        ROW, "start", "n", (F.col("copies") > 1).alias("copied"), single.alias("weight")
     )
-    plain = known.where("not mixed").select(*KEYS, "start", "n", F.lit(True).alias("copied"), F.lit(None).cast("int").alias("weight"))
+    plain = known.where("not mixed").select(ROW, "start", "n", F.lit(True).alias("copied"), F.lit(None).cast("int").alias("weight"))
     marks, _ = write_work_table(plain.unionByName(told), "marks")
+    drop_work_table(found.sparkSession, counts_path)
     drop_work_table(found.sparkSession, path)
     return marks
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``text_key`` and the text compressed, as it is about to be shuffled."""
+    """``docs`` stored with their row numbers and the texts compressed, as they are about to be shuffled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=3).compress
@@ -124,9 +125,9 @@ def packed(docs: DataFrame) -> DataFrame:
             small = pa.array([None if t is None else squeeze(t.encode()) for t in b.column(column).to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([small if i == column else c for i, c in enumerate(b.columns)], b.schema.names)
 
-    keyed = docs.select("*", F.expr(TEXT_KEY))
-    schema = T.StructType([T.StructField(f.name, T.BinaryType() if f.name == "text" else f.dataType) for f in keyed.schema])
-    return keyed.mapInArrow(run, schema)
+    numbered = docs.withColumn(ROW, F.monotonically_increasing_id())
+    schema = T.StructType([T.StructField(f.name, T.BinaryType() if f.name == "text" else f.dataType) for f in numbered.schema])
+    return write_work_table(numbered.mapInArrow(run, schema), "packed-documents")[0]
 
 
 def unpacked(column: pa.Array) -> pa.Array:
@@ -135,10 +136,9 @@ def unpacked(column: pa.Array) -> pa.Array:
 
 
 def with_spans(small: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Packed documents with the list of their ``spans``; an id may be null."""
-    lists = spans.groupBy(*KEYS).agg(F.collect_list(F.struct(*[c for c in spans.columns if c not in KEYS])).alias("_spans"))
-    lists = lists.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_spans")
-    return small.join(lists, small["doc_id"].eqNullSafe(lists["_id"]) & (small["text_key"] == lists["_key"]), how).drop("_id", "_key")
+    """Stored documents with the list of their ``spans``."""
+    lists = spans.groupBy(ROW).agg(F.collect_list(F.struct(*[c for c in spans.columns if c != ROW])).alias("_spans"))
+    return small.join(lists, ROW, how)
 
 
 def flat(spans: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
@@ -156,12 +156,12 @@ def every(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def windows(small: DataFrame, edges: DataFrame, window: int) -> DataFrame:
-    """The single windows of phrases at factor boundaries: ``doc_id, text_key, start, weight, hash``."""
+    """The single windows of phrases at factor boundaries: ``_row, start, weight, hash``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows, span = flat(b.column(3))
-            for at, to, data, offsets in text_chunks(unpacked(b.column(2))):
+            rows, span = flat(b.column(2))
+            for at, to, data, offsets in text_chunks(unpacked(b.column(1))):
                 words = find_words(data, offsets)
                 here = (rows >= at) & (rows < to)
                 row, start, n = rows[here], span["start"][here].astype(np.int64), span["n"][here].astype(np.int64)
@@ -169,22 +169,20 @@ def windows(small: DataFrame, edges: DataFrame, window: int) -> DataFrame:
                 row = np.repeat(row, n)
                 place = each + words.first[row - at]
                 hashes = slices(words.hashes(), place, place + window, WINDOW_SALT).view(np.int64)
-                keys = [b.column(i).take(pa.array(row)) for i in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*keys, pa.array(each.astype(np.int32)), pa.array(weight.astype(np.int32)), pa.array(hashes)], names)
+                yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(row)), pa.array(each.astype(np.int32)), pa.array(weight.astype(np.int32)), pa.array(hashes)], names)
 
-    names = [*KEYS, "start", "weight", "hash"]
-    kind = small.schema["doc_id"].dataType.simpleString()
-    joined = with_spans(small.select(*KEYS, "text"), edges.select(*KEYS, "start", "n", "weight"), "inner")
-    return joined.mapInArrow(run, f"doc_id {kind}, text_key int, start int, weight int, hash long")
+    names = [ROW, "start", "weight", "hash"]
+    joined = with_spans(small.select(ROW, "text"), edges.select(ROW, "start", "n", "weight"), "inner")
+    return joined.mapInArrow(run, f"{ROW} long, start int, weight int, hash long")
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
-    """``doc_id, text_key, start, n``: windows ``start .. start + n - 1`` of the document stand elsewhere too."""
-    marks = known_phrases(phrases(docs, window, gram))
-    single, _ = write_work_table(windows(packed(docs.select("doc_id", "text")), marks.where("weight is not null"), window), "windows")
+def repeated_spans(small: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
+    """``_row, start, n``: windows ``start .. start + n - 1`` of the stored document stand elsewhere too."""
+    marks = known_phrases(phrases(small, window, gram))
+    single, _ = write_work_table(windows(small, marks.where("weight is not null"), window), "windows")
     twice = single.groupBy("hash").agg(F.sum("weight").alias("copies")).where("copies > 1").select("hash")
-    at_edges = single.where("weight = 1").join(twice, "hash").select(*KEYS, "start", F.lit(1).alias("n"))
-    return marks.where("copied").select(*KEYS, "start", "n").unionByName(at_edges)
+    at_edges = single.where("weight = 1").join(twice, "hash").select(ROW, "start", F.lit(1).alias("n"))
+    return marks.where("copied").select(ROW, "start", "n").unionByName(at_edges)
 
 
 def cut(column: pa.Array, spans: pa.ListArray, window: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -234,7 +232,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     own = docs.columns
     names = [*own, "_n_words", "_n_removed"]
     schema = T.StructType([*docs.schema, T.StructField("_n_words", T.LongType()), T.StructField("_n_removed", T.LongType())])
-    return with_spans(packed(docs), repeated_spans(docs, window), "left").drop("text_key").mapInArrow(run, schema)
+    small = packed(docs)
+    return with_spans(small, repeated_spans(small, window), "left").mapInArrow(run, schema)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -40,6 +40,16 @@ def test_rows_that_share_an_id_are_cut_apart(spark, texts):
     assert sorted(r["_n_removed"] > 0 for r in got) == [False, False, True, True]
 
 
+def test_thousands_of_rows_without_ids(spark):
+    word = lambda i, j: f"v{i}x{j}"
+    clean = [" ".join(word(i, j) for j in range(60)) for i in range(1000)]
+    # Two made-up rows share each passage of 40 words.
+    shared = [" ".join([word(i, 0), *(f"p{i // 2}y{j}" for j in range(40)), word(i, 1)]) for i in range(1000, 2000)]
+    rows = [(None, text) for text in clean + shared]
+    got = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert {(r["_n_words"], r["_n_removed"]) for r in got} == {(60, 0), (42, 40)} and len(got) == 2000
+
+
 def test_simhash_groups(docs, texts):
     def fingerprint(text):
         words = (text or "").translate(LOWER).encode().split()
