@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from strata.session import drop_work_table, write_work_table
 
-#: Equal texts are neighbours: the upper half of the key is the text's, the lower half the id's.
-KEY = "shiftleft(cast(hash(text) AS bigint), 32) + (xxhash64(doc_id) & 4294967295)"
+#: Equal texts are neighbours: the upper half of the key is the text's, the lower half that of the stored row's number.
+KEY = "shiftleft(cast(hash(text) AS bigint), 32) + (xxhash64(_row) & 4294967295)"
 SIZE = "cast(octet_length(coalesce(text, '')) + 1 AS bigint)"
 PROBES = 48
-PIECE_BYTES = 32 << 20
+#: Rows are numbered within pieces of about so many bytes, or larger ones where that would make too many.
+PIECE_BYTES, MOST_PIECES = 32 << 20, 1 << 14
 LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
 
 
@@ -74,37 +75,57 @@ def boundaries(keys: DataFrame, wanted: list[tuple[int, int]]) -> list[int]:
             gaps[i] = (max(low, bounds[at - 1]) if at else low, min(high, bounds[at]) if at < len(bounds) else high)
 
 
+def piece_bounds(keys: DataFrame, edges: list[int], total: int) -> tuple[list[int], np.ndarray]:
+    """Boundaries of the exchanged pieces, ``edges`` among them, and the rows below each.
+
+    Keys are hashes, so even steps make even pieces, but for texts that stand in
+    many rows or are very long; what is still too large is cut up again.
+    """
+    pieces = min(MOST_PIECES, total // PIECE_BYTES + 1)
+    most = 2 * max(PIECE_BYTES, total // pieces)
+    bounds = sorted({*edges, *(LOWEST + (i << 64) // pieces for i in range(1, pieces))})
+    while bounds:
+        size, rows = counted(keys, bounds)
+        limits = [LOWEST, *bounds, HIGHEST]
+        large = np.diff(size, prepend=0, append=total) > most
+        several = np.append(np.diff(rows, prepend=0) > 1, True)
+        inner = {p for i in np.flatnonzero(large & several) for p in probes(limits[i], limits[i + 1])}
+        if not inner:
+            return bounds, rows
+        bounds = sorted({*bounds, *inner})
+    return [], np.zeros(0, np.int64)
+
+
 def sharded(docs: DataFrame, shards: int = 8, tolerance: float = 0.001) -> DataFrame:
     """``docs`` with ``_size``, ``_shard`` (0 to ``shards`` - 1) and ``_slot``, the gapless place in the shard.
 
     A row's size is its text's UTF-8 bytes plus 1; null texts have none. Shard
     sizes differ from the mean by ``tolerance`` of it, or by less than one
     document. Equal texts stay in one shard unless a boundary must run between
-    them. Null ids are keys like any other; rows equal in id and text have one key
-    and stay together. Needs ``doc_id`` and ``text``; other columns pass through.
+    them. Ids may repeat or be null. Needs ``text``; other columns pass through.
     """
-    spark = docs.sparkSession
-    keys, path = write_work_table(docs.select(F.expr(KEY).alias("key"), F.expr(SIZE).alias("size")), "shard-keys")
-    total = keys.agg(F.sum("size")).first()[0] or 0
-    pieces = max(1, round(total / shards / PIECE_BYTES))  # exchanged pieces of each shard
-    close, loose = int(tolerance * total / shards), total // shards // pieces // 10
+    # Row numbers are stored, as a second reading of the same rows could number them otherwise.
+    stored, _ = write_work_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    keyed = stored.withColumns({"_key": F.expr(KEY), "_size": F.expr(SIZE)})
+    keys, path = write_work_table(keyed.select("_key", "_size"), "shard-keys")
+    total = keys.agg(F.sum("_size")).first()[0] or 0
+    close = int(tolerance * total / shards)
     edges = boundaries(keys, [(total * i // shards, close) for i in range(1, shards)])
-    inner = [(total * i // (shards * pieces), loose) for i in range(1, shards * pieces) if i % pieces]
-    bounds = sorted([*edges, *boundaries(keys, inner)])
-    _, rows = counted(keys, bounds) if bounds else ([], [])
-    drop_work_table(spark, path)
-
-    starts = [0, *map(int, rows)]  # rows before each piece
-    shard_of = [0, *np.searchsorted(edges, bounds, "right").tolist()]
-    first = {s: starts[i] for i, s in reversed(list(enumerate(shard_of)))}
-    table = [(s, starts[i] - first[s]) for i, s in enumerate(shard_of)]
-    limits = F.array(*[F.lit(b).cast("long") for b in bounds]) if bounds else F.array().cast("array<long>")
-    piece = F.size(F.filter(limits, lambda b: b <= F.col("_key")))
-    held = F.array(*[F.struct(F.lit(s).alias("shard"), F.lit(o).cast("long").alias("offset")) for s, o in table])
-    order = Window.partitionBy("_piece").orderBy("_key", "doc_id")
-    placed = docs.withColumns({"_key": F.expr(KEY), "_size": F.expr(SIZE)}).withColumn("_piece", piece)
-    placed = placed.withColumn("_place", F.row_number().over(order) - 1).withColumn("_held", F.get(held, F.col("_piece")))
-    return placed.select(*docs.columns, "_size", F.col("_held.shard").alias("_shard"), (F.col("_held.offset") + F.col("_place")).alias("_slot"))
+    bounds, rows = piece_bounds(keys, edges, total)
+    drop_work_table(docs.sparkSession, path)
+
+    limits, starts = np.array(bounds, np.int64), np.concatenate([[0], rows]).astype(np.int64)
+    shard = np.searchsorted(np.array(edges, np.int64), np.concatenate([[LOWEST], limits]), "right").astype(np.int32)
+    before = starts - starts[np.searchsorted(shard, shard)]  # rows of the shard in earlier pieces
+
+    def held(key: pa.Array) -> pa.Array:
+        piece = np.searchsorted(limits, key.to_numpy(), "right")
+        return pa.StructArray.from_arrays([pa.array(piece), pa.array(shard[piece]), pa.array(before[piece])], ["piece", "shard", "before"])
+
+    held = F.arrow_udf(held, "piece long, shard int, before long")
+    order = Window.partitionBy("_held.piece").orderBy("_key", "_row")
+    placed = keyed.withColumn("_held", held("_key")).withColumn("_place", F.row_number().over(order) - 1)
+    return placed.select(*docs.columns, "_size", F.col("_held.shard").alias("_shard"), (F.col("_held.before") + F.col("_place")).alias("_slot"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

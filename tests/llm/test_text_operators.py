@@ -1,6 +1,7 @@
 """Operators on whole texts against brute force, on made-up documents."""
 
 import re
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -153,14 +154,35 @@ def test_furniture_limit_does_not_grow_with_the_host(spark):
     assert all(left[i]["text"] == (f"{body(i)}\n" if i < 20 else rows[i][1]) for i in range(400))
 
 
-def test_shards_are_even_and_gapless(docs, texts):
+def shards_of(rows, shards):
+    """Bytes of each shard; every row's size and place are checked on the way."""
+    assert all(r["_size"] == len((r["text"] or "").encode()) + 1 for r in rows)
+    held = [[r for r in rows if r["_shard"] == s] for s in range(shards)]
+    assert sum(map(len, held)) == len(rows)
+    assert all(sorted(r["_slot"] for r in h) == list(range(len(h))) for h in held)
+    return [sum(r["_size"] for r in h) for h in held]
+
+
+@pytest.mark.parametrize("piece_bytes", [sharding.PIECE_BYTES, 2000])
+def test_shards_are_even_and_gapless(docs, texts, monkeypatch, piece_bytes):
+    monkeypatch.setattr(sharding, "PIECE_BYTES", piece_bytes)
     rows = sharding.sharded(docs, shards=3).collect()
-    sizes = [sum(r["_size"] for r in rows if r["_shard"] == s) for s in range(3)]
-    assert sum(sizes) == sum(len((t or "").encode()) + 1 for t in texts)
+    assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
+    sizes = shards_of(rows, 3)
     assert max(sizes) - min(sizes) <= 2 * max(r["_size"] for r in rows)
-    for s in range(3):
-        slots = sorted(r["_slot"] for r in rows if r["_shard"] == s)
-        assert slots == list(range(len(slots)))
+
+
+def test_shards_of_many_copies(spark):
+    rows = [(None, "the same text again")] * 4000 + [(i, f"text number {i:07}") for i in range(4000)]
+    sizes = shards_of(sharding.sharded(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect(), 8)
+    assert max(sizes) - min(sizes) <= 2 * 20 + 0.002 * sum(sizes) / 8
+
+
+def test_shard_report(spark, tmp_path):
+    rows = [(1, "é"), (None, None), (2, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: tuple(r)[1:4] for r in sharding.document_shards(spark, str(tmp_path)).collect()}
+    assert got == {1: (3, zlib.crc32("é".encode()), "bytes"), None: (1, 0, "bytes"), 2: (1, 0, "bytes")}
 
 
 def test_license_phrases_and_templates(spark):
