@@ -2,11 +2,13 @@
 
 Only the histogram of piece lengths decides how sequences are filled, so the
 driver works on at most one count per length, whatever the corpus. The filling
-patterns come from the configuration linear program, solved by multiplicative
-weights: each round prices the lengths by how much of them is still unplaced, a
-knapsack program finds the best pattern at these prices, and a whole number of
-sequences takes it. What rounding leaves over is placed best-fit, many equal
-sequences at a time.
+patterns come from the configuration linear program: how many sequences, in
+fractions, take each pattern so that all pieces have a place. Multiplicative
+weights solve it. Lengths that the patterns cover too little rise in price, those
+covered too much fall, and a knapsack program finds better patterns at these
+prices, until the solution is close to the bound that the prices prove. It is then
+rounded to whole sequences; what that leaves over is solved again while this
+places much of it, and the rest is placed best-fit.
 """
 
 from __future__ import annotations
@@ -25,8 +27,14 @@ from strata.session import write_work_table
 
 CAPACITY = 2048
 SEPARATOR = 0
-ROUNDS = 250
-FULL = 0.999
+#: The program is solved to this share above its bound, or for so many rounds of pricing.
+GAP, ROUNDS = 0.001, 60
+#: Updates of the patterns' shares in each round, and how sharply prices follow coverage in the first and last one.
+UPDATES, SHARPNESS = 50, (1, 40)
+#: Patterns join when worth this share of the best one, at this share of what would cover their length.
+NEARLY_BEST, FIRST_SHARE = 0.85, 0.3
+#: The rest is solved again while this places more than a tenth of it.
+WORTHWHILE = 0.1
 #: Pieces of one length that one task may number.
 RANKED_AT_ONCE = 5_000
 #: ``lengths`` of the pieces in a sequence, and how many sequences are filled so.
@@ -55,38 +63,77 @@ def token_pieces(docs: DataFrame, capacity: int, ranks: bytes) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
-def best_pattern(values: np.ndarray, capacity: int) -> list[int]:
-    """Lengths with the greatest total value that fit; ``values[l - 1]`` is that of length ``l``, 0 if not on offer."""
+def best_patterns(values: np.ndarray, capacity: int) -> tuple[list[list[int]], np.ndarray]:
+    """For each length on offer the most valuable pattern that holds it, and their values.
+
+    ``values[l - 1]`` is that of length ``l``, 0 if it is not on offer. One knapsack
+    table serves all: a pattern is a first piece and the best filling of what it leaves.
+    """
     best, taken = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
     for room in range(1, capacity + 1):
         offers = values[:room] + best[room - 1 :: -1][:room]
         taken[room] = room - offers[::-1].argmax()  # the longest of equals; short ones fill gaps later
         best[room] = offers[taken[room] - 1]
-    pattern, room = [], capacity
-    while room and values[taken[room] - 1] > 0:
-        pattern.append(int(taken[room]))
-        room -= taken[room]
-    return pattern
+    lengths = np.flatnonzero(values) + 1
+    patterns, room = [[length] for length in lengths.tolist()], capacity - lengths
+    going = np.arange(len(lengths))
+    while len(going):
+        piece = taken[room[going]]
+        fits = (room[going] > 0) & (values[piece - 1] > 0)
+        going, piece = going[fits], piece[fits]
+        for i, length in zip(going.tolist(), piece.tolist()):
+            patterns[i].append(length)
+        room[going] -= piece
+    return patterns, values[lengths - 1] + best[capacity - lengths]
+
+
+def linear_program(counts: np.ndarray, capacity: int) -> tuple[list[tuple[int, ...]], np.ndarray, float]:
+    """Patterns, the fractional number of sequences that take each, and a lower bound on all sequences."""
+    lengths = np.flatnonzero(counts)
+    n, size = counts[lengths].astype(float), lengths / capacity
+    number = np.zeros(capacity + 1, np.int64)
+    number[lengths] = np.arange(len(lengths))
+    prices, bound, known, missing = size, 0.0, {}, 1.0
+    shares, owner, held = np.zeros(0), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for sharpness in np.geomspace(*SHARPNESS, ROUNDS):
+        values = np.zeros(capacity)
+        values[lengths - 1] = prices
+        patterns, worth = best_patterns(values, capacity)
+        # No pattern is worth more than the best, so this many sequences are needed at least.
+        bound = max(bound, float(prices @ n / worth.max()))
+        new = {}
+        for i in np.flatnonzero(worth >= (NEARLY_BEST * worth.max() if known else 0)).tolist():
+            pattern = tuple(sorted(patterns[i], reverse=True))
+            if pattern not in known:
+                new[pattern] = n[i] / pattern.count(lengths[i]) * (FIRST_SHARE if len(shares) else 1)
+                known[pattern] = len(known)
+        owner = np.concatenate([owner, *[np.full(len(p), known[p]) for p in new]])
+        held = np.concatenate([held, *[number[list(p)] for p in new]])
+        shares = np.concatenate([shares, list(new.values())])
+        for _ in range(UPDATES):
+            covered = np.bincount(held, shares[owner], len(n)) / n
+            prices = size * np.maximum(covered, 1e-9) ** -sharpness
+            prices /= prices.max()
+            worth = np.bincount(owner, prices[held], len(shares))
+            shares = shares * (worth / (shares @ worth / shares.sum())) ** (1 / sharpness)
+            shares /= np.average(np.bincount(held, shares[owner], len(n)) / n, weights=n * size)
+        before, missing = missing, np.maximum(1 - np.bincount(held, shares[owner], len(n)) / n, 0) @ (n * size) / (n @ size)
+        # With very many lengths full patterns abound; what they miss is solved with the rest.
+        if shares.sum() <= (1 + GAP) * bound and (missing <= GAP or 0.1 < 0.97 * before < missing):
+            break
+    return list(known), shares, bound
 
 
-def linear_program(counts: np.ndarray, capacity: int, rounds: int = ROUNDS) -> list[Pattern]:
-    """Patterns for most of ``counts`` (by length, from 0), each for a whole number of sequences.
-
-    On offer are the lengths of which enough is left for any pattern. It ends when
-    these no longer fill a sequence, which best-fit then does with all that is left.
-    """
-    patterns, left = [], counts.astype(np.int64).copy()
-    lengths = np.arange(1, capacity + 1)
-    for _ in range(rounds):
-        weights = np.exp(left[1:] / np.maximum(counts[1:], 1))
-        pattern = best_pattern(lengths * weights * (left[1:] >= capacity // lengths), capacity)
-        if sum(pattern) < FULL * capacity:
-            break
-        used = np.bincount(pattern, minlength=capacity + 1)
-        times = max(1, min(int(left[n] // used[n]) for n in set(pattern)) // 2)
-        left -= times * used
-        patterns.append((tuple(pattern), times))
-    return patterns
+def rounded(patterns: list[tuple[int, ...]], shares: np.ndarray, left: np.ndarray) -> list[Pattern]:
+    """Whole numbers of sequences, the most frequent patterns first; takes their pieces out of ``left``."""
+    chosen = []
+    for i in np.argsort(-shares, kind="stable").tolist():
+        lengths, each = np.unique(patterns[i], return_counts=True)
+        times = min(round(float(shares[i])), int((left[lengths] // each).min()))
+        if times:
+            left[lengths] -= times * each
+            chosen.append((patterns[i], times))
+    return chosen
 
 
 def best_fit(counts: np.ndarray, capacity: int) -> list[Pattern]:
@@ -112,11 +159,15 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[Pattern]:
 
 def plan(counts: np.ndarray, capacity: int) -> list[Pattern]:
     """Patterns that place every piece of ``counts``, the number of pieces by length."""
-    chosen = linear_program(counts, capacity)
-    left = counts.astype(np.int64).copy()
-    for pattern, times in chosen:
-        left -= times * np.bincount(pattern, minlength=capacity + 1)
-    return chosen + best_fit(left, capacity)
+    lengths, left, chosen = np.arange(capacity + 1), counts.astype(np.int64).copy(), []
+    while before := int(left @ lengths):
+        patterns, shares, _ = linear_program(left, capacity)
+        chosen += rounded(patterns, shares, left)
+        if before - left @ lengths <= WORTHWHILE * before:
+            break
+    # A few pieces may fit better without the program.
+    plans = chosen + best_fit(left, capacity), best_fit(counts, capacity)
+    return min(plans, key=lambda patterns: sum(times for _, times in patterns))
 
 
 def places(patterns: list[Pattern]) -> np.ndarray:

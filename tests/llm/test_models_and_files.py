@@ -41,6 +41,25 @@ def test_packing_plan_places_every_piece():
     assert sum(n for _, n in plan) <= 1.001 * (counts * np.arange(513)).sum() / 512 + 1
 
 
+def test_few_lengths_are_packed_as_tightly_as_can_be():
+    counts = np.zeros(2049, np.int64)
+    counts[[1034, 530, 515, 490]] = 1000, 1000, 1000, 2000
+    patterns, shares, bound = packing.linear_program(counts, 2048)
+    assert 1499 < bound <= 1500 and abs(shares.sum() - 1500) < 1
+    assert sum(n for _, n in packing.plan(counts, 2048)) == 1500
+    assert sum(n for _, n in packing.best_fit(counts, 2048)) == 1750
+
+
+@pytest.mark.parametrize("lengths", [1, 3, 10, 60])
+def test_no_more_sequences_than_near_the_bound(lengths):
+    rng = np.random.default_rng(lengths)
+    counts = np.zeros(2049, np.int64)
+    counts[rng.integers(200, 1500, lengths)] = rng.integers(100, 3000, lengths)
+    plan = packing.plan(counts, 2048)
+    assert (sum(n * np.bincount(held, minlength=2049) for held, n in plan) == counts).all()
+    assert sum(n for _, n in plan) <= 1.01 * packing.linear_program(counts, 2048)[2] + lengths
+
+
 @pytest.mark.parametrize("block_bytes", [4, 6, 1000])
 def test_token_counts_over_block_boundaries(spark, tmp_path, block_bytes):
     files = {"a": [5, 6, 9, 9, 1, 9], "b/c": [1, 2, 3, 4, 5, 6, 7], "d": [9], "e": []}
