@@ -1,18 +1,22 @@
 """The main text of web pages, by the container that a host's pages agree on.
 
-Each page names the innermost container that holds all its running text, as a path
-of tags and classes without numbers. The pages of a host vote, and the text is then
-taken from the winning path; a page where that would lose text keeps its own choice.
+Containers are told by paths of tags and classes without numbers. Some hold the same
+texts on many pages of a host: its furniture. Leaving that aside, each page scores
+its containers by their running text and names the innermost one that holds all of
+it. The pages of a host vote on these paths, and the text is then taken from the
+winning one, whatever lies outside it; a page that doesn't have it, or next to
+nothing in it, keeps its own choice.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +41,10 @@ ASIDE_NAMES = set(
 )
 #: Of these names, parts that may well be longer than the article.
 TALK_NAMES = set("comment comments disqus replies respond".split())
+#: A container is furniture if it is on so many pages of a host, and each of its texts on two of them on average.
+FURNITURE_PAGES = 3
+#: A page with less than this share of its running text in the winning container goes its own way.
+NEARLY_EMPTY = 0.1
 HOST = r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 Block = tuple[tuple[str, ...], str, int]
 
@@ -144,30 +152,56 @@ def blocks(html: str) -> list[Block]:
     return [block for block, numbers in zip(result, inside) if kept.issuperset(numbers)]
 
 
-def whole_containers(found: list[Block]) -> list[str]:
-    """The paths of containers that hold all of the page's text but links, innermost last."""
+def container_text(found: list[Block]) -> dict[str, int]:
+    """Characters of running text in each container's path."""
     held: dict[str, int] = defaultdict(int)
     for paths, text, linked in found:
         for path in dict.fromkeys(paths):
             held[path] += running(text, linked)
-    everything = sum(running(text, linked) for _, text, linked in found)
-    return sorted((p for p, n in held.items() if n == everything), key=lambda p: (p.count(">"), p))
+    return held
 
 
-def best_container(found: list[Block]) -> str | None:
-    """The path of the innermost container outside which there are only links."""
-    return next(reversed(whole_containers(found)), None)
+def best_container(found: list[Block], furniture: Collection[str] = ()) -> str | None:
+    """The path of the innermost container outside which there are only links and ``furniture``."""
+    own = [block for block in found if not set(furniture) & set(block[0])] or found
+    everything = sum(running(text, linked) for _, text, linked in own)
+    return max((p for p, n in container_text(own).items() if n == everything), key=lambda p: (p.count(">"), p), default=None)
 
 
-def main_text(html: str | None, path: str | None) -> str:
-    """The blocks under the containers at ``path``, joined by an empty line.
+def side_texts(found: list[Block]) -> dict[str, int]:
+    """A hash of the text in each container that holds less than half of the page's."""
+    everything, held = sum(running(text, linked) for _, text, linked in found), container_text(found)
+    texts: dict[str, list[str]] = defaultdict(list)
+    for paths, text, _ in found:
+        for path in dict.fromkeys(paths):
+            if 2 * held[path] < everything:
+                texts[path].append(text)
+    return {path: xxhash.xxh64_intdigest("\n".join(t)) >> 1 for path, t in texts.items()}
 
-    Where that path would lose text of this page, its own best one is taken.
-    """
+
+def main_text(html: str | None, path: str | None, furniture: Collection[str] = ()) -> str:
+    """The blocks under the containers at ``path``, joined by an empty line; ``path`` is the host's choice."""
     found = blocks(html or "")
-    whole = whole_containers(found)
-    best = path if path in whole else next(reversed(whole), None)
-    return "\n\n".join(text for paths, text, _ in found if best is None or best in paths)
+    held = container_text(found).get(path, 0)
+    if not held or held < NEARLY_EMPTY * sum(running(text, linked) for _, text, linked in found):
+        path = best_container(found, furniture)
+    return "\n\n".join(text for paths, text, _ in found if path is None or path in paths)
+
+
+def host_furniture(pages: DataFrame) -> DataFrame:
+    """``_host, _furniture``: the paths of containers that hold the same texts on many pages of a host."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            rows = [(host, *side) for host, html in zip(*(c.to_pylist() for c in b.columns)) for side in side_texts(blocks(html or "")).items()]
+            columns = zip(*rows) if rows else [[], [], []]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int64()))], ["_host", "_path", "_text"])
+
+    sides = pages.select("_host", "html").mapInArrow(run, "_host string, _path string, _text long")
+    texts = sides.groupBy("_host", "_path", "_text").count()
+    paths = texts.groupBy("_host", "_path").agg(F.sum("count").alias("pages"), F.count(F.lit(1)).alias("texts"))
+    same = paths.where((F.col("pages") >= FURNITURE_PAGES) & (2 * F.col("texts") <= F.col("pages")))
+    return same.groupBy("_host").agg(F.collect_list("_path").alias("_furniture"))
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
@@ -175,10 +209,10 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            paths = [best_container(blocks(html.as_py() or "")) for html in b.column(1)]
+            paths = [best_container(blocks(html or ""), furniture or ()) for html, furniture in zip(b.column(1).to_pylist(), b.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(paths, pa.string())], ["_host", "_path"])
 
-    named = pages.select("_host", "html").mapInArrow(run, "_host string, _path string").where("_path is not null")
+    named = pages.select("_host", "html", "_furniture").mapInArrow(run, "_host string, _path string").where("_path is not null")
     votes = named.groupBy("_host", "_path").count()
     order = Window.partitionBy("_host").orderBy(F.desc("count"), "_path")
     return votes.withColumn("_n", F.row_number().over(order)).where("_n = 1").select("_host", "_path")
@@ -187,22 +221,25 @@ def host_paths(pages: DataFrame) -> DataFrame:
 def extracted(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of every page.
 
-    Null and empty pages, and pages without an article, have an empty text. Pages
-    whose url is null or names no host share one vote. Repeated rows are kept.
+    Null and empty pages, and pages without an article, have an empty text. A page
+    whose url is null or names no host decides for itself. Repeated rows are kept.
     Other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = [main_text(html.as_py(), path.as_py()) for html, path in zip(b.column(2), b.column(3))]
+            texts = [main_text(*page) for page in zip(*(b.column(i).to_pylist() for i in (2, 3, 4)))]
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1))
+    host = F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit(""))
     hosted = pages.select("page_id", "url", "html", host.alias("_host"))
-    agreed, _ = write_work_table(host_paths(hosted), "host-paths")
+    named = hosted.where("_host is not null")
+    furniture, _ = write_work_table(host_furniture(named), "host-furniture")
+    agreed, _ = write_work_table(host_paths(named.join(furniture, "_host", "left")), "host-paths")
     kind = pages.schema["page_id"].dataType.simpleString()
-    joined = hosted.join(agreed, "_host", "left").select("page_id", "url", "html", "_path")
-    return joined.mapInArrow(run, f"page_id {kind}, url string, text string")
+    joined = hosted.join(agreed, "_host", "left").join(furniture, "_host", "left")
+    told = joined.select("page_id", "url", "html", "_path", F.coalesce("_furniture", F.array().cast("array<string>")).alias("_furniture"))
+    return told.mapInArrow(run, f"page_id {kind}, url string, text string")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,7 +92,21 @@ def test_text_beside_the_body_container_stays():
     path = html_text.best_container(html_text.blocks(page))
     expected = ["Title", "Lead", ("Long body. " * 50).strip(), "Last"]
     assert path == ">body>article" and html_text.main_text(page, path).split("\n\n") == expected
-    assert html_text.main_text(page, f"{path}>div.body").split("\n\n") == expected
+
+
+def test_the_host_decides(spark):
+    # Made-up pages: a notice that no name gives away, and one page with a poll of its own.
+    words = lambda i, n: " ".join(f"w{i}x{j}" for j in range(n))
+    article = lambda i: f"<div class='t{i}'><h1>{words(i, 3)}</h1><p>{words(i, 9)}</p><div class=story>{words(i, 40)}</div></div>"
+    notice = "<div class='box7'><p>Get our letter every Friday, free of charge.</p></div>"
+    pages = {i: f"<body><div id=top><a href=/>Start</a></div>{article(i)}{notice}</body>" for i in range(50)}
+    pages[7] = pages[7].replace("</body>", "<div class=extra>Which of these five do you like best?</div></body>")
+    pages[8] = f"<body><main><p>{words(8, 30)}</p></main>{notice}</body>"
+    expected = {i: "\n\n".join([words(i, 3), words(i, 9), words(i, 40)]) for i in range(50)} | {8: words(8, 30)}
+    rows = [(i, f"https://News.example:80/{i}", html) for i, html in pages.items()] + [(99, "nowhere", pages[7])]
+    got = {r["page_id"]: r["text"] for r in html_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()}
+    assert {i: got[i] for i in range(50)} == expected
+    assert "like best" in got[99] and "like best" in html_text.main_text(pages[7], None)
 
 
 @pytest.mark.parametrize("wrapper, tag", [("content-sidebar-wrap", "div"), ("site has-sidebar", "main"), ("has-comments", "article")])
