@@ -1,11 +1,13 @@
-"""License notices in documents, by exact set-similarity join with templates.
-
-A stretch of text matches a template when it holds at least ``CONTAINMENT`` of the
-template's distinct words. Stretches are all runs of ``STRETCH_WORDS`` words, across
-line breaks, as notices are often wrapped. Words are put in order of their frequency
-in the whole corpus, rarest first. A matching stretch must then hold one of the first
-few words of the template (prefix filter); only stretches around those are counted in
-full, so no match is lost. Named phrases are looked for besides.
+"""License notices in documents, by exact set-similarity join with licence texts.
+
+A block of text matches a template when it holds at least ``CONTAINMENT`` of the
+template's distinct words. Blocks are all runs of as many words as the template has,
+and a few more, across line breaks, as notices are often wrapped. Words are put in
+order of their frequency in the whole corpus, rarest first. Three filters then spare
+most blocks the exact count, and lose no match: a block must hold one of the
+template's first few words (prefix), as many of its words as a match needs, repeats
+included (length), and the rarest word it holds must leave enough after it in the
+template (position). Named phrases are looked for besides.
 """
 
 from __future__ import annotations
@@ -19,45 +21,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.license_texts import TEMPLATES
 from strata.llm.text_hashes import LOWERED, NO_WORD, Words, find_words, text_chunks
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Notices as licences ask for them, and as they are often shortened.
-TEMPLATES = [
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("apache", "licensed under the apache license version 2 0"),
-    ("apache", "you may not use this file except in compliance with the license"),
-    ("gpl", "licensed under the gnu general public license version 3"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("mpl", "this source code form is subject to the terms of the mozilla public license"),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-sa", "licensed under cc by sa 4 0"),
-    ("all-rights-reserved", "all rights reserved"),
-]
 CONTAINMENT = 0.9
-#: Room for a notice with words put in, or with comment marks at each line.
-STRETCH_WORDS = 64
+#: Words put into a notice, such as names: at most one for so many of its own.
+WORDS_PER_INSERTION = 5
 
 
 @dataclass
 class Template:
-    """Distinct words by number, rarest in the corpus first, and how many of them a match needs."""
+    """Distinct words by number, rarest in the corpus first, how many of them a match needs, and a block's length."""
 
     label: str
     words: list[int]
     needed: int
+    block: int
 
     @property
     def prefix(self) -> list[int]:
         return self.words[: len(self.words) - self.needed + 1]
 
 
+def plain_words(text: str) -> list[str]:
+    data = LOWERED[np.frombuffer(text.encode(), np.uint8)]
+    found = find_words(data, np.array([0, len(data)]), NO_WORD)
+    return [data[a:b].tobytes().decode() for a, b in zip(found.starts, found.ends)]
+
+
 def vocabulary() -> tuple[list[str], np.ndarray, np.ndarray]:
     """The words of all templates and phrases, their sorted hashes, and the word number of each hash."""
-    words = sorted({w for text in [*PHRASES, *(t for _, t in TEMPLATES)] for w in text.split()})
+    words = sorted({w for text in [*PHRASES, *(t for _, t in TEMPLATES)] for w in plain_words(text)})
     data = np.frombuffer(" ".join(words).encode(), np.uint8)
     hashes = find_words(data, np.array([0, len(data)])).hashes()
     return words, np.sort(hashes), np.argsort(hashes)
@@ -94,8 +89,9 @@ def ordered_templates(frequency: list[int], containment: float = CONTAINMENT) ->
     number = {w: i for i, w in enumerate(VOCABULARY)}
     result = []
     for label, text in TEMPLATES:
-        words = sorted({number[w] for w in text.split()}, key=lambda i: (frequency[i], i))
-        result.append(Template(label, words, math.ceil(containment * len(words))))
+        own = [number[w] for w in plain_words(text)]
+        words = sorted(set(own), key=lambda i: (frequency[i], i))
+        result.append(Template(label, words, math.ceil(containment * len(words)), len(own) + len(own) // WORDS_PER_INSERTION))
     return result
 
 
@@ -110,22 +106,34 @@ def phrase_places(number: np.ndarray, text: np.ndarray) -> Iterator[tuple[str, n
 
 
 def matches(words: Words, number: np.ndarray, text: np.ndarray, templates: list[Template]) -> Iterator[tuple[int, str, float]]:
-    """``text number, label, containment`` of every text with a stretch that matches a template, by its best stretch."""
+    """``text number, label, containment`` of every text with a block that matches a template, by its best block."""
     known = np.flatnonzero(number >= 0)
     for template in templates:
         rare = known[np.isin(number[known], template.prefix)]
         if not len(rare):
             continue
         hits = known[np.isin(number[known], template.words)]
-        near = np.searchsorted(rare, hits + STRETCH_WORDS) > np.searchsorted(rare, hits - STRETCH_WORDS, "right")
-        hits = hits[near]
-        # A word is in the stretch that ends at a hit if it was last seen after the stretch began.
-        begin = np.maximum(hits - STRETCH_WORDS + 1, words.first[text[hits]])
-        held = np.zeros(len(hits), np.int64)
-        for word in template.words:
-            held += np.maximum.accumulate(np.where(number[hits] == word, hits, -1)) >= begin
+        # Blocks end at a template's word; only those with a word of the prefix count.
+        begin = np.maximum(hits - template.block + 1, words.first[text[hits]])
+        candidate = np.searchsorted(rare, hits, "right") > np.searchsorted(rare, begin)
+        candidate &= np.arange(1, len(hits) + 1) - np.searchsorted(hits, begin) >= template.needed
+        ends = np.flatnonzero(candidate)
+        if not len(ends):
+            continue
+        # A word is in the block if it was last seen after the block began.
+        last = lambda word: np.maximum.accumulate(np.where(number[hits] == word, hits, -1))[ends] >= begin[ends]
+        held, rarest = np.zeros(len(ends), np.int64), np.full(len(ends), len(template.words))
+        for i, word in enumerate(template.words):
+            if i == len(template.prefix):
+                enough = len(template.words) - rarest >= template.needed
+                ends, held, rarest = ends[enough], held[enough], rarest[enough]
+                if not len(ends):
+                    break
+            seen = last(word)
+            held += seen
+            rarest = np.where(seen, np.minimum(rarest, i), rarest)
         enough = held >= template.needed
-        found, at = np.unique(text[hits[enough]], return_index=True)
+        found, at = np.unique(text[hits[ends[enough]]], return_index=True)
         if len(found):
             for i, n in zip(found.tolist(), np.maximum.reduceat(held[enough], at).tolist()):
                 yield i, template.label, n / len(template.words)

@@ -1,5 +1,6 @@
 """Operators on whole texts against brute force, on made-up documents."""
 
+import random
 import re
 import zlib
 from collections import Counter
@@ -8,7 +9,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from strata.llm import decontamination, licenses, quality_rules, sharding, simhash, substring_dedup
+from strata.llm import decontamination, license_texts, licenses, quality_rules, sharding, simhash, substring_dedup
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 PLAIN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -201,6 +202,46 @@ def test_license_phrases_and_templates(spark):
     assert got[4][4:6] == ("", "mit")
 
 
+def test_license_blocks_against_plain_search(spark):
+    rng = random.Random(8)
+    templates = [(label, plain_words(text)) for label, text in license_texts.TEMPLATES]
+
+    def changed(words):
+        kept = [w for w in words if rng.random() > rng.choice([0, 0.05, 0.1, 0.2])]
+        for _ in range(rng.choice([0, 1, len(words) // 4])):
+            kept.insert(rng.randint(0, len(kept)), "acme")
+        return kept
+
+    def filler(n):
+        return [rng.choice(["the", "of", "license", "mit", "all", "rights", "and", "software", "x"]) for _ in range(n)]
+
+    rows = []
+    for i in range(150):
+        words = filler(rng.randint(0, 30)) + changed(rng.choice(templates)[1]) + filler(rng.randint(0, 30))
+        rows.append((i, "".join(w.upper() + rng.choice([" ", "\n# ", ", "]) for w in words)))
+    got = {r["doc_id"]: r for r in licenses.notices(spark.createDataFrame(rows, "doc_id long, text string").repartition(2)).collect()}
+    for i, text in rows:
+        words, found, best = plain_words(text), set(), 0.0
+        for label, own in templates:
+            block, distinct = len(own) + len(own) // 5, set(own)
+            share = max((len(distinct & set(words[max(0, e - block) : e])) / len(distinct) for e in range(1, len(words) + 1)), default=0)
+            if share >= 0.9:
+                found.add(label)
+                best = max(best, share)
+        base = set(filter(None, got[i]["base_labels"].split(",")))
+        assert got[i]["labels"] == ",".join(sorted(found | base))
+        assert got[i]["score"] == (1.0 if base else pytest.approx(best))
+
+
+def test_prose_is_no_license(spark):
+    prose = [
+        "All visitors have equal rights. Two seats near the door are reserved for staff.",
+        "They released a report under which the mit campus must renew its license",
+    ]
+    got = licenses.notices(spark.createDataFrame(list(enumerate(prose)), "doc_id long, text string")).collect()
+    assert [(r["labels"], r["score"]) for r in got] == [("", 0.0)] * 2
+
+
 def test_wrapped_license_notices(spark):
     bsd = """/*
  * Redistribution and use in source and binary forms, with or without
