@@ -43,6 +43,20 @@ def coerce_timestamp(c: Column) -> Column:
     return F.when(t.rlike(DECIMAL_SYNTAX), from_number).otherwise(from_text)
 
 
+def repaired_time(c: Column) -> Column:
+    """The instant of a text that counts something else than whole epoch seconds; NULL if it can't be told.
+
+    13 digits are milliseconds, digits with a point and zeros are seconds, and an
+    ISO date-time with seconds is taken in its own offset, or in UTC without one.
+    """
+    t = strip(c)
+    seconds = F.when(t.rlike(r"^\d+\.0*$"), F.regexp_replace(t, r"\..*$", "").try_cast("long"))
+    seconds = F.when(seconds <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
+    dated = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"), t.try_cast("timestamp"))
+    dated = F.when(F.unix_micros(dated).between(_MIN_MICROS, _MAX_MICROS), dated)
+    return F.when(t.rlike(r"^\d{13}$"), F.timestamp_millis(t.try_cast("long"))).otherwise(F.coalesce(seconds, dated))
+
+
 def to_utc(df, cols):
     """Make the named time columns UTC timestamps with microsecond precision.
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.text import clean_lower
 from strata.plans import gold
 from strata.plans.layers import bronze_from_raw, silver_from_bronze
 from strata.plans.quality import Rule, audit, blocked, gate, report_only
@@ -34,7 +35,7 @@ from strata.sinks.tables import (
     table_exists,
     write_batches,
 )
-from strata.sinks.versions import create_table, stage, widen_table
+from strata.sinks.versions import create_table, read_table, stage, widen_table
 from strata.sources.landing import csv_uploads, raw_from_tables
 from strata.sources.objects import list_csv_objects, read_csv_uploads
 
@@ -266,6 +267,19 @@ def gold_refresh(spark: SparkSession, silver: DataFrame, warehouse: Warehouse) -
     return spark.createDataFrame(written, "table_name string, row_count long")
 
 
+def purged_senders(warehouse: Warehouse) -> str:
+    return warehouse.path("meta", "purged_senders")
+
+
+def unpurged(spark: SparkSession, warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """``raw`` without the rows that a purge took out; later rows of the same senders stay."""
+    if not table_exists(spark, purged_senders(warehouse)):
+        return raw
+    gone = read_table(spark, purged_senders(warehouse)).groupBy("sender").agg(F.max("purged_upto").alias("purged_upto"))
+    out = (clean_lower("sending_address") == gone["sender"]) & (F.col(BATCH_COLUMN) <= gone["purged_upto"])
+    return raw.join(gone, out, "left_anti")
+
+
 def full_rebuild(
     spark: SparkSession,
     files: DataFrame,
@@ -283,7 +297,7 @@ def full_rebuild(
     """
     use_utc(spark)
     ensure_layers(spark, warehouse)
-    raw = stage(raw_from_tables(files, rows), warehouse.raw)
+    raw = stage(unpurged(spark, warehouse, raw_from_tables(files, rows)), warehouse.raw)
     bronze = stage(bronze_from_raw(raw.rows()), warehouse.bronze)
     silver = stage(silver_from_bronze(bronze.rows()), warehouse.silver)
     for layer in (raw, bronze, silver):

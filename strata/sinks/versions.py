@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -60,7 +61,7 @@ class Version:
     @property
     def batches(self) -> dict[int, int]:
         """Rows of each batch of the table."""
-        return {b: n for part in self.parts for b, n in part.batches.items()}
+        return dict(sum((Counter(part.batches) for part in self.parts), Counter()))
 
     @property
     def mark(self) -> dt.datetime | None:
@@ -214,6 +215,14 @@ class Staged:
         return publish(self.spark, self.path, Version(table.number + 1, self.schema, tuple(parts)))
 
 
+    def append(self) -> Version:
+        """Add this part's rows to those that its batches have."""
+        table = current(self.spark, self.path)
+        if not self.part.batches:
+            return table
+        return publish(self.spark, self.path, Version(table.number + 1, self.schema, (*table.parts, self.part)))
+
+
 def stage(df: DataFrame, path: str, by_batch: bool = True, files: int | None = None) -> Staged:
     """Write ``df`` as a part of the table at ``path``, which needs not exist yet.
 
