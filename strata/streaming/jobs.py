@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.plans import build
 from strata.plans import runs as P
 from strata.plans.jobs import rules
+from strata.plans.layers_sql import with_layers
 from strata.schemas import TXN_COLUMNS, TXN_SCHEMA
 from strata.session import use_utc, work_dir
 from strata.sinks.snapshots import read_snapshot
 from strata.sinks.tables import Warehouse, read_layer, read_or_empty
+from strata.sinks.versions import read_table
 from strata.streaming import layers as S
 
 
@@ -76,3 +78,16 @@ def stream_dedup_across_batches(spark: SparkSession, folder: str) -> DataFrame:
     _run(S.start_dedup(spark, wh, wh.path("_checkpoints", "dedup")))
     return read_or_empty(spark, wh.path("silver", "transactions_unique"), TXN_SCHEMA).select(*TXN_COLUMNS)
 
+
+def stream_blocklist_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for payments to receivers that an earlier batch showed to be in phishing or scams."""
+    wh = _with_silver(spark, folder, "stream_blocklist_alerts")
+    _run(S.start_blocklist_alerts(spark, wh, wh.path("_checkpoints", "blocklist_alerts")))
+    return read_table(spark, wh.path("gold", "blocklist_alerts"))
+
+
+STREAM_BLOCKLIST_ALERTS_SQL = with_layers(
+    """SELECT txn_ts, sender, receiver, amount, txn_type, batch_ts, blocked_since FROM silver
+JOIN (SELECT receiver, min(batch_ts) AS blocked_since FROM silver WHERE txn_type IN ('phishing', 'scam') GROUP BY receiver) USING (receiver)
+WHERE batch_ts > blocked_since"""
+)

@@ -246,3 +246,29 @@ def start_dedup(
 ) -> StreamingQuery:
     """Append each batch's first-seen silver rows to ``silver/transactions_unique``."""
     return start_on_silver(spark, warehouse, lambda s, b: write_first_seen(s, warehouse, b), checkpoint, available_now)
+
+
+#: A receiver is blocked from the first batch on in which it got a payment of these types.
+BLOCKING_TYPES = ["phishing", "scam"]
+BLOCKED_SCHEMA = T.StructType([T.StructField("receiver", T.StringType()), T.StructField(BATCH_COLUMN, T.TimestampType())])
+
+
+def alert_on_blocked(spark: SparkSession, warehouse: Warehouse, batches: Sequence[dt.datetime]) -> None:
+    """Store the receivers that the given batches block, and alerts for payments to those blocked before.
+
+    Both are kept by batch, so a batch that comes twice replaces what it gave before.
+    """
+    if not batches:
+        return
+    use_utc(spark)
+    rows = read_layer(spark, warehouse, "silver").where(F.col(BATCH_COLUMN).isin(list(batches)))
+    path = warehouse.path("gold", "blocklist")
+    write_batches(rows.where(F.col("txn_type").isin(BLOCKING_TYPES)).select("receiver", BATCH_COLUMN).distinct(), path, batches)
+    blocked = read_or_empty(spark, path, BLOCKED_SCHEMA).groupBy("receiver").agg(F.min(BATCH_COLUMN).alias("blocked_since"))
+    alerts = rows.join(blocked, "receiver").where(F.col(BATCH_COLUMN) > F.col("blocked_since"))
+    write_batches(alerts.select("txn_ts", "sender", "receiver", "amount", "txn_type", BATCH_COLUMN, "blocked_since"), warehouse.path("gold", "blocklist_alerts"), batches)
+
+
+def start_blocklist_alerts(spark: SparkSession, warehouse: Warehouse, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append alerts to ``gold/blocklist_alerts`` as silver finishes batches."""
+    return start_on_silver(spark, warehouse, lambda s, b: alert_on_blocked(s, warehouse, b), checkpoint, available_now)

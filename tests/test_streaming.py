@@ -14,7 +14,8 @@ from strata.schemas import TXN_COLUMNS, TXN_SCHEMA
 from strata.session import work_dir
 from strata.sinks.snapshots import read_snapshot
 from strata.sinks.tables import Warehouse, read_layer, read_or_empty
-from strata.sources.landing import read_table
+from strata.sinks.versions import read_table
+from strata.sources import landing
 from strata.streaming import jobs as J
 from strata.streaming import layers as S
 from tests.conftest import SF, SMALL, compare, rows_of
@@ -45,7 +46,7 @@ def test_region_risk_stream_equals_gold(spark):
 
 def test_stream_quality_audit_per_batch(spark):
     out = J.stream_quality_audit(spark, SF)
-    rules = rules_from_table(read_table(spark, SF, "quality_rules"))
+    rules = rules_from_table(landing.read_table(spark, SF, "quality_rules"))
     silver = build.silver(spark, SF)
     batches = silver.select("batch_ts").distinct().count()
     silver_rules = [r for r in rules if r.table_name == "silver.transactions"]
@@ -103,3 +104,11 @@ def test_late_rows_stay_in_their_hour(spark):
     total = S.hourly_volume(spark, wh).agg(F.sum("txn_count"), F.sum("late_count")).first()
     silver = read_layer(spark, wh, "silver")
     assert tuple(total) == (silver.count(), silver.where("txn_ts < batch_ts").count())
+
+
+def test_alerts_do_not_depend_on_replays(spark):
+    wh = J._with_silver(spark, SMALL, "alerts")
+    batches = sorted(r[0] for r in read_layer(spark, wh, "silver").select("batch_ts").distinct().collect())
+    for group in (batches[:2], batches[1:], batches[-1:], batches[:1]):
+        S.alert_on_blocked(spark, wh, group)
+    compare(read_table(spark, wh.path("gold", "blocklist_alerts")), J.STREAM_BLOCKLIST_ALERTS_SQL, SMALL)
