@@ -67,6 +67,19 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def numbered(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, str]:
+    """``id, n`` of every vertex, and the distinct edges as ``src, dst`` numbers with the path of their work table.
+
+    Numbers are several times shorter than addresses, and every round moves them.
+    """
+    names, _ = write_work_table(vertices.select("id").distinct().withColumn("n", F.monotonically_increasing_id()), "vertices")
+    ends = edges.select("src", "dst")
+    for end in ("src", "dst"):
+        ends = ends.join(names.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("n", f"{end}_n")
+    links, path = write_work_table(ends.select(F.col("src_n").alias("src"), F.col("dst_n").alias("dst")).distinct(), "links")
+    return names, links, path
+
+
 def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
@@ -76,42 +89,36 @@ def pagerank(
 ) -> DataFrame:
     """``id, rank``: PageRank with dangling vertices spreading their rank uniformly.
 
-    ``edges`` are distinct directed (src, dst) pairs without self-loops. Iterates
-    ``r' = (1 - d)/N + d * (sum_in r(u)/out(u) + dangling/N)`` until the largest
-    relative change of any rank is below ``tol``; ranks sum to 1.
+    ``edges`` are directed (src, dst) pairs of ``vertices`` without self-loops; repeated ones count once.
+    Solves ``r = (1 - d)/N + d * (sum_in r(u)/out(u) + dangling/N)``. The parts that all
+    vertices share only scale the solution, so it is that of ``w = 1 + d * sum_in w(u)/out(u)``,
+    divided by its sum. Each round passes on only what the last one added, until that is
+    below ``tol`` of every vertex's weight: vertices that nothing new reaches rest.
+    Each round's weights are a work table; the one before is deleted.
     """
     spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
-    v = vertices.select("id").distinct().cache()
-    n = max(v.count(), 1)
-    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    nodes = v.join(out.withColumnRenamed("src", "id"), "id", "left").select(
-        "id", F.coalesce("out", F.lit(0)).alias("out")
-    ).checkpoint()
-    ranks = nodes.select("id", "out", F.lit(1.0 / n).alias("rank")).checkpoint()
-    e = edges.select("src", "dst").cache()
-    dangling_rank = F.sum(F.when(F.col("out") == 0, F.col("rank")).otherwise(F.lit(0.0)))
-    dangling = ranks.agg(dangling_rank).first()[0] or 0.0
+    names, links, links_path = numbered(vertices, edges)
+    out = links.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
+    weights, path = write_work_table(
+        names.join(out, F.col("n") == F.col("src"), "left").select("n", "share", F.lit(1.0).alias("weight"), F.lit(1.0).alias("added")),
+        "weights",
+    )
     for _ in range(max_rounds):
-        share = ranks.where(F.col("out") > 0).select(F.col("id").alias("src"), (F.col("rank") / F.col("out")).alias("c"))
-        incoming = e.join(share, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("c").alias("inc"))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (
-            ranks.join(incoming, "id", "left")
-            .select("id", "out", F.col("rank").alias("old"), (F.lit(base) + damping * F.coalesce("inc", F.lit(0.0))).alias("rank"))
-            .checkpoint()
+        passed = weights.where("added > 0 and share is not null").select(F.col("n").alias("src"), (F.col("added") * F.col("share")).alias("part"))
+        came = links.join(passed, "src").groupBy(F.col("dst").alias("n")).agg(F.sum("part").alias("came"))
+        added = F.coalesce("came", F.lit(0.0))
+        last = path
+        weights, path = write_work_table(
+            weights.join(came, "n", "left").select("n", "share", (F.col("weight") + added).alias("weight"), added.alias("added")), "weights"
         )
-        # One pass gives both the convergence test and the next round's dangling mass.
-        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")), dangling_rank).first()
-        delta, dangling = stats[0], stats[1] or 0.0
-        ranks = new.select("id", "out", "rank")
+        drop_work_table(spark, last)
+        delta, total = weights.agg(F.max(F.col("added") / F.col("weight")), F.sum("weight")).first()
         if delta is None or delta < tol:
             break
     else:
         raise RuntimeError(f"ranks still change by {delta:.2g} after {max_rounds} rounds")
-    e.unpersist()
-    v.unpersist()
-    return ranks.select("id", "rank")
+    drop_work_table(spark, links_path)
+    return names.join(weights, "n").select("id", (F.col("weight") / F.lit(total)).alias("rank"))
 
 
 def hops_from(start: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:

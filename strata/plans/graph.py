@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.graph import connected_components, hops_from, pagerank
 from strata.plans import build
+from strata.session import write_work_table
 
 
 def addresses(silver: DataFrame) -> DataFrame:
@@ -23,6 +24,11 @@ def payment_edges(silver: DataFrame) -> DataFrame:
     return silver.select(F.col("sender").alias("src"), F.col("receiver").alias("dst")).distinct()
 
 
+def stored_pairs(silver: DataFrame) -> DataFrame:
+    """``sender, receiver`` of every row as a work table, so that silver is computed once."""
+    return write_work_table(silver.select("sender", "receiver"), "pairs")[0]
+
+
 def address_components(silver: DataFrame) -> DataFrame:
     """Each address with the smallest address (binary order) of its connected component."""
     comp = connected_components(addresses(silver), payment_edges(silver))
@@ -31,8 +37,9 @@ def address_components(silver: DataFrame) -> DataFrame:
 
 def address_pagerank(silver: DataFrame, tol: float = 1e-6) -> DataFrame:
     """PageRank (damping 0.85) over distinct payer -> payee edges between different addresses."""
-    edges = payment_edges(silver).where(F.col("src") != F.col("dst"))
-    ranks = pagerank(addresses(silver), edges, tol=tol)
+    pairs = stored_pairs(silver)
+    edges = pairs.where("sender <> receiver").select(F.col("sender").alias("src"), F.col("receiver").alias("dst"))
+    ranks = pagerank(addresses(pairs), edges, tol=tol)
     return ranks.select(F.col("id").alias("address"), "rank")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import deque
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.graph import connected_components, hops_from, pagerank
 from strata.plans import build, graph, models
+from strata.session import checkpoint_root
 from tests.conftest import SF
 
 EDGES = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "f"), ("c", "a"), ("e", "g"), ("h", "a"), ("", "z")]
@@ -109,6 +111,15 @@ def test_components_of_a_long_randomly_numbered_path(spark):
     assert len(got) == 1000 and {r["component"] for r in got} == {0}
 
 
+def test_pagerank_keeps_no_tables_of_earlier_rounds(spark):
+    tables = lambda: {folder for folder, _, files in os.walk(checkpoint_root(spark)) if files}
+    vertices = spark.createDataFrame([(i,) for i in range(4)], "id long")
+    edges = spark.createDataFrame([(0, 1), (1, 2), (2, 0), (2, 3), (2, 3)], "src long, dst long")
+    before = tables()
+    ranks = pagerank(vertices, edges)
+    assert len(tables() - before) <= 2 and ranks.agg(F.sum("rank")).first()[0] == pytest.approx(1)
+
+
 def test_pagerank_reports_that_it_has_not_converged(spark):
     vertices = spark.createDataFrame([(i,) for i in range(4)], "id long")
     edges = spark.createDataFrame([(0, 1), (1, 2), (2, 0), (2, 3)], "src long, dst long")
