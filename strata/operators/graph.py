@@ -33,6 +33,19 @@ def _pull_up(pairs: DataFrame) -> DataFrame:
     return pairs.join(least, "hub")
 
 
+def numbered(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, str]:
+    """``id, n`` of every vertex, and the distinct edges as ``src, dst`` numbers with the path of their work table.
+
+    Numbers are several times shorter than addresses, and every round moves them.
+    """
+    names, _ = write_work_table(vertices.select("id").distinct().withColumn("n", F.monotonically_increasing_id()), "vertices")
+    ends = edges.select("src", "dst")
+    for end in ("src", "dst"):
+        ends = ends.join(names.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("n", f"{end}_n")
+    links, path = write_work_table(ends.select(F.col("src_n").alias("src"), F.col("dst_n").alias("dst")).distinct(), "links")
+    return names, links, path
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component``: the smallest vertex id of each vertex's connected component.
 
@@ -42,10 +55,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     around its smallest vertex in a number of rounds that grows with the
     logarithm of the component, also on long chains. There is no round limit.
     Each round is a work table in the shared folder; the one before is deleted.
+    The rounds work on numbers; the smallest id of each star is told at the end.
     """
     spark = vertices.sparkSession
-    one_way = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    names, ends, ends_path = numbered(vertices, edges)
+    one_way = ends.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
     links, path = write_work_table(one_way.where("high > low").distinct(), "components")
+    drop_work_table(spark, ends_path)
     state = None
     while True:
         seen = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
@@ -61,23 +77,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         last = path
         links, path = write_work_table(tied, "components")
         drop_work_table(spark, last)
-    return (
-        vertices.select("id").distinct().join(links, F.col("id") == F.col("high"), "left")
-        .select("id", F.coalesce("low", "id").alias("component"))
-    )
-
-
-def numbered(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, str]:
-    """``id, n`` of every vertex, and the distinct edges as ``src, dst`` numbers with the path of their work table.
-
-    Numbers are several times shorter than addresses, and every round moves them.
-    """
-    names, _ = write_work_table(vertices.select("id").distinct().withColumn("n", F.monotonically_increasing_id()), "vertices")
-    ends = edges.select("src", "dst")
-    for end in ("src", "dst"):
-        ends = ends.join(names.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("n", f"{end}_n")
-    links, path = write_work_table(ends.select(F.col("src_n").alias("src"), F.col("dst_n").alias("dst")).distinct(), "links")
-    return names, links, path
+    stars = names.join(links, F.col("n") == F.col("high"), "left").select("id", F.coalesce("low", "n").alias("star"))
+    return stars.join(stars.groupBy("star").agg(F.min("id").alias("component")), "star").select("id", "component")
 
 
 def pagerank(

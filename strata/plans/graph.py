@@ -31,7 +31,9 @@ def stored_pairs(silver: DataFrame) -> DataFrame:
 
 def address_components(silver: DataFrame) -> DataFrame:
     """Each address with the smallest address (binary order) of its connected component."""
-    comp = connected_components(addresses(silver), payment_edges(silver))
+    pairs = stored_pairs(silver)
+    edges = pairs.select(F.col("sender").alias("src"), F.col("receiver").alias("dst"))
+    comp = connected_components(addresses(pairs), edges)
     return comp.select(F.col("id").alias("address"), "component")
 
 
