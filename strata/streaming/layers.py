@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +24,7 @@ from strata.schemas import BATCH_COLUMN, BRONZE_TABLE, SILVER_TABLE, TXN_KEY
 from strata.session import use_utc
 from strata.sinks import ledger
 from strata.sinks.ledger import LEDGER_SCHEMA
-from strata.sinks.snapshots import replace_snapshot
+from strata.sinks.snapshots import replace_in_turn
 from strata.sinks.tables import Warehouse, read_layer, read_or_empty, write_batches
 
 #: Uploads mostly bring transactions of the last month; older ones are late.
@@ -95,7 +95,10 @@ REGION_PART_SCHEMA = T.StructType(
 
 
 def update_region_risk(spark: SparkSession, warehouse: Warehouse, batches: Sequence[dt.datetime]) -> None:
-    """Store each batch's risk sums per region, then replace the result table batch by batch."""
+    """Store each batch's risk sums per region, then replace the result table batch by batch.
+
+    However many batches come at once, one job works out the table after each of them.
+    """
     if not batches:
         return
     use_utc(spark)
@@ -105,12 +108,16 @@ def update_region_risk(spark: SparkSession, warehouse: Warehouse, batches: Seque
     )
     path = warehouse.path("gold", "region_risk_by_batch")
     write_batches(parts, path)
-    for i in range(len(batches)):
-        known = read_or_empty(spark, path, REGION_PART_SCHEMA)
-        if later := list(batches[i + 1 :]):
-            known = known.where(~F.col(BATCH_COLUMN).isin(later))
-        mean = F.try_divide(F.sum("risk_sum"), F.sum("risk_rows")).alias("average_risk_score")
-        replace_snapshot(known.groupBy("region").agg(mean), warehouse.gold("region_risk_average_live"))
+    # Parts of other batches count from the first turn on, those of ``batches`` from their own.
+    turns = spark.createDataFrame(list(zip(batches, range(1, len(batches) + 1))), f"{BATCH_COLUMN} timestamp, turn int")
+    known = read_or_empty(spark, path, REGION_PART_SCHEMA).join(F.broadcast(turns), BATCH_COLUMN, "left")
+    known = known.groupBy("region", F.coalesce("turn", F.lit(1)).alias("since")).agg(F.sum("risk_sum").alias("s"), F.sum("risk_rows").alias("n"))
+    order = Window.partitionBy("region").orderBy("since")
+    until = F.lead("since", 1, len(batches) + 1).over(order) - 1
+    mean = F.try_divide(F.sum("s").over(order), F.sum("n").over(order)).alias("average_risk_score")
+    states = known.select("region", mean, "since", until.alias("until"))
+    states = states.select("region", "average_risk_score", F.explode(F.sequence("since", "until")).alias("turn"))
+    replace_in_turn(states, "turn", warehouse.gold("region_risk_average_live"))
 
 
 def start_region_risk(

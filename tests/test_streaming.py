@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from strata.plans.quality import rules_from_table
 from strata.schemas import TXN_COLUMNS, TXN_SCHEMA
 from strata.session import work_dir
 from strata.sinks.snapshots import read_snapshot
-from strata.sinks.tables import Warehouse, read_layer, read_or_empty
+from strata.sinks.tables import Warehouse, read_layer, read_or_empty, write_batches
 from strata.sinks.versions import read_table
 from strata.sources import landing
 from strata.streaming import jobs as J
@@ -97,6 +98,27 @@ def test_replayed_batches_change_no_stream_result(spark):
     compare(live.select("region", "average_risk_score"), gold.REGION_RISK_AVERAGE_SQL, SMALL)
 
 
+def test_region_risk_is_complete_after_every_batch(spark):
+    wh = Warehouse(work_dir(spark, "region_turns"))
+    day = lambda n: dt.datetime(2025, 1, n, tzinfo=dt.timezone.utc)
+    risks = [("a", 10.0, day(1)), ("b", 20.0, day(2)), ("a", 30.0, day(3)), (None, None, day(3)), ("b", 40.0, day(4))]
+    write_batches(spark.createDataFrame(risks, "region string, risk_score double, batch_ts timestamp"), wh.silver)
+    S.update_region_risk(spark, wh, [day(1)])
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("turns", "")
+    S.update_region_risk(spark, wh, [day(2), day(3), day(4)])
+    few = len(jobs.getJobIdsForGroup("turns"))
+    spark.sparkContext.setJobGroup("more-turns", "")
+    S.update_region_risk(spark, wh, [day(n) for n in range(1, 29)])
+    more = len(jobs.getJobIdsForGroup("more-turns"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert more <= few + 2
+    folders = sorted(glob.glob(wh.gold("region_risk_average_live") + "/version-*"))
+    read = [{r["region"]: r["average_risk_score"] for r in spark.read.parquet(f).collect()} for f in folders]
+    assert read[:4] == [{"a": 10}, {"a": 10, "b": 20}, {"a": 20, "b": 20, None: None}, {"a": 20, "b": 30, None: None}]
+    assert len(read) == 32 and read[4:8] == read[:4] and read[-1] == read[3]
+
+
 def test_late_rows_stay_in_their_hour(spark):
     wh = J._with_silver(spark, SMALL, "late")
     batches = [r[0] for r in read_layer(spark, wh, "silver").select("batch_ts").distinct().collect()]
