@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from strata.plans import build, gold
+from strata.plans import build, gold, layers
 from strata.plans.layers_sql import BRONZE_SQL, RAW_SQL, SILVER_SQL
+from strata.sources.landing import lie_together
 import pytest
 
-from tests.conftest import ODD, SF, compare
+from tests.conftest import ODD, SF, SMALL, compare
 
 FOLDERS = pytest.mark.parametrize("folder", [SF, ODD], ids=["sf0.01", "odd"])
 
@@ -76,3 +77,19 @@ def test_silver_survivor_prefers_valid_amount(spark):
 
     out = silver_from_bronze(bronze_from_raw(raw)).collect()
     assert len(out) == 1 and float(out[0]["amount"]) == 5.0
+
+
+@pytest.mark.parametrize("slice_rows", [layers.SLICE_ROWS, 100])
+def test_gathered_batches_are_moved_once(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(layers, "SLICE_ROWS", slice_rows)
+    bronze = build.bronze(spark, SMALL)
+    sizes = {r[0]: r[1] for r in bronze.groupBy(F.unix_micros("batch_ts")).count().collect()}
+    silver = layers.silver_from_bronze(layers.gather_batches(bronze, sizes))
+    plan = silver._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    compare(silver, SILVER_SQL, SMALL)
+
+
+def test_uploads_that_lie_together_are_told_from_scattered_ones(spark):
+    lines = spark.range(0, 4000, 1, 8).select(F.floor(F.col("id") / 40).alias("file_id"))
+    assert lie_together(lines) and not lie_together(lines.repartition(8))
