@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.plans.layers import bronze_from_raw, dedup_in_batch, silver_from_bronze
+from strata.plans.layers import bronze_from_raw, dedup_in_batch, gather_batches, silver_from_bronze
 from strata.plans.quality import Rule, batch_audit
 from strata.schemas import BATCH_COLUMN, BRONZE_TABLE, SILVER_TABLE, TXN_KEY
 from strata.session import use_utc
@@ -26,6 +26,7 @@ from strata.sinks import ledger
 from strata.sinks.ledger import LEDGER_SCHEMA
 from strata.sinks.snapshots import replace_in_turn
 from strata.sinks.tables import Warehouse, read_layer, read_or_empty, write_batches
+from strata.sinks.versions import current
 
 #: Uploads mostly bring transactions of the last month; older ones are late.
 LATE_AFTER = dt.timedelta(days=31)
@@ -51,10 +52,11 @@ def build_bronze_silver(spark: SparkSession, warehouse: Warehouse, batches: Sequ
         return
     use_utc(spark)
     raw = read_layer(spark, warehouse, "raw").where(F.col(BATCH_COLUMN).isin(list(batches)))
-    write_batches(bronze_from_raw(raw), warehouse.bronze, batches)
+    write_batches(bronze_from_raw(raw), warehouse.bronze, batches, gathered=True)
     ledger.record(spark, warehouse, "bronze", list(batches))
     bronze = read_layer(spark, warehouse, "bronze").where(F.col(BATCH_COLUMN).isin(list(batches)))
-    write_batches(silver_from_bronze(bronze), warehouse.silver, batches)
+    bronze = gather_batches(bronze, current(spark, warehouse.bronze).batches)
+    write_batches(silver_from_bronze(bronze), warehouse.silver, batches, gathered=True)
     ledger.record(spark, warehouse, "silver", list(batches))
 
 
