@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.operators.graph import connected_components, hops_from, pagerank
 from strata.plans import build, graph, models
 from strata.session import checkpoint_root
-from tests.conftest import SF
+from tests.conftest import SF, SMALL
 
 EDGES = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "f"), ("c", "a"), ("e", "g"), ("h", "a"), ("", "z")]
 
@@ -102,6 +102,11 @@ def test_clusters_assign_every_sender(spark):
     assert out.select("segment").distinct().count() == 4
 
 
+def test_clusters_compute_silver_once(spark):
+    read = models.behaviour_clusters(build.silver(spark, SMALL)).inputFiles()
+    assert read and not any("landing_rows" in file for file in read)
+
+
 def test_components_of_a_long_randomly_numbered_path(spark):
     ids = list(range(1000))
     random.Random(1).shuffle(ids)
