@@ -14,6 +14,7 @@ from __future__ import annotations
 import codecs
 import functools
 import os
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -29,7 +30,9 @@ from strata.llm.text_hashes import text_chunks
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 #: Parts remembered by a worker: twice so many at most, of at most so many bytes each.
-MOST_PARTS, LONGEST_PART = 1 << 18, 64
+MOST_PARTS, LONGEST_PART = 1 << 17, 64
+#: Answers to the pair test remembered by a worker.
+MOST_PAIRS = 1 << 19
 
 
 def model_file(path: str | None = None) -> bytes:
@@ -78,20 +81,29 @@ class Pieces:
         for piece in self.ids:
             written = np.frombuffer(piece.replace(SPACE, " ").encode(), np.uint8)
             self.apart[written[:-1], written[1:]] = False
-        self.matches = ahocorasick.Automaton()
-        for piece, i in self.ids.items():
-            self.matches.add_word(piece, i)
-        self.matches.make_automaton()
         shown = {NORMAL: lambda p: p.piece.replace(SPACE, " ").encode(), BYTE: lambda p: bytes([int(p.piece[3:5], 16)])}
         shown |= {CONTROL: lambda p: b"", UNKNOWN: lambda p: trained.unk_surface.encode()}
         self.surface = pa.array([shown[p.type](p) for p in proto.pieces], pa.large_binary())
         self.opens = np.array([p.type == NORMAL and p.piece.startswith(SPACE) for p in proto.pieces])
         self.silent = np.array([p.type == CONTROL for p in proto.pieces])
         self.length = [len(p) for p in self.text]
-        self.histories = [self._history(p) if p in self.ids else None for p in self.text]
-        self.known: dict[bytes, list[int]] = {}
-        self.older: dict[bytes, list[int]] = {}
-        self.neighbours = functools.lru_cache(1 << 20)(self._neighbours)
+        #: Ids of parts as 32-bit numbers, side by side.
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.pairs: dict[int, bool] = {}
+
+    # Only encoding needs these two; a worker that decodes never makes them.
+    @functools.cached_property
+    def matches(self) -> ahocorasick.Automaton:
+        found = ahocorasick.Automaton()
+        for piece, i in self.ids.items():
+            found.add_word(piece, i)
+        found.make_automaton()
+        return found
+
+    @functools.cached_property
+    def histories(self) -> list[tuple[list[tuple[str, float]], list[tuple[str, float]]] | None]:
+        return [self._history(p) if p in self.ids else None for p in self.text]
 
     def _history(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]] | None:
         """The parts at a piece's left and at its right edge while it is merged.
@@ -147,10 +159,18 @@ class Pieces:
     def merged(self, text: str) -> list[int]:
         """The ids of a text whose spaces are marked."""
         last = [-1] * len(text)  # -1: a character without a piece
+        count = len(self.text)
         for end, piece in self.matches.iter(text):
             if last[end] < 0:
                 start = end - self.length[piece]
-                if self.neighbours(last[start] if start >= 0 else -1, piece):
+                before = last[start] if start >= 0 else -1
+                pair = before * count + piece  # one number takes less memory than two in a tuple
+                fits = self.pairs.get(pair)
+                if fits is None:
+                    if len(self.pairs) >= MOST_PAIRS:
+                        self.pairs.clear()
+                    fits = self.pairs[pair] = self._neighbours(before, piece)
+                if fits:
                     last[end] = piece
         ids, end = [], len(text) - 1
         while end >= 0:
@@ -163,10 +183,10 @@ class Pieces:
                 end -= self.length[piece]
         return ids[::-1]
 
-    def part(self, part: bytes) -> list[int]:
+    def part(self, part: bytes) -> bytes:
         found = self.known.get(part)
         if found is None:
-            found = self.older.get(part) or self.merged(part.decode().replace(" ", SPACE))
+            found = self.older.get(part) or array("i", self.merged(part.decode().replace(" ", SPACE))).tobytes()
             if len(part) <= LONGEST_PART:
                 if len(self.known) >= MOST_PARTS:
                     self.known, self.older = {}, self.known
@@ -185,13 +205,13 @@ class Pieces:
             edges = np.flatnonzero(cut)
             parts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype("<i8")), pa.py_buffer(data)])
             coded = parts.dictionary_encode()
-            lists = [self.part(p) for p in coded.dictionary.to_pylist()] + [[self.end]]
+            lists = [self.part(p) for p in coded.dictionary.to_pylist()] + [array("i", [self.end]).tobytes()]
             # The end id is one more part after those of each text.
             first = np.searchsorted(edges[:-1], offsets)
             order = np.insert(coded.indices.to_numpy(), first[1:], len(lists) - 1)
-            sizes = np.array([len(x) for x in lists], np.int64)
+            sizes = np.array([len(x) for x in lists], np.int64) // array("i").itemsize
             starts = np.concatenate([[0], np.cumsum(sizes)])[:-1]
-            flat = np.fromiter((i for x in lists for i in x), np.int32, int(sizes.sum()))
+            flat = np.frombuffer(b"".join(lists), np.int32)
             taken = sizes[order]
             ends = np.cumsum(taken)
             ids = flat[np.arange(ends[-1]) + np.repeat(starts[order] - ends + taken, taken)]

@@ -32,6 +32,12 @@ def test_random_texts(library, model):
     assert model.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == [library.decode(x) for x in ids]
 
 
+def test_decoding_makes_no_tables_for_encoding(model):
+    own = pieces.Pieces(pieces.model_file())
+    assert own.decode(pa.array([[300, 301, 2]], pa.list_(pa.int32()))).to_pylist() == model.decode(pa.array([[300, 301, 2]], pa.list_(pa.int32()))).to_pylist()
+    assert not {"matches", "histories"} & set(vars(own))
+
+
 def test_bytes_that_form_no_character(library, model):
     rng = random.Random(4)
     ids = [[rng.choice([rng.randrange(3, 259), rng.randrange(259, 32000), 259]) for _ in range(rng.randint(0, 8))] for _ in range(500)]
