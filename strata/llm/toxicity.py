@@ -1,20 +1,23 @@
-"""Toxicity scores by a small convolutional text classifier, trained here in numpy.
+"""Toxicity scores by a small convolutional text classifier, trained on every labelled row.
 
 Words are looked up by hash, whole and by their first bytes, in an embedding
 table; filters over one, two and three words slide over the text, each keeps its
 strongest response anywhere in it, and a logistic layer weighs them. Thresholds
 are set for each language, which is told from the text's own function words.
+
+Labelled rows are dealt into parts. In each epoch every part is learnt from by a
+task of its own, and what the tasks changed is averaged into the next model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.text_hashes import BYTE_VALUES, LOWERED, NO_WORD, find_words, slices, text_chunks
@@ -22,8 +25,10 @@ from strata.llm.text_hashes import BYTE_VALUES, LOWERED, NO_WORD, find_words, sl
 WORD_BUCKETS, PREFIX_BUCKETS, PREFIX_BYTES = 1 << 15, 1 << 13, 5
 DIMENSIONS, FILTERS, WIDTHS = 8, 8, (1, 2, 3)
 EPOCHS, BATCH, RATE, DECAY = 12, 32, 0.05, 1e-4
-#: Labelled rows that training sees at most, for each label, and calibration in all.
-TRAINING_ROWS, CALIBRATION_ROWS = 2_000, 6_000
+#: Labelled rows that one task learns from in an epoch, about; more rows make more parts.
+TRAINING_ROWS = 8_000
+#: The model's numbers are summed over the parts in blocks of so many.
+BLOCK = 1 << 13
 #: A language with fewer toxic rows in calibration shares the common threshold.
 LEAST_TOXIC = 15
 FUNCTION_WORDS = {
@@ -79,52 +84,64 @@ class Classifier:
         self.weights = draw(0, 0.3, len(WIDTHS) * FILTERS).astype(np.float32)
         self.bias = np.zeros(1, np.float32)
         self.thresholds = np.zeros(len(FUNCTION_WORDS), np.float32)
-
-    def train(self, texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed: int = 3) -> None:
-        """Adagrad on the log loss; a filter learns from the place of its strongest response."""
-        shuffle = np.random.default_rng(seed).permutation
-        dense = [*self.filters, self.weights, self.bias]
-        seen = [np.full_like(p, 1e-3) for p in dense]
-        tables, seen_rows = (self.words, self.prefixes), [np.full(len(t), 1e-3, np.float32) for t in (self.words, self.prefixes)]
+        # Sums of squared gradients; a table has one for each row.
+        self.seen_rows = [np.full(len(t), 1e-3, np.float32) for t in (self.words, self.prefixes)]
+        self.seen = [np.full_like(p, 1e-3) for p in (*self.filters, self.weights, self.bias)]
+
+    def _learnt(self) -> list[np.ndarray]:
+        return [self.words, self.prefixes, *self.filters, self.weights, self.bias, *self.seen_rows, *self.seen]
+
+    def state(self) -> np.ndarray:
+        """All that training changes, as one row of numbers."""
+        return np.concatenate([x.ravel() for x in self._learnt()])
+
+    def restore(self, state: np.ndarray) -> None:
+        at = 0
+        for x in self._learnt():
+            x[...] = state[at : at + x.size].reshape(x.shape)
+            at += x.size
+
+    def train(self, texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed: Sequence[int]) -> None:
+        """One epoch of Adagrad on the log loss; a filter learns from the place of its strongest response."""
+        dense, tables = [*self.filters, self.weights, self.bias], (self.words, self.prefixes)
         pad = np.zeros(max(WIDTHS) - 1, np.int32)
-        for _ in range(EPOCHS):
-            order = shuffle(len(texts))
-            for at in range(0, len(order), BATCH):
-                steps = [np.zeros_like(p) for p in dense]
-                ids, pulls = ([], []), []
-                for i in order[at : at + BATCH]:
-                    word, prefix = (np.concatenate([x, pad]) for x in texts[i])
-                    x = self.words[word] + self.prefixes[prefix]
-                    n = len(x) - len(pad)
-                    places, peaks = [], []
-                    for f in self.filters:
-                        response = sum(x[j : j + n] @ f[j] for j in range(len(f)))
-                        places.append(response.argmax(axis=0))
-                        peaks.append(response.max(axis=0))
-                    pooled = np.tanh(np.concatenate(peaks))
-                    error = 1 / (1 + np.exp(-(pooled @ self.weights + self.bias[0]))) - labels[i]
-                    steps[-1] += error
-                    steps[-2] += error * pooled
-                    back = (error * self.weights * (1 - pooled**2)).reshape(len(WIDTHS), FILTERS)
-                    for k, f in enumerate(self.filters):
-                        for j in range(len(f)):
-                            spot = places[k] + j
-                            steps[k][j] += (x[spot] * back[k][:, None]).T
-                            pulls.append(f[j].T * back[k][:, None])
-                            ids[0].append(word[spot])
-                            ids[1].append(prefix[spot])
-                for p, g, s in zip(dense, steps, seen):
-                    g = g / BATCH + DECAY * p
-                    s += g * g
-                    p -= RATE * g / np.sqrt(s)
-                pull = np.concatenate(pulls)
-                for table, rows, s in zip(tables, ids, seen_rows):
-                    rows, where = np.unique(np.concatenate(rows), return_inverse=True)
-                    g = np.zeros((len(rows), DIMENSIONS), np.float32)
-                    np.add.at(g, where, pull)
-                    s[rows] += (g * g).mean(axis=1)
-                    table[rows] -= RATE * g / np.sqrt(s[rows])[:, None]
-                    table[0] = 0
+        order = np.random.default_rng(seed).permutation(len(texts))
+        for at in range(0, len(order), BATCH):
+            steps = [np.zeros_like(p) for p in dense]
+            ids, pulls = ([], []), []
+            for i in order[at : at + BATCH]:
+                word, prefix = (np.concatenate([x, pad]) for x in texts[i])
+                x = self.words[word] + self.prefixes[prefix]
+                n = len(x) - len(pad)
+                places, peaks = [], []
+                for f in self.filters:
+                    response = sum(x[j : j + n] @ f[j] for j in range(len(f)))
+                    places.append(response.argmax(axis=0))
+                    peaks.append(response.max(axis=0))
+                pooled = np.tanh(np.concatenate(peaks))
+                error = 1 / (1 + np.exp(-(pooled @ self.weights + self.bias[0]))) - labels[i]
+                steps[-1] += error
+                steps[-2] += error * pooled
+                back = (error * self.weights * (1 - pooled**2)).reshape(len(WIDTHS), FILTERS)
+                for k, f in enumerate(self.filters):
+                    for j in range(len(f)):
+                        spot = places[k] + j
+                        steps[k][j] += (x[spot] * back[k][:, None]).T
+                        pulls.append(f[j].T * back[k][:, None])
+                        ids[0].append(word[spot])
+                        ids[1].append(prefix[spot])
+            for p, g, s in zip(dense, steps, self.seen):
+                g = g / BATCH + DECAY * p
+                s += g * g
+                p -= RATE * g / np.sqrt(s)
+            pull = np.concatenate(pulls)
+            for table, rows, s in zip(tables, ids, self.seen_rows):
+                rows, where = np.unique(np.concatenate(rows), return_inverse=True)
+                g = np.zeros((len(rows), DIMENSIONS), np.float32)
+                np.add.at(g, where, pull)
+                s[rows] += (g * g).mean(axis=1)
+                table[rows] -= RATE * g / np.sqrt(s[rows])[:, None]
+                table[0] = 0
 
     def responses(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """What each bucket adds to the filters at each of their places, so that scoring only looks up and adds."""
@@ -151,23 +168,26 @@ class Classifier:
         result[full] = np.tanh(np.concatenate(pooled, axis=1)) @ self.weights + self.bias[0]
         return result
 
-    def calibrate(self, margins: np.ndarray, languages: np.ndarray, labels: np.ndarray) -> None:
-        """The threshold with the fewest errors, in all and for each language."""
+    def calibrate(self, margins: np.ndarray, languages: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> None:
+        """The threshold with the fewest errors, in all and for each language.
 
-        def fewest(m: np.ndarray, y: np.ndarray) -> float:
-            order = np.argsort(m)
-            m, y = m[order], y[order]
-            errors = np.concatenate([[0], np.cumsum(y)]) + (1 - y).sum() - np.concatenate([[0], np.cumsum(1 - y)])
+        ``clean`` and ``toxic`` count the texts of each language and margin.
+        """
+
+        def fewest(own: np.ndarray) -> float:
+            m, where = np.unique(margins[own], return_inverse=True)
+            good, bad = (np.bincount(where, n[own], len(m)) for n in (clean, toxic))
+            errors = np.concatenate([[0], np.cumsum(bad)]) + good.sum() - np.concatenate([[0], np.cumsum(good)])
             edges = np.concatenate([[m[0] - 1], (m[1:] + m[:-1]) / 2, [m[-1] + 1]])
             best = np.flatnonzero(errors == errors.min())
             return float(edges[best[len(best) // 2]])
 
-        if len(labels):
-            self.thresholds[:] = fewest(margins, labels)
+        if len(margins):
+            self.thresholds[:] = fewest(np.ones(len(margins), bool))
         for i in range(len(self.thresholds)):
             own = languages == i
-            if labels[own].sum() >= LEAST_TOXIC:
-                self.thresholds[i] = fewest(margins[own], labels[own])
+            if toxic[own].sum() >= LEAST_TOXIC:
+                self.thresholds[i] = fewest(own)
 
 
 def fold(doc_id: Column) -> Column:
@@ -176,46 +196,99 @@ def fold(doc_id: Column) -> Column:
 
 
 def picked_ids(labels: DataFrame) -> DataFrame:
-    """``doc_id, toxic, use, place`` of the labelled ids to learn from, by a hash of the id; at most 10,000 in all.
+    """``doc_id, toxic, use`` of every labelled id outside the held-out fold.
 
-    ``use`` is 'train' or 'calibrate'; the held-out fold has neither. An id with
-    several labels is toxic if one of them says so.
+    ``use`` is 'train' or 'calibrate'. An id with several labels is toxic if one
+    of them says so.
     """
     told = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     use = F.when(fold(F.col("doc_id")) == 1, "calibrate").when(fold(F.col("doc_id")) > 1, "train")
-    group = F.when(use == "train", F.col("toxic")).otherwise(-1)
-    order = Window.partitionBy("use", "group").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = told.withColumns({"use": use, "group": group}).where("use is not null").withColumn("place", F.row_number().over(order))
-    return ranked.where((F.col("place") <= CALIBRATION_ROWS) & ((F.col("use") == "calibrate") | (F.col("place") <= TRAINING_ROWS))).drop("group")
+    return told.withColumn("use", use).where("use is not null")
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
-    """A classifier of ``docs.text`` by ``labels.toxic``, from bounded samples outside the held-out fold.
+def coded_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id, codes, language`` of texts with words; a code holds both bucket numbers of a word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for at, to, data, offsets in text_chunks(b.column(1)):
+                texts = coded(data, offsets)
+                codes = pa.ListArray.from_arrays(pa.array(texts.first, pa.int32()), pa.array(texts.words * PREFIX_BUCKETS + texts.prefixes, pa.int32()))
+                yield pa.RecordBatch.from_arrays([b.column(0).slice(at, to - at), codes, pa.array(texts.languages, pa.int32())], ["doc_id", "codes", "language"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, codes array<int>, language int").where("size(codes) > 0")
+
+
+def _decoded(codes: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word buckets, prefix buckets and the texts' bounds."""
+    flat = codes.flatten().to_numpy()
+    return flat // PREFIX_BUCKETS, flat % PREFIX_BUCKETS, np.concatenate([[0], np.cumsum(codes.value_lengths().to_numpy())])
+
+
+def learn(model: Classifier, rows: DataFrame, epoch: int) -> None:
+    """One epoch over all ``rows``: each part changes a copy of the model, which then takes the mean change.
 
-    The sample is taken from ids alone; only its texts leave the scan of ``docs``.
-    Rows without a label or text teach nothing; of rows that share an id, the
-    first text in order counts. Without any toxic or any clean row the classifier
-    stays untrained.
+    A number that only some parts changed, as that of a rare word, takes the mean over these.
     """
-    known = docs.select("doc_id", "text").where("length(text) > 0").join(F.broadcast(picked_ids(labels)), "doc_id")
-    rows = known.groupBy("doc_id", "toxic", "use", "place").agg(F.min("text").alias("text")).orderBy("use", "toxic", "place").toArrow()
+    before = model.state()
 
-    def sample(use: str) -> tuple[list[Coded], np.ndarray]:
-        table = rows.filter(pc.equal(rows["use"], use))
-        parts = [coded(data, offsets) for _, _, data, offsets in text_chunks(table["text"])]
-        return parts, table["toxic"].to_numpy().astype(np.float32)
+    def train(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        own, part = Classifier(), key[0].as_py()
+        own.restore(before)
+        table = table.sort_by("doc_id")
+        words, prefixes, first = _decoded(table["codes"].combine_chunks())
+        own.train([(words[a:b], prefixes[a:b]) for a, b in zip(first, first[1:])], table["toxic"].to_numpy().astype(np.float32), (epoch, part))
+        change = own.state() - before
+        blocks = [change[at : at + BLOCK].tobytes() for at in range(0, len(change), BLOCK)]
+        return pa.table({"part": pa.array([part] * len(blocks), pa.int64()), "block": pa.array(range(len(blocks)), pa.int32()), "change": pa.array(blocks, pa.binary())})
 
-    model = Classifier()
-    parts, y = sample("train")
-    texts = [(p.words[a:b], p.prefixes[a:b]) for p in parts for a, b in zip(p.first, p.first[1:])]
-    some = [i for i, (words, _) in enumerate(texts) if len(words)]
-    if len(y) and 0 < y.sum() < len(y):
-        model.train([texts[i] for i in some], y[some])
-    parts, y = sample("calibrate")
-    if len(y):
+    def mean(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        total = count = 0
+        for change in table.sort_by("part")["change"]:
+            change = np.frombuffer(change.as_buffer(), np.float32)
+            total, count = total + change.astype(float), count + (change != 0)
+        return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "change": pa.array([(total / np.maximum(count, 1)).astype(np.float32).tobytes()], pa.binary())})
+
+    changes = rows.select("part", "doc_id", "codes", "toxic").groupBy("part").applyInArrow(train, "part long, block int, change binary")
+    means = changes.groupBy("block").applyInArrow(mean, "block int, change binary").collect()  # as large as the model
+    model.restore(before + np.frombuffer(b"".join(r["change"] for r in sorted(means, key=lambda r: r["block"])), np.float32))
+
+
+def margin_counts(model: Classifier, rows: DataFrame) -> DataFrame:
+    """``language, margin, clean, toxic``: numbers of texts by margin, in thousandths."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         responses = model.responses()
-        margins = np.concatenate([model.margins(p, responses) for p in parts])
-        model.calibrate(margins, np.concatenate([p.languages for p in parts]), y)
+        for b in batches:
+            for at in range(0, len(b), 256):
+                part = b.slice(at, 256)
+                margins = model.margins(Coded(*_decoded(part.column(0)), part.column(1).to_numpy()), responses)
+                yield pa.RecordBatch.from_arrays([part.column(1), pa.array(np.rint(margins * 1000).astype(np.int64)), part.column(2)], ["language", "margin", "toxic"])
+
+    told = rows.select("codes", "language", F.col("toxic").cast("int").alias("toxic")).mapInArrow(run, "language int, margin long, toxic int")
+    return told.groupBy("language", "margin").agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") != 0).alias("toxic"))
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
+    """A classifier of ``docs.text`` by ``labels.toxic``, from all labelled rows outside the held-out fold.
+
+    Rows without a label or words teach nothing; rows that share an id teach
+    once. Without any toxic or any clean row the classifier stays untrained.
+    """
+    picked = picked_ids(labels)
+    parts = max(1, -(-picked.where("use = 'train'").count() // TRAINING_ROWS))
+    known = coded_rows(docs).join(picked, "doc_id").withColumn("part", F.expr(f"pmod(xxhash64(doc_id), {parts})")).repartition("part")
+    once = known.groupBy("part", "doc_id", "toxic", "use").agg(F.min(F.struct("codes", "language")).alias("text"))
+    rows = once.select("part", "doc_id", "toxic", "use", "text.*").persist(StorageLevel.DISK_ONLY)
+    model = Classifier()
+    training = rows.where("use = 'train'")
+    if training.select("toxic").distinct().count() > 1:
+        for epoch in range(EPOCHS):
+            learn(model, training, epoch)
+    counts = margin_counts(model, rows.where("use = 'calibrate'")).toArrow()
+    model.calibrate(counts["margin"].to_numpy() / 1000, *(counts[c].to_numpy() for c in ("language", "clean", "toxic")))
+    rows.unpersist()
     return model
 
 

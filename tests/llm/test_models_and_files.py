@@ -141,8 +141,23 @@ def test_toxicity_sample_comes_from_ids(spark, monkeypatch):
     fold = {i: zlib.crc32(str(i).encode()) % 5 for i in range(200)}
     assert all((r["use"] == "calibrate") == (fold[r["doc_id"]] == 1) and fold[r["doc_id"]] for r in picked)
     assert {r["doc_id"] for r in picked if r["use"] == "calibrate"} == {i for i, f in fold.items() if f == 1}
-    assert sum(r["use"] == "train" for r in picked) == 40
+    assert {r["doc_id"] for r in picked if r["use"] == "train"} == {i for i, f in fold.items() if f > 1} and len(picked) == sum(f > 0 for f in fold.values())
     assert all(r["toxic"] == (r["doc_id"] % 2 or r["doc_id"] == 8) for r in picked)
     # Repeated rows and rows without an id neither fail nor outvote others.
     docs = spark.createDataFrame([(i % 200, f"word{i % 2} w{i}") for i in range(600)] + [(None, "x")], "doc_id long, text string")
     assert toxicity.scored(docs, toxicity.fit(docs, labels)).count() == 601
+
+
+def test_toxicity_learns_from_every_labelled_row(spark, monkeypatch):
+    # Made-up words stand in for insults; each part of the rows knows only some of them.
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 300)
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices([f"w{j}" for j in range(200)], k=20) + (["grumf", "blarg"] if i % 3 == 0 else [])), int(i % 3 == 0)) for i in range(1500)]
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string, toxic long").drop("toxic"), spark.createDataFrame([r[::2] for r in rows], "doc_id long, toxic long")
+    seen = []
+    learn = toxicity.learn
+    monkeypatch.setattr(toxicity, "learn", lambda model, training, epoch: (seen.append((training.count(), training.select("part").distinct().count())), learn(model, training, epoch)))
+    scores = {r["doc_id"]: r["score"] for r in toxicity.scored(docs, toxicity.fit(docs, labels)).collect()}
+    fold = [zlib.crc32(str(i).encode()) % 5 for i in range(1500)]
+    assert set(seen) == {(sum(f > 1 for f in fold), 3 + (sum(f > 1 for f in fold) > 900))}
+    assert np.mean([(scores[i] >= 0.5) == bool(t) for i, _, t in rows if fold[i] == 0]) > 0.95
