@@ -107,29 +107,30 @@ class Classifier:
         pad = np.zeros(max(WIDTHS) - 1, np.int32)
         order = np.random.default_rng(seed).permutation(len(texts))
         for at in range(0, len(order), BATCH):
-            steps = [np.zeros_like(p) for p in dense]
+            # The batch's texts lie end to end, with no words between them.
+            chosen = order[at : at + BATCH]
+            word, prefix = (np.concatenate([x for i in chosen for x in (texts[i][side], pad)]) for side in (0, 1))
+            sizes = np.array([len(texts[i][0]) for i in chosen])
+            starts = np.cumsum(sizes + len(pad)) - sizes - len(pad)
+            x = self.words[word] + self.prefixes[prefix]
+            n, found = len(x) - len(pad), []
+            for f in self.filters:
+                taps = x @ np.concatenate(f, axis=1)
+                found.append(sum(taps[j : j + n, j * FILTERS : (j + 1) * FILTERS] for j in range(len(f))))
+            found = np.concatenate(found, axis=1)
+            places = np.array([a + found[a : a + size].argmax(axis=0) for a, size in zip(starts, sizes)])
+            pooled = np.tanh(np.take_along_axis(found, places, axis=0))
+            error = 1 / (1 + np.exp(-(pooled @ self.weights + self.bias[0]))) - labels[chosen]
+            back = (error[:, None] * self.weights * (1 - pooled**2)).reshape(-1, len(WIDTHS), FILTERS)
+            steps = [np.zeros_like(f) for f in self.filters] + [error @ pooled, error.sum()]
             ids, pulls = ([], []), []
-            for i in order[at : at + BATCH]:
-                word, prefix = (np.concatenate([x, pad]) for x in texts[i])
-                x = self.words[word] + self.prefixes[prefix]
-                n = len(x) - len(pad)
-                places, peaks = [], []
-                for f in self.filters:
-                    response = sum(x[j : j + n] @ f[j] for j in range(len(f)))
-                    places.append(response.argmax(axis=0))
-                    peaks.append(response.max(axis=0))
-                pooled = np.tanh(np.concatenate(peaks))
-                error = 1 / (1 + np.exp(-(pooled @ self.weights + self.bias[0]))) - labels[i]
-                steps[-1] += error
-                steps[-2] += error * pooled
-                back = (error * self.weights * (1 - pooled**2)).reshape(len(WIDTHS), FILTERS)
-                for k, f in enumerate(self.filters):
-                    for j in range(len(f)):
-                        spot = places[k] + j
-                        steps[k][j] += (x[spot] * back[k][:, None]).T
-                        pulls.append(f[j].T * back[k][:, None])
-                        ids[0].append(word[spot])
-                        ids[1].append(prefix[spot])
+            for k, f in enumerate(self.filters):
+                for j in range(len(f)):
+                    spot = places[:, k * FILTERS : (k + 1) * FILTERS] + j
+                    steps[k][j] = np.einsum("tfd,tf->df", x[spot], back[:, k])
+                    pulls.append((f[j].T * back[:, k, :, None]).reshape(-1, DIMENSIONS))
+                    ids[0].append(word[spot].ravel())
+                    ids[1].append(prefix[spot].ravel())
             for p, g, s in zip(dense, steps, self.seen):
                 g = g / BATCH + DECAY * p
                 s += g * g
