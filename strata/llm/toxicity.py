@@ -221,6 +221,18 @@ def coded_rows(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, codes array<int>, language int").where("size(codes) > 0")
 
 
+def labelled_texts(docs: DataFrame, picked: DataFrame, parts: int) -> DataFrame:
+    """``part, doc_id, toxic, use, codes, language`` of the picked ids that have a text with words, dealt into ``parts``.
+
+    Texts and labels meet in their part, so the texts move once.
+    """
+    texts = coded_rows(docs.where(fold(F.col("doc_id")) > 0)).select("doc_id", F.struct("codes", "language").alias("text"))
+    both = texts.unionByName(picked, allowMissingColumns=True)
+    both = both.withColumn("part", F.expr(f"pmod(xxhash64(doc_id), {parts})")).repartition("part")
+    once = both.groupBy("part", "doc_id").agg(*[F.min(c).alias(c) for c in ("toxic", "use", "text")])
+    return once.where("use is not null and text is not null").select("part", "doc_id", "toxic", "use", "text.*")
+
+
 def _decoded(codes: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word buckets, prefix buckets and the texts' bounds."""
     flat = codes.flatten().to_numpy()
@@ -279,9 +291,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
     """
     picked = picked_ids(labels)
     parts = max(1, -(-picked.where("use = 'train'").count() // TRAINING_ROWS))
-    known = coded_rows(docs).join(picked, "doc_id").withColumn("part", F.expr(f"pmod(xxhash64(doc_id), {parts})")).repartition("part")
-    once = known.groupBy("part", "doc_id", "toxic", "use").agg(F.min(F.struct("codes", "language")).alias("text"))
-    rows = once.select("part", "doc_id", "toxic", "use", "text.*").persist(StorageLevel.DISK_ONLY)
+    rows = labelled_texts(docs, picked, parts).persist(StorageLevel.DISK_ONLY)
     model = Classifier()
     training = rows.where("use = 'train'")
     if training.select("toxic").distinct().count() > 1:

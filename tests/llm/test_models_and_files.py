@@ -148,6 +148,17 @@ def test_toxicity_sample_comes_from_ids(spark, monkeypatch):
     assert toxicity.scored(docs, toxicity.fit(docs, labels)).count() == 601
 
 
+def test_labelled_texts_move_once(spark):
+    docs = spark.createDataFrame([(i % 90, f"word w{i % 90}") for i in range(100)] + [(None, "x"), (95, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(50, 100)], "doc_id long, toxic long")
+    rows = toxicity.labelled_texts(docs, toxicity.picked_ids(labels), 3)
+    found = rows.collect()
+    assert sorted(r["doc_id"] for r in found) == [i for i in range(50, 90) if zlib.crc32(str(i).encode()) % 5]
+    assert all(r["toxic"] == r["doc_id"] % 2 and len(r["codes"]) == 2 for r in found)
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and plan.count("REPARTITION_BY_COL") <= 1
+
+
 def test_toxicity_learns_from_every_labelled_row(spark, monkeypatch):
     # Made-up words stand in for insults; each part of the rows knows only some of them.
     monkeypatch.setattr(toxicity, "TRAINING_ROWS", 300)
