@@ -95,6 +95,18 @@ def test_regression_beats_constant_on_new_rows(spark):
     assert models.regression_rmse(pred) < std
 
 
+def test_regression_computes_silver_once(spark):
+    silver, seen = build.silver(spark, SMALL), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    models.risk_score_regression(silver.mapInArrow(counted, silver.schema)).count()
+    assert seen.value == silver.count()
+
+
 def test_clusters_assign_every_sender(spark):
     silver = build.silver(spark, SF)
     out = models.behaviour_clusters(silver, k=4)
