@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from strata.operators.ranking import keep_first
 from strata.plans import build
-from strata.plans.gold import sales
+from strata.plans.gold import SALE
 from strata.plans.layers_sql import with_layers
+from strata.session import write_work_table
 
 # Batch times are placed on a fixed integer axis: microseconds since
 # 0001-01-01T00:00:00Z, which keeps every valid timestamp in [0, 2^LEVELS).
@@ -77,15 +78,20 @@ def region_risk_as_of_batch(silver: DataFrame) -> DataFrame:
     )
 
 
-def _receiver_states(silver: DataFrame) -> DataFrame:
+def _latest_in_batches(silver: DataFrame) -> DataFrame:
+    """Each receiver's latest sale in each batch; batches also have one row that is not ``sold``, if they hold other types."""
+    sold = F.coalesce(F.col("txn_type") == SALE, F.lit(False))
+    rows = silver.select("batch_ts", sold.alias("sold"), F.when(sold, F.col("receiver")).alias("receiver"), "txn_ts", "amount")
+    return keep_first(rows, ["sold", "receiver", "batch_ts"], [F.col("txn_ts").desc(), F.col("amount").desc()])
+
+
+def _receiver_states(latest: DataFrame) -> DataFrame:
     """Each receiver's latest-sale state changes: (receiver, start, end, txn_ts, amount).
 
     ``start`` is the batch that set the state, ``end`` the batch that replaced it
     (NULL while it is current).
     """
-    best_in_batch = keep_first(
-        sales(silver), ["receiver", "batch_ts"], [F.col("txn_ts").desc(), F.col("amount").desc()]
-    ).select("receiver", "batch_ts", F.struct("txn_ts", "amount").alias("own"))
+    best_in_batch = latest.where("sold").select("receiver", "batch_ts", F.struct("txn_ts", "amount").alias("own"))
     w = Window.partitionBy("receiver").orderBy("batch_ts")
     running = best_in_batch.withColumn(
         "state", F.max("own").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -137,29 +143,44 @@ def canonical_blocks(df: DataFrame, a: str, b: str, levels: int) -> DataFrame:
     return cand.where(_inside(k, j, lo, hi) & ((k == F.lit(levels)) | ~parent_inside))
 
 
-def top_sales_as_of_batch(silver: DataFrame, k: int = 3) -> DataFrame:
-    """For each silver batch b: gold 2 computed on silver rows with batch_ts <= b."""
-    levels = LEVELS
-    top = 1 << levels
+def _on_axis(time: str) -> Column:
+    return F.unix_micros(time) - F.lit(AXIS_ORIGIN_MICROS)
 
-    def x(c):
-        return F.unix_micros(c) - F.lit(AXIS_ORIGIN_MICROS)
 
-    states = _receiver_states(silver).select(
-        "receiver", "txn_ts", "amount", x("start").alias("a"), F.coalesce(x("end"), F.lit(top)).alias("b")
-    )
-    blocks = canonical_blocks(states, "a", "b", levels).select("receiver", "txn_ts", "amount", "k", "j")
+def _largest_at(states: DataFrame, batches: DataFrame, k: int) -> DataFrame:
+    """The ``k`` largest of ``states`` at each of ``batches``, with their ``rank``."""
+    blocks = canonical_blocks(states, "a", "b", LEVELS).select("receiver", "txn_ts", "amount", "k", "j")
     order = [F.col("amount").desc(), F.col("receiver").asc()]
     w = Window.partitionBy("k", "j").orderBy(*order)
     best = blocks.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k).drop("r")
-    batches = silver.select(F.col("batch_ts").alias("as_of_batch_ts")).distinct()
     path = batches.select(
         "as_of_batch_ts",
-        F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("k"),
-    ).withColumn("j", _shr(x("as_of_batch_ts"), F.col("k")))
+        F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("k"),
+    ).withColumn("j", _shr(_on_axis("as_of_batch_ts"), F.col("k")))
     cand = path.join(best, ["k", "j"])
     wb = Window.partitionBy("as_of_batch_ts").orderBy(*order)
-    ranked = cand.withColumn("rank", F.row_number().over(wb).cast("int")).where(F.col("rank") <= k)
+    return cand.withColumn("rank", F.row_number().over(wb).cast("int")).where(F.col("rank") <= k)
+
+
+def top_sales_as_of_batch(silver: DataFrame, k: int = 3) -> DataFrame:
+    """For each silver batch b: gold 2 computed on silver rows with batch_ts <= b.
+
+    Where ``k`` of the largest hundredth of all states are valid, no smaller one
+    can be among the first ``k``. So only these are cut into blocks, and all states
+    only for the batches that this leaves open, mostly the first ones.
+    """
+    latest, _ = write_work_table(_latest_in_batches(silver), "latest-sales")
+    batches = latest.select(F.col("batch_ts").alias("as_of_batch_ts")).distinct()
+    end = F.coalesce(_on_axis("end"), F.lit(1 << LEVELS))
+    states = _receiver_states(latest).select("receiver", "txn_ts", "amount", _on_axis("start").alias("a"), end.alias("b"))
+    states, _ = write_work_table(states, "sale-states")
+    large = states.agg(F.percentile_approx("amount", 0.99)).first()[0]
+    first, _ = write_work_table(_largest_at(states.where(F.col("amount") >= F.lit(large)), batches, k), "largest-sales")
+    settled = first.where(F.col("rank") == k).select("as_of_batch_ts")
+    left, _ = write_work_table(batches.join(settled, "as_of_batch_ts", "left_anti"), "open-batches")
+    since, until = left.agg(F.min(_on_axis("as_of_batch_ts")), F.max(_on_axis("as_of_batch_ts"))).first()
+    valid = states.where((F.col("a") <= F.lit(until)) & (F.col("b") > F.lit(since)))
+    ranked = first.join(settled, "as_of_batch_ts", "left_semi").unionByName(_largest_at(valid, left, k).select(*first.columns))
     return ranked.select(
         "as_of_batch_ts",
         "rank",

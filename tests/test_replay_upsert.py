@@ -14,6 +14,20 @@ def test_top_sales_as_of_batch(spark):
     compare(replay.top_sales_as_of_batch_job(spark, SF), replay.TOP_SALES_AS_OF_BATCH_SQL)
 
 
+def test_top_sales_cut_only_large_ones_into_blocks(spark, monkeypatch):
+    # Made-up sales: receiver n gets n in batch n % 50, and never again.
+    silver = spark.range(5000).selectExpr(
+        "timestamp_seconds(1750000000 + 86400 * (id % 50)) AS batch_ts", "timestamp_seconds(1740000000 + id) AS txn_ts",
+        "'sale' AS txn_type", "format_string('r%04d', id) AS receiver", "CAST(id AS decimal(38,9)) AS amount",
+    )
+    cut, blocks = [], replay.canonical_blocks
+    monkeypatch.setattr(replay, "canonical_blocks", lambda df, *rest: cut.append(df.count()) or blocks(df, *rest))
+    found = replay.top_sales_as_of_batch(silver).orderBy("as_of_batch_ts", "rank").collect()
+    expected = [n for day in range(50) for n in sorted((4950 + d - 50 * i for d in range(day + 1) for i in range(3)), reverse=True)[:3]]
+    assert [int(r["value"]) for r in found] == expected
+    assert sum(cut) < 500
+
+
 def test_silver_upsert(spark):
     compare(upsert.silver_upsert_job(spark, SF), upsert.SILVER_UPSERT_SQL)
 
