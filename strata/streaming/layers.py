@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.plans.layers import bronze_from_raw, dedup_in_batch, gather_batches, silver_from_bronze
+from strata.operators.ranking import keep_first
+from strata.plans.layers import bronze_from_raw, gather_batches, silver_from_bronze, silver_order
 from strata.plans.quality import Rule, batch_audit
 from strata.schemas import BATCH_COLUMN, BRONZE_TABLE, SILVER_TABLE, TXN_KEY
 from strata.session import use_utc
@@ -26,7 +27,7 @@ from strata.sinks import ledger
 from strata.sinks.ledger import LEDGER_SCHEMA
 from strata.sinks.snapshots import replace_in_turn
 from strata.sinks.tables import Warehouse, read_layer, read_or_empty, write_batches
-from strata.sinks.versions import current
+from strata.sinks.versions import as_micros, current, in_batches, stage
 
 #: Uploads mostly bring transactions of the last month; older ones are late.
 LATE_AFTER = dt.timedelta(days=31)
@@ -51,10 +52,10 @@ def build_bronze_silver(spark: SparkSession, warehouse: Warehouse, batches: Sequ
     if not batches:
         return
     use_utc(spark)
-    raw = read_layer(spark, warehouse, "raw").where(F.col(BATCH_COLUMN).isin(list(batches)))
+    raw = read_layer(spark, warehouse, "raw").where(in_batches(map(as_micros, batches)))
     write_batches(bronze_from_raw(raw), warehouse.bronze, batches, gathered=True)
     ledger.record(spark, warehouse, "bronze", list(batches))
-    bronze = read_layer(spark, warehouse, "bronze").where(F.col(BATCH_COLUMN).isin(list(batches)))
+    bronze = read_layer(spark, warehouse, "bronze").where(in_batches(map(as_micros, batches)))
     bronze = gather_batches(bronze, current(spark, warehouse.bronze).batches)
     write_batches(silver_from_bronze(bronze), warehouse.silver, batches, gathered=True)
     ledger.record(spark, warehouse, "silver", list(batches))
@@ -104,7 +105,7 @@ def update_region_risk(spark: SparkSession, warehouse: Warehouse, batches: Seque
     if not batches:
         return
     use_utc(spark)
-    rows = read_layer(spark, warehouse, "silver").where(F.col(BATCH_COLUMN).isin(list(batches)))
+    rows = read_layer(spark, warehouse, "silver").where(in_batches(map(as_micros, batches)))
     parts = rows.groupBy(BATCH_COLUMN, "region").agg(
         F.sum("risk_score").alias("risk_sum"), F.count("risk_score").alias("risk_rows")
     )
@@ -149,7 +150,7 @@ def audit_batches(spark: SparkSession, warehouse: Warehouse, rules: Sequence[Rul
     if not batches:
         return
     use_utc(spark)
-    sel = F.col(BATCH_COLUMN).isin(list(batches))
+    sel = in_batches(map(as_micros, batches))
     tables = {
         BRONZE_TABLE: read_layer(spark, warehouse, "bronze").where(sel),
         SILVER_TABLE: read_layer(spark, warehouse, "silver").where(sel),
@@ -192,7 +193,7 @@ def update_hourly_volume(
     if not batches:
         return
     use_utc(spark)
-    rows = read_layer(spark, warehouse, "silver").where(F.col(BATCH_COLUMN).isin(list(batches)))
+    rows = read_layer(spark, warehouse, "silver").where(in_batches(map(as_micros, batches)))
     parts = rows.groupBy(BATCH_COLUMN, F.date_trunc("hour", "txn_ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.count_if(F.col("txn_ts") < F.col(BATCH_COLUMN) - F.lit(delay)).alias("late_count"),
@@ -227,27 +228,32 @@ def start_hourly_volume(
 def write_first_seen(spark: SparkSession, warehouse: Warehouse, batches: Sequence[dt.datetime]) -> None:
     """Store the rows of ``batches`` whose transaction key no earlier batch holds.
 
-    Copies of a transaction share its event time, so earlier batches are searched
-    only within the event times of the new rows, a range that the files' statistics
-    narrow down; a very late row widens it. Silver alone decides, so the result does
-    not depend on how batches are grouped, and a replayed batch gives the same rows.
+    Of the new rows, one pass keeps the first of each key. Earlier batches that are
+    not among ``batches`` are searched only within the event times of the new rows,
+    since copies of a transaction share it; the files' statistics narrow this range
+    down, and a very late row widens it. Silver alone decides, so the result does not
+    depend on how batches are grouped, and a replayed batch gives the same rows.
     """
     if not batches:
         return
     use_utc(spark)
-    silver = read_layer(spark, warehouse, "silver")
-    new = silver.where(F.col(BATCH_COLUMN).isin(list(batches)))
-    first, last = new.agg(F.unix_micros(F.min("txn_ts")), F.unix_micros(F.max("txn_ts"))).first()
-    if first is None:
-        return
-    near = F.col("txn_ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-    old = silver.where(near & (F.col(BATCH_COLUMN) < F.lit(max(batches)))).select(*TXN_KEY, BATCH_COLUMN)
-    seen = F.col(f"old.{BATCH_COLUMN}") < F.col(f"new.{BATCH_COLUMN}")
-    for c in TXN_KEY:
-        seen = seen & (F.col(f"old.{c}") == F.col(f"new.{c}"))
+    silver, table = read_layer(spark, warehouse, "silver"), current(spark, warehouse.silver)
+    taken = {as_micros(b) for b in batches}
+    new = silver.where(in_batches(taken))
     # Addresses that differed in case only are equal by now, so a batch can hold a key twice.
-    unique = dedup_in_batch(new).alias("new").join(old.alias("old"), seen, "left_anti")
-    write_batches(unique, warehouse.path("silver", "transactions_unique"))
+    unique = keep_first(new, TXN_KEY, [F.col(BATCH_COLUMN), *silver_order(new)])
+    if others := [b for b in table.batches if b < max(taken) and b not in taken]:
+        first, last = new.agg(F.unix_micros(F.min("txn_ts")), F.unix_micros(F.max("txn_ts"))).first()
+        if first is None:
+            return
+        near = F.col("txn_ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        old = silver.where(near & in_batches(others)).select(*TXN_KEY, BATCH_COLUMN)
+        seen = F.col(f"old.{BATCH_COLUMN}") < F.col(f"new.{BATCH_COLUMN}")
+        for c in TXN_KEY:
+            seen = seen & (F.col(f"old.{c}") == F.col(f"new.{c}"))
+        unique = unique.alias("new").join(old.alias("old"), seen, "left_anti")
+    # Rows lie by key now. Sorted files let readers of a batch skip most of the rest, without moving rows again.
+    stage(unique.sortWithinPartitions(BATCH_COLUMN), warehouse.path("silver", "transactions_unique"), by_batch=False).add(taken)
 
 
 def start_dedup(
@@ -270,7 +276,7 @@ def alert_on_blocked(spark: SparkSession, warehouse: Warehouse, batches: Sequenc
     if not batches:
         return
     use_utc(spark)
-    rows = read_layer(spark, warehouse, "silver").where(F.col(BATCH_COLUMN).isin(list(batches)))
+    rows = read_layer(spark, warehouse, "silver").where(in_batches(map(as_micros, batches)))
     path = warehouse.path("gold", "blocklist")
     write_batches(rows.where(F.col("txn_type").isin(BLOCKING_TYPES)).select("receiver", BATCH_COLUMN).distinct(), path, batches)
     blocked = read_or_empty(spark, path, BLOCKED_SCHEMA).groupBy("receiver").agg(F.min(BATCH_COLUMN).alias("blocked_since"))

@@ -15,7 +15,7 @@ from strata.schemas import TXN_COLUMNS, TXN_SCHEMA
 from strata.session import work_dir
 from strata.sinks.snapshots import read_snapshot
 from strata.sinks.tables import Warehouse, read_layer, read_or_empty, write_batches
-from strata.sinks.versions import read_table
+from strata.sinks.versions import current, data_files, read_table
 from strata.sources import landing
 from strata.streaming import jobs as J
 from strata.streaming import layers as S
@@ -98,6 +98,21 @@ def test_replayed_batches_change_no_stream_result(spark):
     compare(live.select("region", "average_risk_score"), gold.REGION_RISK_AVERAGE_SQL, SMALL)
 
 
+def test_first_seen_rows_of_many_batches_share_files(spark):
+    wh = Warehouse(work_dir(spark, "first_seen"))
+    day = lambda n: dt.datetime(2025, 1, n, tzinfo=dt.timezone.utc)
+    # Made-up silver rows: payment 1 comes in every batch, payment n + 1 in batch n only.
+    rows = [(day(1), "a", f"r{k}", n, day(n)) for n in range(1, 21) for k in (1, n + 1)]
+    write_batches(spark.createDataFrame(rows, "txn_ts timestamp, sender string, receiver string, amount long, batch_ts timestamp"), wh.silver)
+    path = wh.path("silver", "transactions_unique")
+    S.write_first_seen(spark, wh, [day(n) for n in range(1, 21)])
+    first = sorted(r[:] for r in read_table(spark, path).select("receiver", "amount").collect())
+    assert first == sorted([("r1", 1), *((f"r{n + 1}", n) for n in range(1, 21))])
+    assert data_files(spark, path, current(spark, path).parts).count() < 20
+    S.write_first_seen(spark, wh, [day(7), day(9)])
+    assert sorted(r[:] for r in read_table(spark, path).select("receiver", "amount").collect()) == first
+
+
 def test_region_risk_is_complete_after_every_batch(spark):
     wh = Warehouse(work_dir(spark, "region_turns"))
     day = lambda n: dt.datetime(2025, 1, n, tzinfo=dt.timezone.utc)
